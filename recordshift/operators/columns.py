@@ -92,9 +92,9 @@ def conform(df: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
 
 def align(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Columns of ``schema`` in order and type; absent columns become NULL."""
-    return df.select(
-        *[
-            (F.col(f.name).cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in schema.fields
-        ]
-    )
+    present = set(df.columns)
+    exprs = [
+        f"CAST({'`' + f.name + '`' if f.name in present else 'NULL'} AS {f.dataType.simpleString()}) AS `{f.name}`"
+        for f in schema.fields
+    ]
+    return df.selectExpr(*exprs)

@@ -39,8 +39,11 @@ class Migration:
         target: dict[str, DataFrame] | None = None,
         store: TargetStore | None = None,
         source: object | None = None,
+        on_write=None,
     ):
+        """``on_write(step, table)``, when given, is called before each stored write (progress, tests)."""
         self.spark = spark
+        self.on_write = on_write
         self.cfg = cfg
         self.src = source if source is not None else Extract(spark, source_dir)
         self.initial = dict(target) if target is not None else initial_target(spark)
@@ -52,7 +55,12 @@ class Migration:
     def _keep(self, step: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         if self.store is None:
             return tables
-        return {name: self.store.write(name, step, df) for name, df in tables.items()}
+        out = {}
+        for name, df in tables.items():
+            if self.on_write is not None:
+                self.on_write(step, name)
+            out[name] = self.store.write(name, step, df)
+        return out
 
     def _next(self, step: str, name: str, new: DataFrame) -> DataFrame:
         """Store ``new`` rows and the next version of ``name`` (current rows + new rows)."""

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _L, _S, _I = T.LongType(), T.StringType(), T.IntegerType()
@@ -116,17 +117,35 @@ INITIAL_TITLES = ((1, "Unknown"), (2, "Mr"), (3, "Dr"))
 INITIAL_CONTACT_TYPES = ((1, "Other"), (3, "GP"), (4, "Solicitor"), (11, "Referrer"))
 
 
+def _sql_literal(value: object) -> str:
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return repr(value)
+
+
+def literal_table(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A small table of literal rows built inside the JVM from one SQL statement."""
+    casts = ", ".join(f"CAST({{}} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
+    if not rows:
+        return spark.sql(f"SELECT {casts.format(*['NULL'] * len(schema.fields))} WHERE FALSE")
+    cols = [f"c{i}" for i in range(len(schema.fields))]
+    values = ", ".join("(" + ", ".join(_sql_literal(v) for v in row) + ")" for row in rows)
+    return spark.sql(f"SELECT {casts.format(*cols)} FROM VALUES {values} AS t({', '.join(cols)})")
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], TARGET_SCHEMAS[name])
+    return literal_table(spark, [], TARGET_SCHEMAS[name])
 
 
 def initial_target(spark: SparkSession) -> dict[str, DataFrame]:
     """The target before the first run: seeded titles and contact types, all else empty."""
     target = {name: empty_table(spark, name) for name in TARGET_SCHEMAS}
     titles = [(i, n, None, None, None) for i, n in INITIAL_TITLES]
-    target["titles"] = spark.createDataFrame(titles, TARGET_SCHEMAS["titles"])
+    target["titles"] = literal_table(spark, titles, TARGET_SCHEMAS["titles"])
     types = [(i, n, None, None) for i, n in INITIAL_CONTACT_TYPES]
-    target["contact_types"] = spark.createDataFrame(types, TARGET_SCHEMAS["contact_types"])
+    target["contact_types"] = literal_table(spark, types, TARGET_SCHEMAS["contact_types"])
     return target
 
 
@@ -172,9 +191,39 @@ class TargetStore:
             df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def write_with(self, table: str, step: str, writer) -> str:
+        """Run ``writer(path)`` into a fresh attempt unless a committed one exists; return the committed path."""
+        path = self.committed(table, step)
+        if path is None:
+            path = f"{self.root}/{table}/{step}/attempt-{uuid.uuid4().hex[:12]}"
+            writer(path)
+        return path
+
     def read(self, path: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(path)
 
+    def put_text(self, name: str, text: str) -> None:
+        """Write a small text file atomically (temporary name, then rename)."""
+        tmp = self._Path(f"{self.root}/.{name}.{uuid.uuid4().hex}")
+        out = self._fs.create(tmp, False)
+        out.write(bytearray(text.encode("utf-8")))
+        out.close()
+        self._fs.rename(tmp, self._Path(f"{self.root}/{name}"))
+
+    def get_text(self, name: str) -> str | None:
+        path = self._Path(f"{self.root}/{name}")
+        if not self._fs.exists(path):
+            return None
+        stream = self._fs.open(path)
+        try:
+            jvm = self.spark.sparkContext._jvm
+            return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def subfolders(self) -> list[str]:
+        return self._list(self.root)
+
 
 def write_tables(store: TargetStore, step: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Write several next versions for one step; committed ones are reused."""
