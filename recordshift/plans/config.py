@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 
 @dataclass(frozen=True)
@@ -44,5 +44,9 @@ class MigrationConfig:
     source_root: str = "/data/attachments"
     target_root: str = "/data/patients"
 
+    def with_roots(self, source_root: str, target_root: str) -> "MigrationConfig":
+        """The same parameters with other attachment-store and patient-folder roots."""
+        return replace(self, source_root=source_root, target_root=target_root)
+
 
 DEFAULT_CONFIG = MigrationConfig()

@@ -59,6 +59,11 @@ def attachment_catalog(src: Source) -> DataFrame:
     Branches whose tables the extract lacks add no rows. Duplicates collapse
     within a branch (the branch is part of the row).
     """
+    return union_tagged(catalog_branches(src), "source_table").select(*CATALOG_COLUMNS)
+
+
+def catalog_branches(src: Source) -> dict[str, DataFrame]:
+    """Catalog rows of each source branch (without source_table, duplicates kept)."""
     files = _files(src)
     ia = src["image_attachments"].where(F.col("patient_id").isNotNull())
     branches = {
@@ -88,7 +93,7 @@ def attachment_catalog(src: Source) -> DataFrame:
             "attached_file_id", "filename", "hash", F.col("patient_id").alias("src_patient_id"),
             date_part("date").alias("document_date"),
         )
-    return union_tagged(branches, "source_table").select(*CATALOG_COLUMNS)
+    return branches
 
 
 def store_listing(file_store: DataFrame) -> DataFrame:

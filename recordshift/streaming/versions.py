@@ -1,0 +1,41 @@
+"""A table stored as one full version per micro-batch, for idempotent streaming upserts."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from recordshift.sources.target import TargetStore
+
+_STEP = "batch-{:012d}"
+
+
+class VersionedTable:
+    """Versions of one table under ``root``, each committed under the batch id that wrote it."""
+
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: str):
+        self.spark = spark
+        self.store = TargetStore(spark, root)
+        self.name = name
+        self.schema = schema
+
+    def _batches(self) -> list[int]:
+        steps = self.store._list(f"{self.store.root}/{self.name}")
+        out = []
+        for step in steps:
+            if step.startswith("batch-") and self.store.committed(self.name, step) is not None:
+                out.append(int(step.split("-", 1)[1]))
+        return sorted(out)
+
+    def has(self, batch: int) -> bool:
+        return self.store.committed(self.name, _STEP.format(batch)) is not None
+
+    def latest(self, before: int | None = None) -> DataFrame:
+        """The latest committed version (before batch ``before`` when given); empty when none."""
+        batches = [b for b in self._batches() if before is None or b < before]
+        if not batches:
+            return self.spark.createDataFrame([], self.schema)
+        path = self.store.committed(self.name, _STEP.format(batches[-1]))
+        return self.spark.read.schema(self.schema).parquet(path)
+
+    def put(self, batch: int, df: DataFrame) -> DataFrame:
+        return self.store.write(self.name, _STEP.format(batch), df)
