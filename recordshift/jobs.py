@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from recordshift.operators.profile import Reference, column_profile, reference_report, schema_matches, table_summary
 from recordshift.operators.search import INTEGER_TYPES, TEXT_TYPES, find_value
@@ -23,45 +24,45 @@ from recordshift.plans.config import DEFAULT_CONFIG
 from recordshift.plans.migration import Migration
 from recordshift.sources.extract import SOURCE_SCHEMAS, SOURCE_TABLES, Extract, read_file_schema, table_path
 from recordshift.sources.manifest import roundtrip_manifests
-from recordshift.sources.target import BASE_SCHEMAS, LINEAGE_COLUMNS
+from recordshift.sources.target import BASE_SCHEMAS
 from recordshift.session import work_dir
 
 
-def _m(spark: SparkSession, source_dir: str) -> Migration:
-    return Migration(spark, source_dir)
+def _m(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> Migration:
+    return migration if migration is not None else Migration(spark, source_dir)
 
 
 # ---------------------------------------------------------------- people
 
 
-def load_titles(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_titles(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
     """New title rows from salutes and professional titles, cleaned and distinct."""
-    m = _m(spark, source_dir)
+    m = _m(spark, source_dir, migration)
     m.titles
     return m.added["titles"].select("id", "name", "order_by", "created_at", "updated_at")
 
 
-def title_lookup_map(spark: SparkSession, source_dir: str) -> DataFrame:
+def title_lookup_map(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
     """Raw title -> cleaned name -> title id, as contacts and patients resolve titles."""
-    return _m(spark, source_dir).title_map
+    return _m(spark, source_dir, migration).title_map
 
 
 COMPANY_COLUMNS = ["id", "name", "address1", "address2", "town", "postcode", "is_archive", "is_default", "src_insurance_id"]
 
 
-def load_insurance_companies(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_insurance_companies(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
     """Insurance companies after loading carriers and merging equal names."""
-    return _m(spark, source_dir).company_load.companies.select(*COMPANY_COLUMNS)
+    return _m(spark, source_dir, migration).company_load.companies.select(*COMPANY_COLUMNS)
 
 
-def merge_insurance_companies(spark: SparkSession, source_dir: str) -> DataFrame:
+def merge_insurance_companies(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
     """Company rows removed by the name merge, with the surviving row."""
-    return _m(spark, source_dir).company_load.removed
+    return _m(spark, source_dir, migration).company_load.removed
 
 
-def company_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
+def company_crosswalk(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
     """Source insurance id -> target company id, following merges."""
-    return _m(spark, source_dir).company_load.crosswalk
+    return _m(spark, source_dir, migration).company_load.crosswalk
 
 
 def primary_insurance_per_person(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,9 +76,9 @@ CONTACT_COLUMNS = [
 ]
 
 
-def load_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_contacts(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
     """Referring doctors and practices as new contacts."""
-    m = _m(spark, source_dir)
+    m = _m(spark, source_dir, migration)
     m.contacts
     return m.added["contacts"].select(*CONTACT_COLUMNS)
 
@@ -90,16 +91,16 @@ PATIENT_COLUMNS = [
 ]
 
 
-def load_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_patients(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
     """Patients with person, address, primary insurance and title; one row per patient."""
-    m = _m(spark, source_dir)
+    m = _m(spark, source_dir, migration)
     m.patients
     return m.added["patients"].select(*PATIENT_COLUMNS)
 
 
-def load_patient_histories(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_patient_histories(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
     """One medical history, personal history and episode per new patient."""
-    m = _m(spark, source_dir)
+    m = _m(spark, source_dir, migration)
     m.patients
     parts = [
         m.added[name].select(
@@ -113,21 +114,21 @@ def load_patient_histories(spark: SparkSession, source_dir: str) -> DataFrame:
 LINK_COLUMNS = ["id", "patient_id", "contact_id", "contact_type_id", "primary", "src_tie_id", "created_at", "updated_at"]
 
 
-def load_patient_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_patient_contacts(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
     """Patient-to-referrer links whose both ends were migrated."""
-    m = _m(spark, source_dir)
+    m = _m(spark, source_dir, migration)
     m.patient_contacts
     return m.added["patient_contact_details"].select(*LINK_COLUMNS)
 
 
-def unresolved_patient_links(spark: SparkSession, source_dir: str) -> DataFrame:
+def unresolved_patient_links(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
     """Links the contact-link load drops, with the reason."""
-    return _m(spark, source_dir).unresolved_links
+    return _m(spark, source_dir, migration).unresolved_links
 
 
-def set_primary_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
+def set_primary_contacts(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
     """One primary link per patient for the GP, referrer and solicitor types."""
-    return _m(spark, source_dir).primary_contacts.select("id", "patient_id", "contact_type_id", "primary")
+    return _m(spark, source_dir, migration).primary_contacts.select("id", "patient_id", "contact_type_id", "primary")
 
 
 # ---------------------------------------------------------------- schedule
@@ -148,16 +149,16 @@ SURGERY_COLUMNS = [
 ]
 
 
-def load_appointments(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_appointments(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
     """All appointments in the target schedule, statuses reset by date."""
-    m = _m(spark, source_dir)
+    m = _m(spark, source_dir, migration)
     m.appointments
     return m.added["appointments"].select(*APPOINTMENT_COLUMNS)
 
 
-def load_surgeries(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_surgeries(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
     """Surgery appointments as target surgeries."""
-    m = _m(spark, source_dir)
+    m = _m(spark, source_dir, migration)
     m.surgeries
     return m.added["surgeries"].select(*SURGERY_COLUMNS)
 
@@ -166,9 +167,9 @@ def load_surgeries(spark: SparkSession, source_dir: str) -> DataFrame:
 REFRESH_AS_OF = dt.date(2026, 7, 1)
 
 
-def refresh_schedule_statuses(spark: SparkSession, source_dir: str, as_of: dt.date = REFRESH_AS_OF) -> DataFrame:
+def refresh_schedule_statuses(spark: SparkSession, source_dir: str, as_of: dt.date = REFRESH_AS_OF, migration: Migration | None = None) -> DataFrame:
     """Statuses of every target appointment and surgery restated against a new date."""
-    m = _m(spark, source_dir)
+    m = _m(spark, source_dir, migration)
     a = schedule.refresh_appointments(m.appointments, as_of, m.cfg)
     s = schedule.refresh_surgeries(m.surgeries, as_of, m.cfg)
     return a.select(F.lit("appointment").alias("kind"), "id", F.col("appointment_status_id").alias("status")).unionByName(
@@ -176,9 +177,9 @@ def refresh_schedule_statuses(spark: SparkSession, source_dir: str, as_of: dt.da
     )
 
 
-def unresolved_appointment_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+def unresolved_appointment_patients(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
     """Appointments kept without a patient, with the reason."""
-    m = _m(spark, source_dir)
+    m = _m(spark, source_dir, migration)
     return schedule.unresolved_appointment_patients(m.current_appointments, m.src, m.patients)
 
 
@@ -200,40 +201,40 @@ def misplaced_store_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return docs.misplaced_files(list_file_store(spark, source_dir))
 
 
-def reconcile_files(spark: SparkSession, source_dir: str) -> DataFrame:
+def reconcile_files(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
     """Stored files against attachment metadata, per hash."""
-    return _m(spark, source_dir).reconciled
+    return _m(spark, source_dir, migration).reconciled
 
 
-def classify_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+def classify_documents(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
     """Catalog rows with extension, corrected extension and kind."""
-    return _m(spark, source_dir).classified
+    return _m(spark, source_dir, migration).classified
 
 
-def document_extension_list(spark: SparkSession, source_dir: str) -> DataFrame:
+def document_extension_list(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
     """Corrected extensions of stored catalog rows, with kind and row count."""
-    m = _m(spark, source_dir)
+    m = _m(spark, source_dir, migration)
     return docs.extension_list(m.classified, m.reconciled)
 
 
-def build_document_manifests(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_document_manifests(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
     """Scan and letter manifests with new ids and target file names."""
-    return _m(spark, source_dir).manifests
+    return _m(spark, source_dir, migration).manifests
 
 
-def manifest_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
+def manifest_csv_roundtrip(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
     """Both manifests written as CSV with header and read back with an explicit schema."""
-    return roundtrip_manifests(spark, _m(spark, source_dir).manifests, work_dir(spark, "manifests"))
+    return roundtrip_manifests(spark, _m(spark, source_dir, migration).manifests, work_dir(spark, "manifests"))
 
 
-def ensure_document_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+def ensure_document_categories(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
     """Letter and scan categories the manifests need and the category tables lack."""
-    return _m(spark, source_dir).categories_new
+    return _m(spark, source_dir, migration).categories_new
 
 
-def dropped_document_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def dropped_document_report(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
     """Catalog rows without a manifest row, with the reason."""
-    m = _m(spark, source_dir)
+    m = _m(spark, source_dir, migration)
     return docs.dropped_documents(m.classified, m.reconciled, m.patients, m.initial["letters"], m.initial["scan_documents"])
 
 
@@ -268,20 +269,20 @@ def load_scan_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return m.added["scan_documents"].select(*SCAN_COLUMNS)
 
 
-def plan_document_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+def plan_document_copies(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
     """Source and target path of every manifest document."""
-    return _m(spark, source_dir).copy_plan()
+    return _m(spark, source_dir, migration).copy_plan()
 
 
-def copy_workload_by_shard(spark: SparkSession, source_dir: str) -> DataFrame:
+def copy_workload_by_shard(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
     """Copy work per source shard folder: copies, distinct sources, bytes, missing."""
-    m = _m(spark, source_dir)
+    m = _m(spark, source_dir, migration)
     return docs.copy_workload(m.manifests, m.listing, m.cfg.source_root, m.cfg.target_root)
 
 
-def patient_document_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+def patient_document_volume(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
     """Letters, scans and bytes to copy per migrated patient with documents."""
-    m = _m(spark, source_dir)
+    m = _m(spark, source_dir, migration)
     return docs.patient_volume(m.manifests, m.listing, m.cfg.source_root, m.cfg.target_root)
 
 
@@ -348,23 +349,45 @@ def validate_source_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+# Source column each lineage column records; None marks the fixed integer marker.
+LINEAGE_SOURCES = {
+    ("insurance_companies", "src_insurance_id"): ("insurance", "insurance_id"),
+    ("contacts", "src_referral_id"): ("referrals", "referrals_id"),
+    ("patients", "src_patient_id"): ("patient", "patient_id"),
+    ("patients", "src_person_id"): ("person", "person_id"),
+    ("patient_contact_details", "src_tie_id"): ("patient_referrals_tie", "patient_referrals_tie_id"),
+    ("appointments", "src_appointment_id"): ("appointment", "appointment_id"),
+    ("surgeries", "src_appointment_id"): ("appointment", "appointment_id"),
+    ("letters", "src_file_id"): ("attached_file", "attached_file_id"),
+    ("letters", "src_hash"): ("attached_file", "hash"),
+    ("scan_documents", "src_file_id"): ("attached_file", "attached_file_id"),
+    ("scan_documents", "src_hash"): ("attached_file", "hash"),
+    ("medical_histories", "src_marker"): None,
+    ("personal_histories", "src_marker"): None,
+    ("episodes", "src_marker"): None,
+}
+
+
 def ensure_lineage_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lineage columns of every target table after adding the missing ones.
 
-    The migrated tables are taken as a target database without lineage columns
-    would hold them; the step adds each missing column as NULL and keeps any
-    column that already exists.
+    Each lineage column takes the type of the source column it records (the
+    marker is an integer). The step widens each target table as the target
+    database defines it (no lineage columns) and keeps columns already present.
     """
-    final = _m(spark, source_dir).run()
+    from recordshift.sources.target import literal_table
+
+    schemas = {name: read_file_schema(spark, source_dir, name) for name in SOURCE_TABLES}
+    wanted: dict[str, dict] = {}
+    for (table, col), src in LINEAGE_SOURCES.items():
+        dtype = T.IntegerType() if src is None else schemas[src[0]][src[1]].dataType
+        wanted.setdefault(table, {})[col] = dtype
     rows = []
-    for name, lineage in LINEAGE_COLUMNS.items():
-        if name not in final:
-            continue
-        bare = final[name].select(*[c for c in BASE_SCHEMAS[name].fieldNames()])
-        widened = ensure_columns(bare, lineage)
-        for col in lineage:
-            f = widened.schema[col]
-            rows.append((name, col, f.dataType.simpleString(), True))
+    for table, cols in wanted.items():
+        bare = literal_table(spark, [], BASE_SCHEMAS[table])
+        widened = ensure_columns(bare, cols)
+        for col in cols:
+            rows.append((table, col, widened.schema[col].dataType.simpleString(), True))
     return spark.createDataFrame(rows, "table_name string, column_name string, data_type string, nullable boolean")
 
 

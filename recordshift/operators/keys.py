@@ -95,11 +95,12 @@ def flag_first(
     adaptive skew-join handling instead of landing in one window task.
     """
     key = F.struct(*[F.col(c) for c in order_by])
-    firsts = df.groupBy(*partition_by).agg(F.min(key).alias("_rs_min"))
-    cond = [df[c].eqNullSafe(firsts[c]) for c in partition_by]
+    groups = [F.col(c).alias(f"_rs_g{i}") for i, c in enumerate(partition_by)]
+    firsts = df.groupBy(*groups).agg(F.min(key).alias("_rs_min"))
+    cond = [F.col(c).eqNullSafe(F.col(f"_rs_g{i}")) for i, c in enumerate(partition_by)]
     joined = df.join(firsts, on=cond, how="left")
     flag = F.when(key.eqNullSafe(F.col("_rs_min")), F.lit(1)).otherwise(F.lit(0))
-    return joined.select(*[df[c] for c in df.columns], flag.alias(out))
+    return joined.select(*[F.col(c) for c in df.columns], flag.alias(out))
 
 
 def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:

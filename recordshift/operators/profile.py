@@ -17,32 +17,30 @@ from pyspark.sql import types as T
 def column_profile(spark: SparkSession, tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
     """(table_name, column_name, rows, nulls, approx_distinct) for every column.
 
-    Row and null counts are exact; distinct counts use HyperLogLog++ with relative
-    standard deviation ``rsd`` and are exact for small cardinalities.
+    Each table is scanned once and unpivoted to (column, 64-bit hash of the
+    value); one grouped aggregate per table then keeps a single HyperLogLog++
+    sketch per column (relative standard deviation ``rsd``), merged map-side.
+    Row and null counts are exact; text values differing in any character
+    hash apart.
     """
     parts = []
     for name, df in tables.items():
-        cols = df.columns
-        aggs = [F.count(F.lit(1)).alias("_rs_rows")]
-        for i, c in enumerate(cols):
-            aggs.append(F.count(F.col(f"`{c}`")).alias(f"_rs_n{i}"))
-            aggs.append(F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"_rs_d{i}"))
-        summary = df.agg(*aggs)
         entries = F.array(
             *[
                 F.struct(
                     F.lit(c).alias("column_name"),
-                    (F.col("_rs_rows") - F.col(f"_rs_n{i}")).alias("nulls"),
-                    F.col(f"_rs_d{i}").cast("double").alias("approx_distinct"),
+                    F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(F.col(f"`{c}`"))).alias("_rs_h"),
                 )
-                for i, c in enumerate(cols)
+                for c in df.columns
             ]
         )
-        parts.append(
-            summary.select(F.lit(name).alias("table_name"), F.col("_rs_rows").alias("rows"), F.inline(entries)).select(
-                "table_name", "column_name", "rows", "nulls", "approx_distinct"
-            )
+        long = df.select(F.inline(entries))
+        summary = long.groupBy("column_name").agg(
+            F.count(F.lit(1)).alias("rows"),
+            (F.count(F.lit(1)) - F.count("_rs_h")).alias("nulls"),
+            F.approx_count_distinct("_rs_h", rsd).cast("double").alias("approx_distinct"),
         )
+        parts.append(summary.select(F.lit(name).alias("table_name"), "column_name", "rows", "nulls", "approx_distinct"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
