@@ -180,7 +180,8 @@ def refresh_schedule_statuses(spark: SparkSession, source_dir: str, as_of: dt.da
 def unresolved_appointment_patients(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
     """Appointments kept without a patient, with the reason."""
     m = _m(spark, source_dir, migration)
-    return schedule.unresolved_appointment_patients(m.current_appointments, m.src, m.patients)
+    current = schedule.current_appointments(m.src, ("appointment_id", "patient_id"))
+    return schedule.unresolved_appointment_patients(current, m.src, m.patients)
 
 
 # ---------------------------------------------------------------- documents

@@ -125,7 +125,9 @@ class Migration:
 
     @cached_property
     def current_appointments(self) -> DataFrame:
-        return schedule.current_appointments(self.src)
+        current = schedule.current_appointments(self.src, schedule.SCHEDULE_COLUMNS)
+        # Appointments and surgeries both read the current versions: store them once.
+        return self._keep("07_appointments", {"current_appointments": current})["current_appointments"]
 
     @cached_property
     def appointments(self) -> DataFrame:

@@ -19,12 +19,25 @@ from recordshift.sources.target import TARGET_SCHEMAS
 Source = Mapping[str, DataFrame]
 
 
-def current_appointments(src: Source) -> DataFrame:
+# Appointment columns the schedule loads use; the rest are never read for them.
+SCHEDULE_COLUMNS = (
+    "appointment_id", "patient_id", "appointment_type_id", "start", "end", "notes", "appointmentstatus_id",
+    "autoremind_status_id", "last_updated",
+)
+
+
+def current_appointments(src: Source, columns: tuple[str, ...] | None = None) -> DataFrame:
     """One row per appointment id: the version with the greatest last_updated.
 
-    Rows exported twice are equal copies and collapse; superseded versions drop out.
+    Rows exported twice are equal copies and collapse; superseded versions drop
+    out. ``columns`` prunes the scan to what the caller needs (the id and
+    last_updated are always kept).
     """
-    return latest_version(src["appointment"], "appointment_id", "last_updated")
+    appts = src["appointment"]
+    if columns is not None:
+        keep = ["appointment_id", "last_updated", *[c for c in columns if c not in ("appointment_id", "last_updated")]]
+        appts = appts.select(*keep)
+    return latest_version(appts, "appointment_id", "last_updated")
 
 
 def _audit(cfg: MigrationConfig) -> dict:
