@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from recordshift.plans import documents as docs
 from recordshift.plans import people, schedule
+from recordshift.plans import reference_data as refdata
 from recordshift.plans.config import DEFAULT_CONFIG, MigrationConfig
 from recordshift.sources.extract import Extract
 from recordshift.sources.target import TARGET_SCHEMAS, TargetStore, initial_target
@@ -68,6 +69,56 @@ class Migration:
         self.added[name] = kept[f"{name}__added"]
         return self._keep(step, {name: self.initial[name].unionByName(self.added[name])})[name]
 
+    def has(self, table: str) -> bool:
+        """True when the source extract carries ``table``."""
+        has = getattr(self.src, "has", None)
+        return has(table) if has is not None else table in self.src
+
+    # -- reference data (when the extract carries it) ------------------------
+
+    @cached_property
+    def insurance_plans(self) -> DataFrame:
+        if not self.has("ins_plan_type"):
+            return self.initial["insurance_plans"]
+        nxt = refdata.load_insurance_plans(self.src, self.initial["insurance_plans"], self.cfg)
+        return self._keep("02_insurance_plans", {"insurance_plans": nxt})["insurance_plans"]
+
+    @cached_property
+    def hospitals(self) -> DataFrame:
+        if not self.has("office"):
+            return self.initial["hospitals"]
+        return self._next("02_hospitals", "hospitals", refdata.load_hospitals(self.src, self.initial["hospitals"], self.cfg))
+
+    @cached_property
+    def contact_types(self) -> DataFrame:
+        if not self.has("referral_type"):
+            return self.initial["contact_types"]
+        new = refdata.load_contact_types(self.src, self.initial["contact_types"], self.cfg)
+        return self._next("03_contact_types", "contact_types", new)
+
+    @cached_property
+    def descriptions(self) -> DataFrame:
+        if not self.has("appointment_type"):
+            return self.initial["appointment_descriptions"]
+        load = refdata.load_appointment_descriptions(
+            self.src, self.initial["appointment_descriptions"], self.initial["appointment_description_procedures"],
+            self.cfg,
+        )
+        self._next("06_descriptions", "appointment_description_procedures", load.links)
+        return self._next("06_descriptions", "appointment_descriptions", load.descriptions)
+
+    @cached_property
+    def procedures(self) -> refdata.ProcedureLoad:
+        links = self.initial["appointment_description_procedures"]
+        if self.has("appointment_type"):
+            self.descriptions
+            links = links.unionByName(self.added["appointment_description_procedures"])
+        if not self.has("fee"):
+            return refdata.ProcedureLoad(self.initial["procedures"], links)
+        load = refdata.load_procedures(self.src, self.initial["procedures"], self.descriptions, links, self.cfg)
+        kept = self._keep("06_procedures", {"procedures": load.procedures, "appointment_description_procedures": load.links})
+        return refdata.ProcedureLoad(kept["procedures"], kept["appointment_description_procedures"])
+
     # -- people --------------------------------------------------------------
 
     @cached_property
@@ -132,8 +183,7 @@ class Migration:
     @cached_property
     def appointments(self) -> DataFrame:
         new = schedule.load_appointments(
-            self.current_appointments, self.initial["appointments"], self.patients,
-            self.initial["appointment_descriptions"], self.cfg,
+            self.current_appointments, self.initial["appointments"], self.patients, self.descriptions, self.cfg,
         )
         return self._next("07_appointments", "appointments", new)
 
@@ -215,6 +265,13 @@ class Migration:
         final["scan_documents"] = self.scans
         for name in ("medical_histories", "personal_histories", "episodes"):
             final[name] = self.initial[name].unionByName(self.added[name])
+        final["insurance_plans"] = self.insurance_plans
+        final["hospitals"] = self.hospitals
+        final["contact_types"] = self.contact_types
+        final["appointment_descriptions"] = self.descriptions
+        procedures = self.procedures
+        final["procedures"] = procedures.procedures
+        final["appointment_description_procedures"] = procedures.links
         return final
 
 

@@ -89,20 +89,17 @@ def run_migration(
         if on_write is not None:
             on_write("09_manifests", f"{kind}_manifest_csv")
         store.write_with(f"{kind}_manifest_csv", "09_manifests", lambda path, k=kind: write_manifest(manifests, k, path))
-    if copy:
-        plan = m.copy_plan()
+    if copy and store.committed("copy_status", "13_copy") is None:
         if on_write is not None:
             on_write("13_copy", "copy_status")
-        store.write("copy_status", "13_copy", copy_files(plan, cfg.target_root))
+        store.write("copy_status", "13_copy", copy_files(m.copy_plan(), cfg.target_root))
 
-    paths = {}
+    kept = {}
     for table in TARGET_SCHEMAS:
-        df = final.get(table, m.initial[table])
-        paths[table] = store.committed(table, _last_step(store, table)) if table in final else None
-    kept = {t: p for t, p in paths.items() if p is not None}
-    for table in TARGET_SCHEMAS:
-        if table not in kept:
-            kept[table] = store.write_with(table, "14_carried", lambda path, t=table: m.initial[t].write.parquet(path))
+        path = _latest_committed(store, table)
+        if path is None:
+            path = store.write_with(table, "14_carried", lambda p, t=table: final.get(t, m.initial[t]).write.parquet(p))
+        kept[table] = path
     if on_write is not None:
         on_write("14_final", FINAL_MARKER)
     store.put_text(FINAL_MARKER, json.dumps(kept, sort_keys=True))
@@ -114,6 +111,10 @@ def run_migration(
     return spark.createDataFrame(rows, "table_name string, rows_added bigint, total_rows bigint")
 
 
-def _last_step(store: TargetStore, table: str) -> str:
-    steps = store._list(f"{store.root}/{table}")
-    return steps[-1]
+def _latest_committed(store: TargetStore, table: str) -> str | None:
+    """Committed version of ``table`` written by the run's last step that wrote it."""
+    for step in reversed(store._list(f"{store.root}/{table}")):
+        path = store.committed(table, step)
+        if path is not None:
+            return path
+    return None

@@ -56,6 +56,15 @@ OPTIONAL_SCHEMAS: dict[str, T.StructType] = {
         ("dicom_attached_file_id", _L),
     ),
     "patient_photo": _schema(("attached_file_id", _L), ("patient_id", _L), ("date", _TS)),
+    # Reference data: plan types, offices, referral types, appointment types and fees.
+    "ins_plan_type": _schema(("ins_plan_type_id", _L), ("plan_type", _S), ("description", _S)),
+    "office": _schema(("office_id", _L), ("name", _S), ("address_id", _L), ("phone", _S), ("fax", _S)),
+    "referral_type": _schema(("referral_type_id", _L), ("a_description", _S)),
+    "appointment_type": _schema(("appointment_type_id", _L), ("appointment_desc", _S), ("flag_active", _I)),
+    "fee": _schema(
+        ("fee_id", _L), ("short_description", _S), ("code", _S), ("unit_fee", T.DecimalType(12, 2)),
+        ("min_per_unit_0_4", _I), ("archived", _I),
+    ),
 }
 
 SOURCE_TABLES = tuple(SOURCE_SCHEMAS)

@@ -41,6 +41,9 @@ LINEAGE_COLUMNS: dict[str, dict[str, T.DataType]] = {
     "scan_documents": {"src_file_id": _L, "src_hash": _S},
     "contact_types": {"src_referral_type_id": _L},
     "appointment_descriptions": {"src_appointment_type_id": _L},
+    "insurance_plans": {"src_plan_id": _L},
+    "hospitals": {"src_office_id": _L},
+    "procedures": {"src_fee_id": _L},
 }
 
 # Target schemas without lineage columns, as the target database defines them.
@@ -75,6 +78,18 @@ BASE_SCHEMAS: dict[str, T.StructType] = {
     "appointment_descriptions": _schema(
         ("id", _L), ("name", _S), ("code", _S), ("short_name", _S), ("is_default", _I), *_AUDIT,
     ),
+    "appointment_description_procedures": _schema(
+        ("id", _L), ("appointment_description_id", _L), ("procedure_id", _L), ("minutes", _I), ("doctor_id", _L),
+    ),
+    "procedures": _schema(
+        ("id", _L), ("name", _S), ("code", _S), ("short_name", _S), ("rate", T.DecimalType(12, 2)), ("minutes", _I),
+        ("is_archive", _I), ("appointment_description_id", _L), *_AUDIT,
+    ),
+    "insurance_plans": _schema(("id", _L), ("name", _S), *_AUDIT),
+    "hospitals": _schema(
+        ("id", _L), ("name", _S), ("type_id", _L), ("address1", _S), ("address2", _S), ("county", _S), ("town", _S),
+        ("postcode", _S), ("phone", _S), ("fax", _S), *_AUDIT,
+    ),
     "appointments": _schema(
         ("id", _L), ("patient_id", _L), ("doctor_id", _L), ("service_location_id", _L),
         ("appointment_description_id", _L), ("appointment_date", _D), ("start_time", _TS), ("end_time", _TS),
