@@ -15,6 +15,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A timestamp without zone equal to ``value``'s wall-clock time, whatever the session or system zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def date_part(ts: Column | str) -> Column:
     """Calendar date of a datetime."""
     return _col(ts).cast("date")
@@ -47,3 +52,8 @@ def status_by_date(date: Column | str, status: Column | str, as_of: dt.date, kep
         .otherwise(F.lit(past))
         .cast("int")
     )
+
+
+def repair_date(date: Column | str, fallback: Column | str) -> Column:
+    """A missing (or zero, read as NULL) date takes the fallback date."""
+    return F.coalesce(_col(date), _col(fallback))

@@ -97,3 +97,9 @@ def split_path(path: Column | str) -> tuple[Column, Column]:
         F.instr(p, "/") > 0, F.substring(p, F.lit(1), F.length(p) - F.length(base) - F.lit(1))
     ).otherwise(F.lit(""))
     return folder, base
+
+
+def fallback_filename(name: Column | str, alt: Column | str, suffix: str = ".png") -> Column:
+    """An empty file name becomes ``alt`` + suffix; NULL stays NULL."""
+    name = _col(name)
+    return F.when(name == F.lit(""), F.concat(_col(alt), F.lit(suffix))).otherwise(name)

@@ -23,11 +23,12 @@ def stamp(df: DataFrame, constants: Mapping[str, object], types: Mapping[str, st
     types = dict(types or {})
     cols = {}
     for name, value in constants.items():
-        lit = F.lit(value)
+        if isinstance(value, dt.datetime):
+            lit = F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+        else:
+            lit = F.lit(value)
         if name in types:
             lit = lit.cast(types[name])
-        elif isinstance(value, dt.datetime):
-            lit = lit.cast("timestamp_ntz")
         cols[name] = lit
     return df.withColumns(cols)
 

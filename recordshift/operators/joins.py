@@ -84,3 +84,16 @@ def join_roles(df: DataFrame, role_cols: Mapping[str, str], id_col: str, tag_col
     long = df.unpivot(ids, list(role_cols), tag_col, id_col).where(F.col(id_col).isNotNull())
     tags = F.create_map(*[F.lit(x) for kv in role_cols.items() for x in kv])
     return long.withColumn(tag_col, F.element_at(tags, F.col(tag_col)))
+
+
+def enrich(df: DataFrame, steps: Sequence[tuple[DataFrame, str, str, str]]) -> DataFrame:
+    """Chain of joins: each step is (table, column of the running frame, key of the table, how).
+
+    The step's key column is dropped after the join; 'left' keeps unmatched
+    rows, 'inner' keeps only rows that find their required row.
+    """
+    out = df
+    for i, (dim, col, key, how) in enumerate(steps):
+        renamed = dim.withColumnRenamed(key, f"_rs_k{i}")
+        out = out.join(renamed, out[col] == renamed[f"_rs_k{i}"], how).drop(f"_rs_k{i}")
+    return out

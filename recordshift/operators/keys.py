@@ -103,6 +103,11 @@ def flag_first(
     return joined.select(*[F.col(c) for c in df.columns], flag.alias(out))
 
 
+def exists(df: DataFrame, predicate: Column) -> bool:
+    """True when some row satisfies ``predicate``; stops at the first match."""
+    return not df.where(predicate).limit(1).isEmpty()
+
+
 def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Distinct combinations of ``cols``."""
     return df.select(*cols).distinct()

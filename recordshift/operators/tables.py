@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordshift.operators.columns import align
+from recordshift.operators.columns import align, stamp
 from recordshift.operators.joins import new_rows
 from recordshift.operators.keys import assign_ids, max_id
 
@@ -169,3 +169,18 @@ def ensure_columns(df: DataFrame, columns: Mapping[str, T.DataType]) -> DataFram
     """Add nullable columns that are missing; existing columns keep their type and values."""
     missing = {c: F.lit(None).cast(t) for c, t in columns.items() if c not in df.columns}
     return df.withColumns(missing) if missing else df
+
+
+def spawn_children(new_parents: DataFrame, parents_start: int, child: DataFrame, parent_col: str,
+                   constants: Mapping[str, object] | None = None, id_col: str = "id") -> DataFrame:
+    """One child row per new parent, numbered after the child's highest id in parent-id order.
+
+    New parent ids are consecutive after ``parents_start``, so each parent's
+    rank is ``id - parents_start`` and no second numbering pass is needed.
+    """
+    base = max_id(child, id_col)
+    rows = new_parents.select(
+        (F.lit(base) + F.col(id_col) - F.lit(parents_start)).cast("long").alias(id_col),
+        F.col(id_col).alias(parent_col),
+    )
+    return align(stamp(rows, constants or {}), child.schema)

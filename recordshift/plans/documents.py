@@ -7,10 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordshift.functions.dates import date_part
+from recordshift.functions.dates import date_part, ntz_literal
 from recordshift.functions.files import (
     correct_extension,
     document_kind,
+    fallback_filename,
     file_extension,
     shard_of,
     sharded_path,
@@ -75,7 +76,7 @@ def catalog_branches(src: Source) -> dict[str, DataFrame]:
     if _has(src, "notes") and _has(src, "notes_image_tie"):
         notes = src["notes"].join(src["notes_image_tie"], "notes_id", "inner")
         j = notes.join(files, "attached_file_id", "inner")
-        name = F.when(F.col("filename") == F.lit(""), F.concat(F.col("name"), F.lit(".png"))).otherwise(F.col("filename"))
+        name = fallback_filename("filename", "name")
         branches["image_notes"] = j.select(
             "attached_file_id", name.alias("filename"), "hash", F.col("patient_id").alias("src_patient_id"),
             date_part("created").alias("document_date"),
@@ -219,7 +220,7 @@ def new_categories(manifests: DataFrame, letter_categories: DataFrame, scan_cate
 
 def category_rows(new: DataFrame, kind: str, cfg: MigrationConfig) -> DataFrame:
     """New category rows of one kind in its target table's schema."""
-    ts = F.lit(cfg.run_ts).cast("timestamp_ntz")
+    ts = ntz_literal(cfg.run_ts)
     rows = new.where(F.col("kind") == kind).drop("kind").withColumns(
         {"created_user_id": F.lit(0).cast("long"), "updated_user_id": F.lit(0).cast("long"), "created_at": ts, "updated_at": ts}
     )
@@ -229,7 +230,7 @@ def category_rows(new: DataFrame, kind: str, cfg: MigrationConfig) -> DataFrame:
 def _document_base(manifest: DataFrame, target: DataFrame, categories: DataFrame, category_col: str, cfg) -> DataFrame:
     fresh = new_rows(manifest, target, {"attached_file_id": "src_file_id", "hash": "src_hash"})
     fresh = lookup_id(fresh, categories, F.col("source_table"), "name", "id", category_col)
-    ts = F.lit(cfg.run_ts).cast("timestamp_ntz")
+    ts = ntz_literal(cfg.run_ts)
     return fresh.select(
         "id",
         F.col("tgt_patient_id").alias("patient_id"),

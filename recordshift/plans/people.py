@@ -12,11 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordshift.functions.dates import ntz_literal
 from recordshift.functions.text import cleaned_title, contact_names, name_key, patient_names
 from recordshift.operators.columns import align, recode
 from recordshift.operators.joins import crosswalk, lookup_id, new_rows
 from recordshift.operators.keys import assign_ids, max_id
-from recordshift.operators.tables import adopt_lineage, ensure_members, keep_lowest_id, vocabulary
+from recordshift.operators.tables import adopt_lineage, ensure_members, keep_lowest_id, spawn_children, vocabulary
 from recordshift.plans.config import MigrationConfig
 from recordshift.sources.target import TARGET_SCHEMAS
 
@@ -24,7 +25,7 @@ Source = Mapping[str, DataFrame]
 
 
 def _audit(cfg: MigrationConfig) -> dict:
-    ts = F.lit(cfg.run_ts).cast("timestamp_ntz")
+    ts = ntz_literal(cfg.run_ts)
     return {
         "created_user_id": F.lit(cfg.user_id).cast("long"),
         "updated_user_id": F.lit(cfg.user_id).cast("long"),
@@ -58,7 +59,7 @@ def new_titles(src: Source, titles: DataFrame, cfg: MigrationConfig) -> DataFram
     """Cleaned titles not yet in the title table, numbered after it in code-point order."""
     names = raw_titles(src).select(cleaned_title("raw_title").alias("name"))
     fresh = ensure_members(titles, names, "name")
-    ts = F.lit(cfg.run_ts).cast("timestamp_ntz")
+    ts = ntz_literal(cfg.run_ts)
     fresh = fresh.withColumns({"order_by": F.lit(cfg.title_order_by), "created_at": ts, "updated_at": ts})
     return align(fresh, TARGET_SCHEMAS["titles"])
 
@@ -253,18 +254,10 @@ def load_patients(
 
 
 def spawn_history(new_patients: DataFrame, patients_start: int, child: DataFrame, cfg: MigrationConfig) -> DataFrame:
-    """One child row per new patient: id = child's highest id + the patient's rank.
-
-    New patient ids are consecutive after ``patients_start``, so the rank is a
-    subtraction and no second numbering pass is needed.
-    """
-    base = max_id(child)
-    rows = new_patients.select(
-        (F.lit(base) + F.col("id") - F.lit(patients_start)).cast("long").alias("id"),
-        F.col("id").alias("patient_id"),
-        F.lit(1).alias("src_marker"),
-    ).withColumns(_audit(cfg))
-    return align(rows, TARGET_SCHEMAS["medical_histories"])
+    """One history row per new patient, numbered after the child's highest id in patient order."""
+    constants = {"src_marker": 1, "created_user_id": cfg.user_id, "updated_user_id": cfg.user_id,
+                 "created_at": cfg.run_ts, "updated_at": cfg.run_ts}
+    return spawn_children(new_patients, patients_start, child, "patient_id", constants)
 
 
 # ---------------------------------------------------------------- patient contacts
@@ -280,7 +273,7 @@ def load_patient_contacts(
         F.col("src_id").alias("_rs_c"), F.col("id").alias("contact_id"), "contact_type_id"
     )
     rows = tie.join(pw, tie["patient_id"] == pw["_rs_p"], "inner").join(cw, tie["referrals_id"] == cw["_rs_c"], "inner")
-    ts = F.lit(cfg.run_ts).cast("timestamp_ntz")
+    ts = ntz_literal(cfg.run_ts)
     rows = rows.select(
         F.col("patient_id_t").alias("patient_id"),
         "contact_id",

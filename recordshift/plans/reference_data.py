@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordshift.functions.dates import ntz_literal
 from recordshift.functions.text import label, normalize_key
 from recordshift.operators.columns import align
 from recordshift.operators.joins import new_rows
@@ -25,7 +26,7 @@ Source = Mapping[str, DataFrame]
 
 
 def _audit(cfg: MigrationConfig) -> dict:
-    ts = F.lit(cfg.run_ts).cast("timestamp_ntz")
+    ts = ntz_literal(cfg.run_ts)
     user = F.lit(cfg.user_id).cast("long")
     return {"created_user_id": user, "updated_user_id": user, "created_at": ts, "updated_at": ts}
 

@@ -397,3 +397,76 @@ SELECT reference, count(*) AS "rows", count(*) FILTER (WHERE v IS NULL) AS nulls
        count(*) FILTER (WHERE v IS NOT NULL AND NOT ok) AS dangling
 FROM refs GROUP BY reference
 """
+
+
+def _columns_of(types: tuple[str, ...]) -> list[tuple[str, str]]:
+    from recordshift.sources.extract import SOURCE_SCHEMAS
+
+    return [
+        (table, f.name)
+        for table, schema in SOURCE_SCHEMAS.items()
+        for f in schema.fields
+        if f.dataType.simpleString() in types
+    ]
+
+
+def _search_sql(types: tuple[str, ...], predicate: str) -> str:
+    parts = [
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name WHERE EXISTS (SELECT 1 FROM {t} WHERE {predicate.format(col=f'\"{c}\"')})"
+        for t, c in _columns_of(types)
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+# Integer columns holding 193 exactly.
+FIND_VALUE_SQL = _search_sql(("int", "bigint"), "{col} = 193")
+
+# Integer columns whose decimal text contains '0019'.
+FIND_VALUE_PARTIAL_SQL = _search_sql(("int", "bigint"), "CAST({col} AS VARCHAR) LIKE '%0019%'")
+
+# Text columns holding 'Dr.' exactly.
+FIND_TEXT_VALUE_SQL = _search_sql(("string",), "{col} = 'Dr.'")
+
+
+def _validate_sql() -> str:
+    from recordshift.sources.extract import SOURCE_SCHEMAS
+
+    parts = []
+    for table, schema in SOURCE_SCHEMAS.items():
+        key = schema.fields[0].name
+        parts.append(
+            f"""SELECT '{table}' AS table_name, TRUE AS schema_matches,
+       (SELECT count(*) FROM {table}) AS "rows",
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}) d) AS distinct_rows,
+       (SELECT count(*) FROM {table} WHERE "{key}" IS NULL) AS null_keys,
+       (SELECT count(*) FROM (SELECT "{key}" FROM {table} WHERE "{key}" IS NOT NULL
+                              GROUP BY "{key}" HAVING count(*) > 1) r) AS repeated_keys"""
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Rows, distinct rows, null and repeated first-column keys per source table (declared schemas match).
+VALIDATE_EXTRACT_SQL = _validate_sql()
+
+# Rows added and total rows per target table after a full run into the fresh target.
+MIGRATION_REPORT_SQL = MIGRATION_CTES + """
+SELECT table_name, rows_added, initial_rows + rows_added AS total_rows FROM (
+    SELECT 'titles' AS table_name, (SELECT count(*) FROM new_titles) AS rows_added, 3 AS initial_rows
+    UNION ALL SELECT 'insurance_companies', (SELECT count(*) FROM companies), 0
+    UNION ALL SELECT 'contacts', (SELECT count(*) FROM contacts), 0
+    UNION ALL SELECT 'patients', (SELECT count(*) FROM patients), 0
+    UNION ALL SELECT 'medical_histories', (SELECT count(*) FROM patients), 0
+    UNION ALL SELECT 'personal_histories', (SELECT count(*) FROM patients), 0
+    UNION ALL SELECT 'episodes', (SELECT count(*) FROM patients), 0
+    UNION ALL SELECT 'patient_contact_details', (SELECT count(*) FROM patient_links), 0
+    UNION ALL SELECT 'appointments', (SELECT count(*) FROM appointments), 0
+    UNION ALL SELECT 'surgeries', (SELECT count(*) FROM surgeries), 0
+    UNION ALL SELECT 'letter_categories', (SELECT count(*) FROM categories WHERE kind = 'letter'), 0
+    UNION ALL SELECT 'scan_categories', (SELECT count(*) FROM categories WHERE kind = 'scan'), 0
+    UNION ALL SELECT 'letters', (SELECT count(*) FROM manifests WHERE kind = 'letter'), 0
+    UNION ALL SELECT 'scan_documents', (SELECT count(*) FROM manifests WHERE kind = 'scan'), 0
+) r
+"""
+
+# Total rows per target table after a stopped and resumed run: those of an uninterrupted run.
+RESUMED_TOTALS_SQL = f"SELECT table_name, total_rows FROM ({MIGRATION_REPORT_SQL}) t"

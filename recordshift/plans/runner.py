@@ -113,7 +113,7 @@ def run_migration(
 
 def _latest_committed(store: TargetStore, table: str) -> str | None:
     """Committed version of ``table`` written by the run's last step that wrote it."""
-    for step in reversed(store._list(f"{store.root}/{table}")):
+    for step in reversed(store.list_folders(f"{store.root}/{table}")):
         path = store.committed(table, step)
         if path is not None:
             return path

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordshift.functions.dates import anchor_time, date_part, status_by_date
+from recordshift.functions.dates import anchor_time, date_part, ntz_literal, repair_date, status_by_date
 from recordshift.operators.columns import align
 from recordshift.operators.joins import crosswalk, new_rows
 from recordshift.operators.keys import assign_ids, max_id
@@ -41,7 +41,7 @@ def current_appointments(src: Source, columns: tuple[str, ...] | None = None) ->
 
 
 def _audit(cfg: MigrationConfig) -> dict:
-    ts = F.lit(cfg.run_ts).cast("timestamp_ntz")
+    ts = ntz_literal(cfg.run_ts)
     return {
         "created_user_id": F.lit(cfg.user_id).cast("long"),
         "updated_user_id": F.lit(cfg.user_id).cast("long"),
@@ -103,7 +103,7 @@ def surgery_rows(current: DataFrame, patients: DataFrame, cfg: MigrationConfig)
     s = current.where(F.col("appointment_type_id") == F.lit(cfg.surgery_type_id))
     s = _translate_patient(s, patients)
     s = s.withColumn("admission_date", date_part("start"))
-    s = s.withColumn("surgery_date", F.coalesce(date_part("start"), F.col("admission_date")))
+    s = s.withColumn("surgery_date", repair_date(date_part("start"), "admission_date"))
     return s.select(
         F.col("tgt_patient_id").alias("patient_id"),
         F.lit(cfg.doctor_id).cast("long").alias("doctor_id"),
@@ -135,7 +135,7 @@ def refresh_appointments(appointments: DataFrame, as_of: dt.date, cfg: Migration
 
 def refresh_surgeries(surgeries: DataFrame, as_of: dt.date, cfg: MigrationConfig) -> DataFrame:
     """Next version of the surgeries table: missing surgery dates repaired, statuses restated."""
-    repaired = surgeries.withColumn("surgery_date", F.coalesce("surgery_date", "admission_date"))
+    repaired = surgeries.withColumn("surgery_date", repair_date("surgery_date", "admission_date"))
     return repaired.withColumn("surgery_status_id", _status("surgery_date", "surgery_status_id", as_of, cfg))
 
 

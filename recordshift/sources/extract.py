@@ -106,3 +106,37 @@ class Extract:
         hconf = self.spark.sparkContext._jsc.hadoopConfiguration()
         path = jvm.org.apache.hadoop.fs.Path(table_path(self.source_dir, name))
         return path.getFileSystem(hconf).exists(path)
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    name: str,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+    properties: dict | None = None,
+) -> DataFrame:
+    """Read a source table from a database with its declared schema.
+
+    With a numeric ``partition_column`` and bounds, Spark splits the read into
+    ``num_partitions`` range queries run in parallel; columns are then cast to
+    the declared types so the rest of the migration sees the same schema as
+    with a Parquet extract.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", name)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", lower_bound)
+            .option("upperBound", upper_bound)
+            .option("numPartitions", num_partitions)
+        )
+    df = reader.load()
+    schema = SOURCE_SCHEMAS.get(name) or OPTIONAL_SCHEMAS.get(name)
+    if schema is None:
+        return df
+    return df.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields])

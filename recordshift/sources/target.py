@@ -180,10 +180,10 @@ class TargetStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(self._hconf)
 
-    def _exists(self, path: str) -> bool:
+    def exists(self, path: str) -> bool:
         return self._fs.exists(self._Path(path))
 
-    def _list(self, path: str) -> list[str]:
+    def list_folders(self, path: str) -> list[str]:
         p = self._Path(path)
         if not self._fs.exists(p):
             return []
@@ -192,9 +192,9 @@ class TargetStore:
     def committed(self, table: str, step: str) -> str | None:
         """Path of the committed version a step wrote for ``table``, if any."""
         base = f"{self.root}/{table}/{step}"
-        for attempt in self._list(base):
+        for attempt in self.list_folders(base):
             path = f"{base}/{attempt}"
-            if self._exists(f"{path}/_SUCCESS"):
+            if self.exists(f"{path}/_SUCCESS"):
                 return path
         return None
 
@@ -237,9 +237,26 @@ class TargetStore:
             stream.close()
 
     def subfolders(self) -> list[str]:
-        return self._list(self.root)
+        return self.list_folders(self.root)
 
 
 def write_tables(store: TargetStore, step: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Write several next versions for one step; committed ones are reused."""
     return {name: store.write(name, step, df) for name, df in tables.items()}
+
+
+def append_rows(df: DataFrame, location: str, name: str, jdbc_properties: dict | None = None, batch_size: int = 10000) -> None:
+    """Append new rows to a target table, typed as its schema.
+
+    ``location`` is a JDBC URL (rows go in batched inserts, one transaction
+    per partition) or a folder (rows are appended as Parquet files under
+    ``location/name``). Lineage columns must already exist in a database table.
+    """
+    rows = df.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in TARGET_SCHEMAS[name].fields]) if name in TARGET_SCHEMAS else df
+    if location.startswith("jdbc:"):
+        writer = rows.write.format("jdbc").option("url", location).option("dbtable", name).option("batchsize", batch_size)
+        for key, value in (jdbc_properties or {}).items():
+            writer = writer.option(key, value)
+        writer.mode("append").save()
+    else:
+        rows.write.mode("append").parquet(f"{location.rstrip('/')}/{name}")

@@ -19,7 +19,7 @@ class VersionedTable:
         self.schema = schema
 
     def _batches(self) -> list[int]:
-        steps = self.store._list(f"{self.store.root}/{self.name}")
+        steps = self.store.list_folders(f"{self.store.root}/{self.name}")
         out = []
         for step in steps:
             if step.startswith("batch-") and self.store.committed(self.name, step) is not None:

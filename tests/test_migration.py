@@ -27,6 +27,15 @@ def first_run(spark, data_root):
     return source, root, _report(run_migration(spark, source, root, DEFAULT_CONFIG, copy=False))
 
 
+def test_first_run_report_matches_reference_sql(spark, first_run):
+    from frames import rows_of_duckdb
+    from recordshift.plans.reference_sql import MIGRATION_REPORT_SQL
+
+    source, _, first = first_run
+    want = rows_of_duckdb(MIGRATION_REPORT_SQL, source, ["table_name", "rows_added", "total_rows"])
+    assert sorted((t, a, n) for t, (a, n) in first.items()) == sorted(want)
+
+
 def test_second_run_adds_nothing(spark, first_run):
     source, root, first = first_run
     assert first["patients"][0] > 0 and first["appointments"][0] > 0

@@ -114,3 +114,22 @@ def test_reference_report_balances(spark):
     parent = spark.createDataFrame([(1,), (2,), (3,)], "k long")
     rep = reference_report(spark, {"c": child, "p": parent}, [Reference("c.p", "c", "p", "p", "k")]).collect()[0]
     assert (rep.rows, rep.nulls, rep.resolved, rep.dangling) == (54, 1, 52, 1)
+
+
+def test_enrich_exists_and_spawn_children(spark):
+    from recordshift.operators.joins import enrich
+    from recordshift.operators.keys import exists
+    from recordshift.operators.tables import spawn_children
+
+    people = spark.createDataFrame([(1, 10), (2, None), (3, 99)], "pid long, addr long")
+    addr = spark.createDataFrame([(10, "A St", 5)], "addr long, line string, city_id long")
+    city = spark.createDataFrame([(5, "Town")], "city_id long, city string")
+    left = enrich(people, [(addr, "addr", "addr", "left"), (city, "city_id", "city_id", "left")])
+    assert sorted((r.pid, r.city) for r in left.collect()) == [(1, "Town"), (2, None), (3, None)]
+    inner = enrich(people, [(addr, "addr", "addr", "inner")])
+    assert [r.pid for r in inner.collect()] == [1]
+    assert exists(people, F.col("addr") == 99) and not exists(people, F.col("addr") == 7)
+    parents = spark.createDataFrame([(11,), (12,), (13,)], "id long")
+    child = spark.createDataFrame([(4, 1, 1)], "id long, patient_id long, src_marker int")
+    kids = spawn_children(parents, 10, child, "patient_id", {"src_marker": 1})
+    assert sorted(tuple(r) for r in kids.collect()) == [(5, 11, 1), (6, 12, 1), (7, 13, 1)]

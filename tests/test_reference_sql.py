@@ -43,6 +43,10 @@ CASES = {
     "copy_workload_by_shard": sql.COPY_WORKLOAD_SQL,
     "patient_document_volume": sql.PATIENT_VOLUME_SQL,
     "source_referential_report": sql.SOURCE_REFERENCES_SQL,
+    "find_value_columns": sql.FIND_VALUE_SQL,
+    "find_value_columns_partial": sql.FIND_VALUE_PARTIAL_SQL,
+    "find_text_value_columns": sql.FIND_TEXT_VALUE_SQL,
+    "validate_source_extract": sql.VALIDATE_EXTRACT_SQL,
 }
 
 _SHARED = {}
