@@ -121,7 +121,8 @@ def update_from(
         if c in sets:
             v = sets[c]
             new = F.col(f"_rs_new.{v}") if isinstance(v, str) else v
-            out.append(F.when(matched, new).otherwise(target[c]).cast(target.schema[c].dataType).alias(c))
+            dtype = target.schema[c].dataType
+            out.append(F.when(matched, new.cast(dtype)).otherwise(target[c]).alias(c))
         else:
             out.append(target[c])
     return joined.select(*out)

@@ -133,3 +133,46 @@ def test_enrich_exists_and_spawn_children(spark):
     child = spark.createDataFrame([(4, 1, 1)], "id long, patient_id long, src_marker int")
     kids = spawn_children(parents, 10, child, "patient_id", {"src_marker": 1})
     assert sorted(tuple(r) for r in kids.collect()) == [(5, 11, 1), (6, 12, 1), (7, 13, 1)]
+
+
+def test_column_operators(spark):
+    from recordshift.operators.columns import conform, fill_defaults, map_columns, recode, require, split_by, stamp, subset
+    import datetime as dt
+    from pyspark.sql import types as T
+
+    df = spark.createDataFrame([(1, "7", None), (2, "x", "b"), (None, "9", "c")], "a long, n string, s string")
+    assert map_columns(df, {"x": "a", "y": "a", "z": F.upper("s")}).columns == ["x", "y", "z"]
+    stamped = stamp(df, {"u": 1, "t": dt.datetime(2026, 1, 1)}).select("u", "t").first()
+    assert (stamped.u, stamped.t) == (1, dt.datetime(2026, 1, 1))
+    assert require(df, ["a", "s"]).count() == 1
+    assert subset(df, "s", "b").count() == 1
+    hit, rest = split_by(df, "s", ["b"])
+    assert hit.count() == 1 and rest.count() == 2
+    assert sorted(r.s for r in fill_defaults(df, {"s": "-"}).collect()) == ["-", "b", "c"]
+    assert [r[0] for r in df.select(recode("a", {1: 10}, 20)).collect()] == [10, 20, 20]
+    good, bad = conform(df, T.StructType([T.StructField("a", T.LongType()), T.StructField("n", T.IntegerType())]))
+    assert {tuple(r) for r in good.collect()} == {(1, 7), (None, 9)}
+    assert [r.a for r in bad.collect()] == [2]
+
+
+def test_union_vocabulary_roles_and_reload(spark):
+    from recordshift.operators.joins import join_roles
+    from recordshift.operators.tables import reload, union_tagged, update_from, vocabulary
+
+    a = spark.createDataFrame([(1,), (1,), (2,)], "v long")
+    b = spark.createDataFrame([(1,)], "v long")
+    tagged = {tuple(r) for r in union_tagged({"a": a, "b": b}, "src").collect()}
+    assert tagged == {(1, "a"), (1, "b"), (2, "a")}
+    words = spark.createDataFrame([("x",), (None,)], "w string")
+    assert sorted(r.value for r in vocabulary([(words, "w"), (words, "w")]).collect()) == ["x"]
+    assert vocabulary([(words, "w")], keep_null=True).count() == 2
+    img = spark.createDataFrame([(9, 100, None, 102)], "rec long, final long, original long, dicom long")
+    roles = sorted(tuple(r) for r in join_roles(img, {"final": "f", "original": "o", "dicom": "d"}, "file", "role").collect())
+    assert roles == [(9, "d", 102), (9, "f", 100)]
+    target = spark.createDataFrame([(1, "hand", None), (2, "old", 5), (3, "old2", 6)], "id long, name string, src long")
+    rows = spark.createDataFrame([("new", 6), ("newer", 5)], "name string, src long")
+    nxt = {tuple(r) for r in reload(target, rows, "src", ["src"]).collect()}
+    assert nxt == {(1, "hand", None), (2, "newer", 5), (3, "new", 6)}
+    other = spark.createDataFrame([(5, 70), (5, 60)], "src long, id long")
+    upd = update_from(target, other, {"src": "src"}, {"name": "id"}, guard=F.col("id") > 1)
+    assert {tuple(r) for r in upd.collect()} == {(1, "hand", None), (2, "60", 5), (3, "old2", 6)}
