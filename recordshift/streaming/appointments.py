@@ -1,12 +1,15 @@
 """Target appointments kept current from the appointment extract read as a stream.
 
-Each micro-batch is reduced to its latest version per appointment and merged
-into the stored target: unseen appointments are appended with new ids after
-the current highest id, and an appointment whose arriving version is later
-than the stored one is rewritten in place of it (keeping its id). An older or
-repeated version changes nothing. Every batch writes the next version of the
-table under its batch id, so a replayed batch after a restart is skipped and
-the final table does not depend on arrival order.
+The target is stored as an append-only change log: every micro-batch appends,
+under its batch id, only the rows that are new or carry a later version than
+the stored one, clustered by a hash bucket of the source id. To decide, a
+batch filters the log on the buckets its own keys fall in; the filter reaches
+the Parquet reader, which skips files and row groups by their bucket range, so
+a batch reads little more than the buckets it touches. An unseen appointment gets the next id after
+the highest id so far (kept in a small per-batch marker); a later version
+keeps its id; an older or repeated version adds nothing. A batch replayed after
+a restart finds its committed part and is skipped. The current table is the
+latest version of each appointment in the log.
 """
 
 from __future__ import annotations
@@ -16,41 +19,97 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recordshift.operators.columns import align
-from recordshift.operators.keys import assign_ids, max_id
+from recordshift.operators.keys import assign_ids
 from recordshift.operators.tables import latest_version
 from recordshift.plans.config import MigrationConfig
 from recordshift.plans.schedule import schedule_rows
-from recordshift.sources.target import TARGET_SCHEMAS
-from recordshift.streaming.versions import VersionedTable
+from recordshift.sources.target import TARGET_SCHEMAS, TargetStore
 
 VERSION_COL = "src_last_updated"
+BUCKET_COL = "bucket"
+LOG = "appointment_log"
+_STEP = "batch-{:012d}"
 
 
-def _state_schema() -> str:
+def _log_schema() -> str:
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in TARGET_SCHEMAS["appointments"].fields]
-    return ", ".join(fields + [f"{VERSION_COL} timestamp_ntz"])
+    return ", ".join(fields + [f"{VERSION_COL} timestamp_ntz", f"{BUCKET_COL} int"])
 
 
-def upsert_appointments(
-    state: DataFrame, batch: DataFrame, patients: DataFrame, descriptions: DataFrame, cfg: MigrationConfig
-) -> DataFrame:
-    """Next stored state after one batch of appointment rows."""
+class AppointmentLog:
+    """Committed batch parts of the appointment change log under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+        self.spark = spark
+        self.store = TargetStore(spark, root)
+        self.buckets = buckets
+
+    def bucket(self, col: str) -> F.Column:
+        return F.pmod(F.xxhash64(F.col(col)), F.lit(self.buckets)).cast("int")
+
+    def batches(self) -> list[int]:
+        out = []
+        for step in self.store.list_folders(f"{self.store.root}/{LOG}"):
+            if step.startswith("batch-") and self.store.committed(LOG, step) is not None:
+                out.append(int(step.split("-", 1)[1]))
+        return sorted(out)
+
+    def has(self, batch: int) -> bool:
+        return self.store.committed(LOG, _STEP.format(batch)) is not None
+
+    def read(self, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+        paths = [self.store.committed(LOG, _STEP.format(b)) for b in self.batches() if before is None or b < before]
+        if not paths:
+            return self.spark.createDataFrame([], _log_schema())
+        df = self.spark.read.schema(_log_schema()).parquet(*paths)
+        return df if buckets is None else df.where(F.col(BUCKET_COL).isin(*buckets))
+
+    def highest_id(self, before: int) -> int:
+        done = [b for b in self.batches() if b < before]
+        if not done:
+            return 0
+        return int(self.store.get_text(f"highest-id-{_STEP.format(done[-1])}") or 0)
+
+    def append(self, batch: int, rows: DataFrame, highest: int) -> None:
+        step = _STEP.format(batch)
+        clustered = rows.repartition(BUCKET_COL).sortWithinPartitions(BUCKET_COL, "src_appointment_id")
+        self.store.write_with(LOG, step, lambda path: clustered.write.parquet(path))
+        self.store.put_text(f"highest-id-{step}", str(highest))
+
+    def current(self) -> DataFrame:
+        """Latest version of every appointment in the log."""
+        log = self.read().drop(BUCKET_COL)
+        return latest_version(log, "src_appointment_id", VERSION_COL)
+
+
+def upsert_batch(
+    log: AppointmentLog, batch_id: int, batch: DataFrame, patients: DataFrame, descriptions: DataFrame,
+    cfg: MigrationConfig,
+) -> None:
+    """Append one micro-batch's new appointments and later versions to the log."""
+    if log.has(batch_id):
+        return
     current = latest_version(batch, "appointment_id", "last_updated")
     rows = schedule_rows(current, patients, descriptions, cfg).join(
         current.select(F.col("appointment_id").alias("src_appointment_id"), F.col("last_updated").alias(VERSION_COL)),
         "src_appointment_id",
+    ).withColumn(BUCKET_COL, log.bucket("src_appointment_id"))
+    touched = [r[0] for r in rows.select(BUCKET_COL).distinct().collect()]
+    stored = (
+        log.read(before=batch_id, buckets=touched)
+        .groupBy("src_appointment_id")
+        .agg(F.max(F.struct(F.col(VERSION_COL).alias("v"), F.col("id").alias("id"))).alias("_rs_known"))
     )
-    known = state.select(
-        "src_appointment_id", F.col("id").alias("_rs_old_id"), F.col(VERSION_COL).alias("_rs_old_version")
-    )
-    j = rows.join(known, "src_appointment_id", "left")
-    fresh = j.where(F.col("_rs_old_id").isNull()).drop("_rs_old_id", "_rs_old_version")
-    later = j.where(F.col("_rs_old_id").isNotNull() & (F.col(VERSION_COL) > F.col("_rs_old_version")))
-    changed = later.withColumn("id", F.col("_rs_old_id")).drop("_rs_old_id", "_rs_old_version")
-    kept = state.join(changed.select("src_appointment_id"), "src_appointment_id", "left_anti")
-    numbered = assign_ids(fresh, ["src_appointment_id"], start=max_id(state))
-    cols = [f.name for f in TARGET_SCHEMAS["appointments"].fields] + [VERSION_COL]
-    return kept.select(*cols).unionByName(changed.select(*cols)).unionByName(numbered.select(*cols))
+    j = rows.join(stored, "src_appointment_id", "left")
+    fresh = j.where(F.col("_rs_known").isNull()).drop("_rs_known")
+    later = j.where(F.col("_rs_known").isNotNull() & (F.col(VERSION_COL) > F.col("_rs_known.v")))
+    changed = later.withColumn("id", F.col("_rs_known.id")).drop("_rs_known")
+    start = log.highest_id(batch_id)
+    numbered = assign_ids(fresh, ["src_appointment_id"], start=start)
+    cols = [f.name for f in TARGET_SCHEMAS["appointments"].fields] + [VERSION_COL, BUCKET_COL]
+    out = changed.select(*cols).unionByName(numbered.select(*cols))
+    top = numbered.agg(F.max("id")).first()[0]
+    log.append(batch_id, out, max(start, int(top or 0)))
 
 
 def start_appointment_stream(
@@ -62,14 +121,11 @@ def start_appointment_stream(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the query that upserts arriving appointment rows into the target under ``target_root``."""
-    spark = appointments.sparkSession
-    table = VersionedTable(spark, target_root, "appointments", _state_schema())
+    """Start the query that upserts arriving appointment rows into the log under ``target_root``."""
+    log = AppointmentLog(appointments.sparkSession, target_root)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        if table.has(epoch):
-            return
-        table.put(epoch, upsert_appointments(table.latest(before=epoch), batch, patients, descriptions, cfg))
+        upsert_batch(log, epoch, batch, patients, descriptions, cfg)
 
     writer = appointments.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if available_now:
@@ -79,5 +135,4 @@ def start_appointment_stream(
 
 def read_appointments(spark: SparkSession, target_root: str) -> DataFrame:
     """The current target appointments (target columns only)."""
-    state = VersionedTable(spark, target_root, "appointments", _state_schema()).latest()
-    return align(state, TARGET_SCHEMAS["appointments"])
+    return align(AppointmentLog(spark, target_root).current(), TARGET_SCHEMAS["appointments"])

@@ -1,10 +1,11 @@
 """File-to-metadata reconciliation kept current while listing entries arrive.
 
 Listing entries are de-duplicated by path in the stream's state, so an entry
-seen twice counts once. Each micro-batch adds its new entries' per-name counts
-to the stored per-hash counts and writes that as a new version, committed
-under the batch id: a batch replayed after a restart finds its version and
-changes nothing. The reconciliation joins the latest counts with the catalog.
+seen twice counts once. Each micro-batch then appends its per-name counts of
+new entries as a part committed under the batch id (a replayed batch finds its
+part and adds nothing), so a batch costs what its own entries cost. The stored
+count of a hash is the sum over the parts; the reconciliation joins it with
+the catalog counts.
 """
 
 from __future__ import annotations
@@ -15,29 +16,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recordshift.functions.files import split_path
 from recordshift.plans.documents import reconcile_counts
-from recordshift.streaming.versions import VersionedTable
+from recordshift.sources.target import TargetStore
 
 COUNTS_SCHEMA = "hash string, store_files bigint"
+PARTS = "store_counts"
+_STEP = "batch-{:012d}"
 
 
-def merge_counts(previous: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored-file counts per hash after adding one batch of new listing entries."""
+def batch_counts(batch: DataFrame) -> DataFrame:
+    """Stored-file counts per base name among one batch's new listing entries."""
     _, base = split_path("path")
-    fresh = batch.groupBy(base.alias("hash")).agg(F.count(F.lit(1)).alias("_rs_new"))
-    j = previous.join(fresh, "hash", "full_outer")
-    total = F.coalesce(F.col("store_files"), F.lit(0)) + F.coalesce(F.col("_rs_new"), F.lit(0))
-    return j.select("hash", total.cast("long").alias("store_files"))
+    return batch.groupBy(base.alias("hash")).agg(F.count(F.lit(1)).alias("store_files"))
 
 
 def start_store_reconcile(listing: DataFrame, counts_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the query that keeps per-hash stored-file counts under ``counts_root``."""
-    spark = listing.sparkSession
-    counts = VersionedTable(spark, counts_root, "store_counts", COUNTS_SCHEMA)
+    """Start the query that appends per-hash stored-file counts under ``counts_root``."""
+    store = TargetStore(listing.sparkSession, counts_root)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        if counts.has(epoch):
-            return
-        counts.put(epoch, merge_counts(counts.latest(before=epoch), batch))
+        store.write_with(PARTS, _STEP.format(epoch), lambda path: batch_counts(batch).write.parquet(path))
 
     writer = (
         listing.dropDuplicates(["path"])
@@ -50,8 +47,17 @@ def start_store_reconcile(listing: DataFrame, counts_root: str, checkpoint: str,
     return writer.start()
 
 
+def stored_counts(spark: SparkSession, counts_root: str) -> DataFrame:
+    """Stored files per hash: the sum over all committed batch parts."""
+    store = TargetStore(spark, counts_root)
+    paths = [p for p in (store.committed(PARTS, step) for step in store.list_folders(f"{store.root}/{PARTS}")) if p]
+    if not paths:
+        return spark.createDataFrame([], COUNTS_SCHEMA)
+    parts = spark.read.schema(COUNTS_SCHEMA).parquet(*paths)
+    return parts.groupBy("hash").agg(F.sum("store_files").cast("long").alias("store_files"))
+
+
 def read_reconciliation(spark: SparkSession, catalog: DataFrame, counts_root: str) -> DataFrame:
-    """Current reconciliation: catalog counts against the latest stored-file counts."""
-    counts = VersionedTable(spark, counts_root, "store_counts", COUNTS_SCHEMA).latest()
+    """Current reconciliation: catalog counts against the stored-file counts."""
     cat = catalog.where(F.col("hash").isNotNull()).groupBy("hash").agg(F.count(F.lit(1)).alias("catalog_rows"))
-    return reconcile_counts(cat, counts.where(F.col("store_files") > 0))
+    return reconcile_counts(cat, stored_counts(spark, counts_root))
