@@ -47,7 +47,7 @@ class Migration:
         self.on_write = on_write
         self.cfg = cfg
         self.src = source if source is not None else Extract(spark, source_dir)
-        self.initial = dict(target) if target is not None else initial_target(spark)
+        self.initial = target if target is not None else initial_target(spark)
         self.store = store
         self.added: dict[str, DataFrame] = {}
 

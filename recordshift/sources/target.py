@@ -154,14 +154,31 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return literal_table(spark, [], TARGET_SCHEMAS[name])
 
 
-def initial_target(spark: SparkSession) -> dict[str, DataFrame]:
-    """The target before the first run: seeded titles and contact types, all else empty."""
-    target = {name: empty_table(spark, name) for name in TARGET_SCHEMAS}
-    titles = [(i, n, None, None, None) for i, n in INITIAL_TITLES]
-    target["titles"] = literal_table(spark, titles, TARGET_SCHEMAS["titles"])
-    types = [(i, n, None, None) for i, n in INITIAL_CONTACT_TYPES]
-    target["contact_types"] = literal_table(spark, types, TARGET_SCHEMAS["contact_types"])
-    return target
+class InitialTarget(dict):
+    """The target before the first run: seeded titles and contact types, all else empty.
+
+    Tables are built on first use, so a job pays only for the tables it reads.
+    """
+
+    def __init__(self, spark: SparkSession):
+        super().__init__()
+        self.spark = spark
+
+    def __missing__(self, name: str) -> DataFrame:
+        if name == "titles":
+            rows = [(i, n, None, None, None) for i, n in INITIAL_TITLES]
+        elif name == "contact_types":
+            rows = [(i, n, None, None) for i, n in INITIAL_CONTACT_TYPES]
+        else:
+            rows = []
+        table = literal_table(self.spark, rows, TARGET_SCHEMAS[name])
+        self[name] = table
+        return table
+
+
+def initial_target(spark: SparkSession) -> InitialTarget:
+    """The target before the first run (tables built on first use)."""
+    return InitialTarget(spark)
 
 
 class TargetStore:
