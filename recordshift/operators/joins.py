@@ -97,3 +97,18 @@ def enrich(df: DataFrame, steps: Sequence[tuple[DataFrame, str, str, str]]) -> D
         renamed = dim.withColumnRenamed(key, f"_rs_k{i}")
         out = out.join(renamed, out[col] == renamed[f"_rs_k{i}"], how).drop(f"_rs_k{i}")
     return out
+
+
+def attach_children(df: DataFrame, child: DataFrame, key: str, child_key: str, value: str, out: str,
+                    separator: str = "; ") -> DataFrame:
+    """Left-join a one-to-many child reduced to one value per parent, so parents never multiply.
+
+    The child's distinct non-NULL values are sorted and joined with
+    ``separator``; parents without children get NULL.
+    """
+    reduced = (
+        child.where(F.col(value).isNotNull())
+        .groupBy(F.col(child_key).alias("_rs_ck"))
+        .agg(F.array_join(F.array_sort(F.collect_set(value)), separator).alias(out))
+    )
+    return df.join(reduced, df[key] == reduced["_rs_ck"], "left").drop("_rs_ck")

@@ -128,6 +128,14 @@ def update_from(
     return joined.select(*out)
 
 
+def update_untouched(
+    target: DataFrame, changes: DataFrame, on: Mapping[str, str], sets: Mapping[str, str | Column],
+    created: str = "created_at", updated: str = "updated_at", pick: str = "id",
+) -> DataFrame:
+    """Keyed update of rows nobody edited after loading (``created`` equals ``updated``)."""
+    return update_from(target, changes, on, sets, pick=pick, guard=F.col(created).eqNullSafe(F.col(updated)))
+
+
 def latest_version(df: DataFrame, key: str, version: str) -> DataFrame:
     """One row per ``key``: the row with the greatest ``version``.
 

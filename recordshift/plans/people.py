@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from recordshift.functions.dates import ntz_literal
 from recordshift.functions.text import cleaned_title, contact_names, name_key, patient_names
 from recordshift.operators.columns import align, recode
-from recordshift.operators.joins import crosswalk, lookup_id, new_rows
+from recordshift.operators.joins import attach_children, crosswalk, lookup_id, new_rows
 from recordshift.operators.keys import assign_ids, max_id
 from recordshift.operators.tables import adopt_lineage, ensure_members, keep_lowest_id, spawn_children, vocabulary
 from recordshift.plans.config import MigrationConfig
@@ -24,6 +24,11 @@ from recordshift.sources.target import TARGET_SCHEMAS
 Source = Mapping[str, DataFrame]
 
 
+def _has(src: Source, name: str) -> bool:
+    has = getattr(src, "has", None)
+    return has(name) if has is not None else name in src
+
+
 def _audit(cfg: MigrationConfig) -> dict:
     ts = ntz_literal(cfg.run_ts)
     return {
@@ -216,6 +221,10 @@ def load_patients(
     walk = company_walk.select(F.col("src_insurance_id").alias("_rs_ins"), F.col("company_id"))
     pat = pat.join(walk, pat["insurance_id"] == walk["_rs_ins"], "left")
     pat = title_id_for(pat, "salute", titles)
+    if _has(src, "patient_allergy_tie"):
+        pat = attach_children(pat, src["patient_allergy_tie"], "patient_id", "patient_id", "allergy_description", "allergies")
+    else:
+        pat = pat.withColumn("allergies", F.lit(None).cast("string"))
     given, display = patient_names("first", "middle", "last")
     rows = pat.select(
         "title_id",
@@ -235,6 +244,7 @@ def load_patients(
         F.col("phone2").alias("work_phone"),
         F.col("phone3").alias("mobile"),
         F.col("email").alias("emails"),
+        "allergies",
         F.col("patient_notes").alias("notes"),
         F.col("company_id").alias("primary_insurance_company_id"),
         F.col("plan_id").alias("primary_insurance_plan_id"),

@@ -56,6 +56,8 @@ OPTIONAL_SCHEMAS: dict[str, T.StructType] = {
         ("dicom_attached_file_id", _L),
     ),
     "patient_photo": _schema(("attached_file_id", _L), ("patient_id", _L), ("date", _TS)),
+    # Allergies recorded per patient.
+    "patient_allergy_tie": _schema(("patient_id", _L), ("allergy_description", _S)),
     # Reference data: plan types, offices, referral types, appointment types and fees.
     "ins_plan_type": _schema(("ins_plan_type_id", _L), ("plan_type", _S), ("description", _S)),
     "office": _schema(("office_id", _L), ("name", _S), ("address_id", _L), ("phone", _S), ("fax", _S)),

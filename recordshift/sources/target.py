@@ -64,7 +64,8 @@ BASE_SCHEMAS: dict[str, T.StructType] = {
         ("id", _L), ("title_id", _L), ("first_name", _S), ("surname", _S), ("display_name", _S),
         ("display_first_sur_name", _S), ("dob", _D), ("gender", _I), ("rip", _I), ("deceased_date", _D),
         ("address1", _S), ("address2", _S), ("address4", _S), ("postcode", _S), ("home_phone", _S),
-        ("work_phone", _S), ("mobile", _S), ("emails", _S), ("notes", _S), ("primary_insurance_company_id", _L),
+        ("work_phone", _S), ("mobile", _S), ("emails", _S), ("allergies", _S), ("notes", _S),
+        ("primary_insurance_company_id", _L),
         ("primary_insurance_plan_id", _L), ("doctor_id", _L), ("shared_doctor", _L), ("patient_type_id", _L),
         ("deleted_user_id", _L), *_AUDIT,
     ),

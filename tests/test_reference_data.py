@@ -77,3 +77,30 @@ def test_migration_uses_descriptions_when_present(spark, data_root):
     appts = m.appointments
     typed = m.current_appointments.where("appointment_type_id in (7, 193)").count()
     assert appts.where("appointment_description_id is not null").count() == typed > 0
+
+
+def test_patients_get_allergies_without_multiplying(spark, data_root):
+    from recordshift.sources.extract import Extract
+
+    base = Extract(spark, f"{data_root}/sf0.001")
+    tables = {name: base[name] for name in SOURCE_SCHEMAS}
+    # Made-up allergy rows for the test.
+    tables.update(_src(spark, patient_allergy_tie=[(1, "Latex"), (1, "Aspirin"), (1, "Latex"), (1, None), (2, "Nuts")]))
+    m = Migration(spark, "", source=tables)
+    got = {r.src_patient_id: r.allergies for r in m.patients.collect()}
+    plain = Migration(spark, f"{data_root}/sf0.001").patients.count()
+    assert len(got) == plain
+    assert got[1] == "Aspirin; Latex" and got.get(2) in ("Nuts", None)
+
+
+def test_update_untouched_spares_edited_rows(spark):
+    import datetime as dt
+
+    from recordshift.operators.tables import update_untouched
+
+    t0, t1 = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
+    target = spark.createDataFrame([(1, 5, 1, t0, t0), (2, 5, 1, t0, t1), (3, 6, 1, t0, t0)],
+                                   "id long, k long, flag int, created_at timestamp_ntz, updated_at timestamp_ntz")
+    changes = spark.createDataFrame([(5, 0), (6, 0)], "k long, flag int")
+    got = {r.id: r.flag for r in update_untouched(target, changes, {"k": "k"}, {"flag": "flag"}, pick="flag").collect()}
+    assert got == {1: 0, 2: 1, 3: 0}
