@@ -88,3 +88,24 @@ def test_numbering_does_not_depend_on_partitioning(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+def test_schema_mismatch_is_reported_and_blocks_the_load(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from recordshift import jobs
+    from recordshift.plans.runner import SchemaMismatch
+    from recordshift.sources.extract import SOURCE_TABLES
+
+    source = f"{data_root}/sf0.001"
+    copy = tempfile.mkdtemp(prefix="extract-test-")
+    for name in SOURCE_TABLES:
+        df = spark.read.parquet(f"{source}/{name}.parquet")
+        if name == "insurance":
+            df = df.withColumn("insurance_id", F.col("insurance_id").cast("string"))
+        df.write.parquet(f"{copy}/{name}.parquet")
+    report = {r.table_name: r for r in jobs.validate_source_extract(spark, copy).collect()}
+    assert report["insurance"].schema_matches is False and report["insurance"].rows == 60
+    assert all(r.schema_matches for n, r in report.items() if n != "insurance")
+    with pytest.raises(SchemaMismatch):
+        run_migration(spark, copy, tempfile.mkdtemp(prefix="target-test-"), DEFAULT_CONFIG, copy=False)
