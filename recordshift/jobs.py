@@ -252,7 +252,7 @@ SCAN_COLUMNS = [
 def _manifest_migration(spark: SparkSession, source_dir: str) -> Migration:
     """A migration whose manifests are the ones read back from their CSV hand-over files."""
     m = _m(spark, source_dir)
-    m.__dict__["manifests"] = roundtrip_manifests(spark, m.manifests, work_dir(spark, "manifests"))
+    m.use_manifests(roundtrip_manifests(spark, m.manifests, work_dir(spark, "manifests")))
     return m
 
 

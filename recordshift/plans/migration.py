@@ -53,7 +53,8 @@ class Migration:
 
     # -- storage -------------------------------------------------------------
 
-    def _keep(self, step: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    def keep(self, step: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Store tables as one step's versions (when a store is set) and return what later steps read."""
         if self.store is None:
             return tables
         out = {}
@@ -65,9 +66,9 @@ class Migration:
 
     def _next(self, step: str, name: str, new: DataFrame) -> DataFrame:
         """Store ``new`` rows and the next version of ``name`` (current rows + new rows)."""
-        kept = self._keep(step, {f"{name}__added": new})
+        kept = self.keep(step, {f"{name}__added": new})
         self.added[name] = kept[f"{name}__added"]
-        return self._keep(step, {name: self.initial[name].unionByName(self.added[name])})[name]
+        return self.keep(step, {name: self.initial[name].unionByName(self.added[name])})[name]
 
     def has(self, table: str) -> bool:
         """True when the source extract carries ``table``."""
@@ -81,7 +82,7 @@ class Migration:
         if not self.has("ins_plan_type"):
             return self.initial["insurance_plans"]
         nxt = refdata.load_insurance_plans(self.src, self.initial["insurance_plans"], self.cfg)
-        return self._keep("02_insurance_plans", {"insurance_plans": nxt})["insurance_plans"]
+        return self.keep("02_insurance_plans", {"insurance_plans": nxt})["insurance_plans"]
 
     @cached_property
     def hospitals(self) -> DataFrame:
@@ -116,7 +117,7 @@ class Migration:
         if not self.has("fee"):
             return refdata.ProcedureLoad(self.initial["procedures"], links)
         load = refdata.load_procedures(self.src, self.initial["procedures"], self.descriptions, links, self.cfg)
-        kept = self._keep("06_procedures", {"procedures": load.procedures, "appointment_description_procedures": load.links})
+        kept = self.keep("06_procedures", {"procedures": load.procedures, "appointment_description_procedures": load.links})
         return refdata.ProcedureLoad(kept["procedures"], kept["appointment_description_procedures"])
 
     # -- people --------------------------------------------------------------
@@ -132,7 +133,7 @@ class Migration:
     @cached_property
     def company_load(self) -> people.CompanyLoad:
         load = people.load_insurance_companies(self.src, self.initial["insurance_companies"], self.cfg)
-        kept = self._keep(
+        kept = self.keep(
             "02_insurance_companies",
             {"insurance_companies__added": load.new_rows, "insurance_companies": load.companies,
              "insurance_companies__merged": load.removed},
@@ -170,7 +171,7 @@ class Migration:
     @cached_property
     def primary_contacts(self) -> DataFrame:
         nxt = people.set_primary_contacts(self.patient_contacts, self.cfg)
-        return self._keep("06_primary_contacts", {"patient_contact_details": nxt})["patient_contact_details"]
+        return self.keep("06_primary_contacts", {"patient_contact_details": nxt})["patient_contact_details"]
 
     # -- schedule ------------------------------------------------------------
 
@@ -178,7 +179,7 @@ class Migration:
     def current_appointments(self) -> DataFrame:
         current = schedule.current_appointments(self.src, schedule.SCHEDULE_COLUMNS)
         # Appointments and surgeries both read the current versions: store them once.
-        return self._keep("07_appointments", {"current_appointments": current})["current_appointments"]
+        return self.keep("07_appointments", {"current_appointments": current})["current_appointments"]
 
     @cached_property
     def appointments(self) -> DataFrame:
@@ -215,7 +216,7 @@ class Migration:
         m = docs.document_manifests(
             self.classified, self.reconciled, self.patients, self.initial["letters"], self.initial["scan_documents"]
         )
-        return self._keep("09_manifests", {"manifests": m})["manifests"]
+        return self.keep("09_manifests", {"manifests": m})["manifests"]
 
     @cached_property
     def categories_new(self) -> DataFrame:
@@ -230,6 +231,10 @@ class Migration:
     def scan_categories(self) -> DataFrame:
         return self._next("10_categories", "scan_categories", docs.category_rows(self.categories_new, "scan", self.cfg))
 
+    def use_manifests(self, manifests: DataFrame) -> None:
+        """Load documents from these manifest rows (for example as read back from their CSV files)."""
+        self.__dict__["manifests"] = manifests
+
     def manifest(self, kind: str) -> DataFrame:
         return self.manifests.where(F.col("kind") == kind)
 

@@ -83,7 +83,7 @@ def run_migration(
 
     m = Migration(spark, source_dir, cfg, target=start, store=store, on_write=on_write)
     final = m.run()
-    m._keep("05_patient_contacts", {"unresolved_patient_links": m.unresolved_links})
+    m.keep("05_patient_contacts", {"unresolved_patient_links": m.unresolved_links})
     manifests = m.manifests
     for kind in KINDS:
         if on_write is not None:
