@@ -287,6 +287,17 @@ def patient_document_volume(spark: SparkSession, source_dir: str, migration: Mig
     return docs.patient_volume(m.manifests, m.listing, m.cfg.source_root, m.cfg.target_root)
 
 
+def shared_content_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hashes shared by several attached files, with owners and stored copies."""
+    src = Extract(spark, source_dir)
+    return docs.shared_content(src, docs.store_listing(src["file_store"]))
+
+
+def store_debris_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored files whose name is not a content hash, by kind."""
+    return docs.store_debris(list_file_store(spark, source_dir))
+
+
 # ---------------------------------------------------------------- search and checks
 
 

@@ -306,3 +306,51 @@ def patient_volume(manifests: DataFrame, listing: DataFrame, source_root: str, t
         F.count(F.when(F.col("kind") == "scan", F.lit(1))).alias("scans"),
         F.coalesce(F.sum("_rs_size"), F.lit(0)).cast("long").alias("bytes"),
     )
+
+
+def shared_content(src: Source, listing: DataFrame) -> DataFrame:
+    """Hashes whose stored content several attachment rows share.
+
+    One row per non-empty hash held by more than one attached file: how many
+    attached files and owning patients it has and how many stored copies, so a
+    copy run can see where one stored file feeds several patient folders.
+    """
+    files = src["attached_file"].where(F.col("hash").isNotNull() & (F.col("hash") != F.lit("")))
+    per_hash = files.groupBy("hash").agg(F.countDistinct("attached_file_id").alias("attached_files"))
+    shared = per_hash.where(F.col("attached_files") > 1)
+    owners = (
+        files.select("attached_file_id", "hash")
+        .join(src["image_attachments"].where(F.col("patient_id").isNotNull()), "attached_file_id")
+        .groupBy("hash")
+        .agg(F.countDistinct("patient_id").alias("owners"))
+    )
+    stored = listing.groupBy(F.col("base_name").alias("hash")).agg(F.count(F.lit(1)).alias("stored_copies"))
+    out = shared.join(owners, "hash", "left").join(stored, "hash", "left")
+    return out.select(
+        "hash",
+        F.col("attached_files").cast("long").alias("attached_files"),
+        F.coalesce("owners", F.lit(0)).cast("long").alias("owners"),
+        F.coalesce("stored_copies", F.lit(0)).cast("long").alias("stored_copies"),
+    )
+
+
+# Names of operating-system files that sit in stores but hold no document.
+SYSTEM_FILE_NAMES = ("Thumbs.db", ".DS_Store", "desktop.ini")
+# A stored document is named by its content hash: 32 lower-case hex characters.
+HASH_NAME_PATTERN = r"^[0-9a-f]{32}$"
+
+
+def store_debris(listing: DataFrame) -> DataFrame:
+    """Stored files that cannot be a document: their name is not a content hash.
+
+    kind is 'resource_fork' (name starts with '._'), 'partial_copy' (ends with
+    '.part'), 'system_file' (operating-system files) or 'other'.
+    """
+    base = F.col("base_name")
+    kind = (
+        F.when(base.startswith("._"), "resource_fork")
+        .when(base.endswith(".part"), "partial_copy")
+        .when(base.isin(*SYSTEM_FILE_NAMES), "system_file")
+        .otherwise("other")
+    )
+    return listing.where(~base.rlike(HASH_NAME_PATTERN)).select("path", "base_name", kind.alias("kind"), "size_bytes")

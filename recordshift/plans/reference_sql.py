@@ -470,3 +470,27 @@ SELECT table_name, rows_added, initial_rows + rows_added AS total_rows FROM (
 
 # Total rows per target table after a stopped and resumed run: those of an uninterrupted run.
 RESUMED_TOTALS_SQL = f"SELECT table_name, total_rows FROM ({MIGRATION_REPORT_SQL}) t"
+
+# Hashes shared by several attached files, with owners and stored copies.
+SHARED_CONTENT_SQL = MIGRATION_CTES + """
+SELECT f.hash, count(DISTINCT f.attached_file_id) AS attached_files,
+       (SELECT count(DISTINCT i.patient_id) FROM image_attachments i JOIN attached_file g
+            ON i.attached_file_id = g.attached_file_id WHERE g.hash = f.hash AND i.patient_id IS NOT NULL) AS owners,
+       (SELECT count(*) FROM listing l WHERE l.base_name = f.hash) AS stored_copies
+FROM attached_file f
+WHERE f.hash IS NOT NULL AND f.hash <> ''
+GROUP BY f.hash
+HAVING count(DISTINCT f.attached_file_id) > 1
+"""
+
+# Stored files whose name is not a 32-character lower-case hex hash, by kind.
+STORE_DEBRIS_SQL = MIGRATION_CTES + """
+SELECT path, base_name,
+       CASE WHEN starts_with(base_name, '._') THEN 'resource_fork'
+            WHEN base_name LIKE '%.part' THEN 'partial_copy'
+            WHEN base_name IN ('Thumbs.db', '.DS_Store', 'desktop.ini') THEN 'system_file'
+            ELSE 'other' END AS kind,
+       size_bytes
+FROM listing
+WHERE NOT regexp_full_match(base_name, '[0-9a-f]{32}')
+"""
