@@ -13,7 +13,6 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _L, _S, _I = T.LongType(), T.StringType(), T.IntegerType()
