@@ -65,10 +65,14 @@ class Migration:
         return out
 
     def _next(self, step: str, name: str, new: DataFrame) -> DataFrame:
-        """Store ``new`` rows and the next version of ``name`` (current rows + new rows)."""
+        """Store the ``new`` rows of ``name``; its next version is the current rows plus them.
+
+        Only the new rows are written: an appending step never rewrites the
+        rows a table already had.
+        """
         kept = self.keep(step, {f"{name}__added": new})
         self.added[name] = kept[f"{name}__added"]
-        return self.keep(step, {name: self.initial[name].unionByName(self.added[name])})[name]
+        return self.initial[name].unionByName(self.added[name])
 
     def has(self, table: str) -> bool:
         """True when the source extract carries ``table``."""

@@ -2,9 +2,11 @@
 
 The target root holds one folder per run (``run-0001``, ``run-0002``, ...).
 A run that stopped is resumed in its own folder: committed table versions are
-reused and only missing work is redone. A run that completed records the paths
-of its final tables; the next run starts from them, so running again adds
-only what is new in the source.
+reused and only missing work is redone. A run that completed records, per
+table, the stored parts that make up its final version (earlier parts plus the
+rows the run added, or one rewritten version); the next run starts from them,
+so running again adds only what is new in the source and never rewrites rows
+that were only appended to.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from recordshift.plans.migration import MIGRATED_TABLES, Migration
 from recordshift.sources.extract import SOURCE_SCHEMAS, SOURCE_TABLES, read_file_schema
 from recordshift.sources.manifest import KINDS, write_manifest
 from recordshift.sources.store import copy_files
-from recordshift.sources.target import TARGET_SCHEMAS, TargetStore, initial_target
+from recordshift.sources.target import TARGET_SCHEMAS, InitialTarget, TargetStore, initial_target, literal_table
 
 FINAL_MARKER = "final.json"
 
@@ -42,12 +44,15 @@ def _run_folders(root: TargetStore) -> list[str]:
     return [f for f in root.subfolders() if f.startswith("run-")]
 
 
-def _final_tables(spark: SparkSession, run: TargetStore) -> dict[str, DataFrame] | None:
+def _final_parts(run: TargetStore) -> dict[str, list[str]] | None:
     text = run.get_text(FINAL_MARKER)
-    if text is None:
-        return None
-    paths = json.loads(text)
-    return {name: spark.read.schema(TARGET_SCHEMAS[name]).parquet(path) for name, path in paths.items()}
+    return None if text is None else json.loads(text)
+
+
+def _read_parts(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
+    if not paths:
+        return literal_table(spark, [], TARGET_SCHEMAS[name])
+    return spark.read.schema(TARGET_SCHEMAS[name]).parquet(*paths)
 
 
 def run_migration(
@@ -69,17 +74,17 @@ def run_migration(
     root = TargetStore(spark, target_root)
     runs = _run_folders(root)
     start = initial_target(spark)
-    previous = None
+    previous: dict[str, list[str]] | None = None
+    unfinished = None
     for name in runs:
-        done = _final_tables(spark, TargetStore(spark, f"{root.root}/{name}"))
-        if done is None:
+        parts = _final_parts(TargetStore(spark, f"{root.root}/{name}"))
+        if parts is None:
+            unfinished = name
             break
-        previous = done
+        previous = parts
     if previous is not None:
-        start.update(previous)
-    unfinished = [n for n in runs if TargetStore(spark, f"{root.root}/{n}").get_text(FINAL_MARKER) is None]
-    name = unfinished[0] if unfinished else f"run-{len(runs) + 1:04d}"
-    store = TargetStore(spark, f"{root.root}/{name}")
+        start.update({table: _read_parts(spark, table, paths) for table, paths in previous.items()})
+    store = TargetStore(spark, f"{root.root}/{unfinished or f'run-{len(runs) + 1:04d}'}")
 
     m = Migration(spark, source_dir, cfg, target=start, store=store, on_write=on_write)
     final = m.run()
@@ -94,15 +99,23 @@ def run_migration(
             on_write("13_copy", "copy_status")
         store.write("copy_status", "13_copy", copy_files(m.copy_plan(), cfg.target_root))
 
-    kept = {}
+    parts: dict[str, list[str]] = {}
     for table in TARGET_SCHEMAS:
-        path = _latest_committed(store, table)
-        if path is None:
-            path = store.write_with(table, "14_carried", lambda p, t=table: final.get(t, m.initial[t]).write.parquet(p))
-        kept[table] = path
+        full = _latest_committed(store, table)
+        if full is not None:
+            parts[table] = [full]
+            continue
+        if previous is not None:
+            base = list(previous.get(table, []))
+        elif table in InitialTarget.SEEDED:
+            base = [store.write_with(f"{table}__seed", "00_seed", lambda p, t=table: m.initial[t].write.parquet(p))]
+        else:
+            base = []
+        added = _latest_committed(store, f"{table}__added")
+        parts[table] = base + ([added] if added is not None else [])
     if on_write is not None:
         on_write("14_final", FINAL_MARKER)
-    store.put_text(FINAL_MARKER, json.dumps(kept, sort_keys=True))
+    store.put_text(FINAL_MARKER, json.dumps(parts, sort_keys=True))
 
     rows = []
     for table in MIGRATED_TABLES:

@@ -160,6 +160,8 @@ class InitialTarget(dict):
     Tables are built on first use, so a job pays only for the tables it reads.
     """
 
+    SEEDED = ("titles", "contact_types")
+
     def __init__(self, spark: SparkSession):
         super().__init__()
         self.spark = spark

@@ -44,7 +44,7 @@ def test_second_run_adds_nothing(spark, first_run):
     assert {t: v[1] for t, v in second.items()} == {t: v[1] for t, v in first.items()}
 
 
-@pytest.mark.parametrize("stop_at", [("04_patients", "episodes"), ("09_manifests", "manifests"), ("12_scans", "scan_documents")])
+@pytest.mark.parametrize("stop_at", [("04_patients", "episodes__added"), ("09_manifests", "manifests"), ("12_scans", "scan_documents__added"), ("14_final", "final.json")])
 def test_stopped_run_resumes_to_the_same_state(spark, first_run, stop_at):
     source, _, first = first_run
     root = tempfile.mkdtemp(prefix="resume-test-")
