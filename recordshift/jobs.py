@@ -181,7 +181,7 @@ def unresolved_appointment_patients(spark: SparkSession, source_dir: str, migrat
     """Appointments kept without a patient, with the reason."""
     m = _m(spark, source_dir, migration)
     current = schedule.current_appointments(m.src, ("appointment_id", "patient_id"))
-    return schedule.unresolved_appointment_patients(current, m.src, m.patients)
+    return schedule.unresolved_appointment_patients(current, m.src, m.patient_ids)
 
 
 # ---------------------------------------------------------------- documents
@@ -236,7 +236,7 @@ def ensure_document_categories(spark: SparkSession, source_dir: str, migration:
 def dropped_document_report(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
     """Catalog rows without a manifest row, with the reason."""
     m = _m(spark, source_dir, migration)
-    return docs.dropped_documents(m.classified, m.reconciled, m.patients, m.initial["letters"], m.initial["scan_documents"])
+    return docs.dropped_documents(m.classified, m.reconciled, m.patient_ids, m.initial["letters"], m.initial["scan_documents"])
 
 
 LETTER_COLUMNS = [

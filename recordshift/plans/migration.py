@@ -161,16 +161,28 @@ class Migration:
             self._next("04_patients", name, rows)
         return out
 
+    @cached_property
+    def patient_ids(self) -> DataFrame:
+        """(src_patient_id, id) of every target patient after the patient load.
+
+        A run that stores its steps takes them from the stored patients; a
+        single report computes only the ids, which equal the load's.
+        """
+        if self.store is not None or "patients" in self.__dict__:
+            return self.patients.select("src_patient_id", "id")
+        current = self.initial["patients"].select("src_patient_id", "id")
+        return current.unionByName(people.new_patient_ids(self.src, self.initial["patients"]))
+
     @cached_property
     def patient_contacts(self) -> DataFrame:
         new = people.load_patient_contacts(
-            self.src, self.initial["patient_contact_details"], self.patients, self.contacts, self.cfg
+            self.src, self.initial["patient_contact_details"], self.patient_ids, self.contacts, self.cfg
         )
         return self._next("05_patient_contacts", "patient_contact_details", new)
 
     @cached_property
     def unresolved_links(self) -> DataFrame:
-        return people.unresolved_patient_links(self.src, self.patients, self.contacts)
+        return people.unresolved_patient_links(self.src, self.patient_ids, self.contacts)
 
     @cached_property
     def primary_contacts(self) -> DataFrame:
@@ -188,13 +200,13 @@ class Migration:
     @cached_property
     def appointments(self) -> DataFrame:
         new = schedule.load_appointments(
-            self.current_appointments, self.initial["appointments"], self.patients, self.descriptions, self.cfg,
+            self.current_appointments, self.initial["appointments"], self.patient_ids, self.descriptions, self.cfg,
         )
         return self._next("07_appointments", "appointments", new)
 
     @cached_property
     def surgeries(self) -> DataFrame:
-        new = schedule.load_surgeries(self.current_appointments, self.initial["surgeries"], self.patients, self.cfg)
+        new = schedule.load_surgeries(self.current_appointments, self.initial["surgeries"], self.patient_ids, self.cfg)
         return self._next("08_surgeries", "surgeries", new)
 
     # -- documents -----------------------------------------------------------
@@ -218,7 +230,7 @@ class Migration:
     @cached_property
     def manifests(self) -> DataFrame:
         m = docs.document_manifests(
-            self.classified, self.reconciled, self.patients, self.initial["letters"], self.initial["scan_documents"]
+            self.classified, self.reconciled, self.patient_ids, self.initial["letters"], self.initial["scan_documents"]
         )
         return self.keep("09_manifests", {"manifests": m})["manifests"]
 

@@ -214,8 +214,7 @@ def load_patients(
     Patients whose person is missing are left out. Every new patient also gets
     one medical history, personal history and episode.
     """
-    person = src["person"]
-    pat = src["patient"].join(person, "person_id", "inner")
+    pat = patient_candidates(src)
     pat = with_place(pat, src)
     pat = pat.join(primary_insurance(src), "person_id", "left")
     walk = company_walk.select(F.col("src_insurance_id").alias("_rs_ins"), F.col("company_id"))
@@ -263,6 +262,23 @@ def load_patients(
     return PatientLoad(added, start, histories)
 
 
+def patient_candidates(src: Source) -> DataFrame:
+    """Patients the load can migrate: those whose person exists (one row per patient)."""
+    return src["patient"].join(src["person"], "person_id", "inner")
+
+
+def new_patient_ids(src: Source, patients: DataFrame) -> DataFrame:
+    """(src_patient_id, id) that the patient load gives its new rows, without building the rows.
+
+    Same candidates, same skip rule and same numbering as ``load_patients``,
+    so reports that only translate patient ids need not clean names or look
+    up titles and insurance.
+    """
+    ids = patient_candidates(src).select(F.col("patient_id").alias("src_patient_id"))
+    fresh = new_rows(ids, patients, {"src_patient_id": "src_patient_id"})
+    return assign_ids(fresh, ["src_patient_id"], start=max_id(patients)).select("src_patient_id", "id")
+
+
 def spawn_history(new_patients: DataFrame, patients_start: int, child: DataFrame, cfg: MigrationConfig) -> DataFrame:
     """One history row per new patient, numbered after the child's highest id in patient order."""
     constants = {"src_marker": 1, "created_user_id": cfg.user_id, "updated_user_id": cfg.user_id,
