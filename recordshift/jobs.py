@@ -302,8 +302,9 @@ def store_debris_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The extract's source tables; a table missing from the folder is left out."""
     src = Extract(spark, source_dir)
-    return {name: src[name] for name in SOURCE_TABLES}
+    return {name: src[name] for name in SOURCE_TABLES if src.has(name)}
 
 
 def find_value_columns(spark: SparkSession, source_dir: str, value: str = "193") -> DataFrame:
