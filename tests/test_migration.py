@@ -109,3 +109,17 @@ def test_schema_mismatch_is_reported_and_blocks_the_load(spark, data_root):
     assert all(r.schema_matches for n, r in report.items() if n != "insurance")
     with pytest.raises(SchemaMismatch):
         run_migration(spark, copy, tempfile.mkdtemp(prefix="target-test-"), DEFAULT_CONFIG, copy=False)
+
+
+def test_manifests_and_dropped_rows_partition_the_catalog(spark, data_root):
+    from recordshift.plans import documents as docs
+
+    m = Migration(spark, f"{data_root}/odd")
+    key = ["attached_file_id", "filename", "hash", "src_patient_id", "document_date"]
+    kept = m.manifests.join(m.patient_ids.withColumnRenamed("id", "tgt_patient_id"), "tgt_patient_id").select(*key)
+    dropped = docs.dropped_documents(m.classified, m.reconciled, m.patient_ids, m.initial["letters"],
+                                     m.initial["scan_documents"]).select(*key)
+    both = kept.unionByName(dropped)
+    catalog = m.classified.select(*key)
+    assert both.count() == catalog.count()
+    assert both.exceptAll(catalog).count() == 0 and catalog.exceptAll(both).count() == 0

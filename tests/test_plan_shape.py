@@ -36,7 +36,7 @@ def test_job_plan_has_no_forbidden_nodes(spark, data_root, name):
         assert node not in plan, f"{name} plans a {node}"
 
 
-def test_surgery_scan_is_pruned(spark, data_root):
+def test_pruned_scan_skips_unused_columns(spark, data_root):
     plan = _plan(jobs.appointment_current_versions(spark, f"{data_root}/sf0.001").select("appointment_id"))
     scan = re.search(r"FileScan parquet[^\n]*", plan).group(0)
     assert "notes" not in scan
@@ -46,3 +46,11 @@ def test_value_search_pushes_filters_to_the_scan(spark, data_root):
     df = jobs.find_value_columns(spark, f"{data_root}/sf0.001")
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [Or(" in text or "PushedFilters: [IsNotNull" in text
+
+
+@pytest.mark.parametrize("name", ["load_patients", "set_primary_contacts", "build_document_manifests", "load_appointments"])
+def test_only_windows_are_over_partition_offsets(spark, data_root, name):
+    plan = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows, "numbering offsets should appear as a window over partition counts"
+    assert all("_rs_pid" in line for line in windows), windows
