@@ -494,3 +494,23 @@ SELECT path, base_name,
 FROM listing
 WHERE NOT regexp_full_match(base_name, '[0-9a-f]{32}')
 """
+
+# Lineage columns of every target table after the step that adds them.
+LINEAGE_COLUMNS_SQL = """
+SELECT * FROM (VALUES
+    ('insurance_companies', 'src_insurance_id', 'bigint', TRUE),
+    ('contacts', 'src_referral_id', 'bigint', TRUE),
+    ('patients', 'src_patient_id', 'bigint', TRUE),
+    ('patients', 'src_person_id', 'bigint', TRUE),
+    ('patient_contact_details', 'src_tie_id', 'bigint', TRUE),
+    ('appointments', 'src_appointment_id', 'bigint', TRUE),
+    ('surgeries', 'src_appointment_id', 'bigint', TRUE),
+    ('letters', 'src_file_id', 'bigint', TRUE),
+    ('letters', 'src_hash', 'string', TRUE),
+    ('scan_documents', 'src_file_id', 'bigint', TRUE),
+    ('scan_documents', 'src_hash', 'string', TRUE),
+    ('medical_histories', 'src_marker', 'int', TRUE),
+    ('personal_histories', 'src_marker', 'int', TRUE),
+    ('episodes', 'src_marker', 'int', TRUE)
+) AS t(table_name, column_name, data_type, nullable)
+"""

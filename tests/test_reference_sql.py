@@ -47,6 +47,7 @@ CASES = {
     "find_value_columns_partial": sql.FIND_VALUE_PARTIAL_SQL,
     "find_text_value_columns": sql.FIND_TEXT_VALUE_SQL,
     "validate_source_extract": sql.VALIDATE_EXTRACT_SQL,
+    "ensure_lineage_columns": sql.LINEAGE_COLUMNS_SQL,
     "shared_content_files": sql.SHARED_CONTENT_SQL,
     "store_debris_report": sql.STORE_DEBRIS_SQL,
 }
