@@ -514,3 +514,6 @@ SELECT * FROM (VALUES
     ('episodes', 'src_marker', 'int', TRUE)
 ) AS t(table_name, column_name, data_type, nullable)
 """
+
+# The attachment store listed from its folder: exactly the listing table.
+STORE_INVENTORY_SQL = "SELECT path, size_bytes, modified FROM file_store"
