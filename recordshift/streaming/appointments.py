@@ -57,8 +57,27 @@ class AppointmentLog:
     def has(self, batch: int) -> bool:
         return self.store.committed(LOG, _STEP.format(batch)) is not None
 
+    def _base(self, before: int | None = None) -> tuple[int, str] | None:
+        """Newest committed compaction (covering batches up to its number) usable before ``before``."""
+        best = None
+        for step in self.store.list_folders(f"{self.store.root}/{LOG}"):
+            if not step.startswith("base-"):
+                continue
+            upto = int(step.split("-", 1)[1])
+            path = self.store.committed(LOG, step)
+            if path is not None and (before is None or upto < before) and (best is None or upto > best[0]):
+                best = (upto, path)
+        return best
+
     def read(self, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
-        paths = [self.store.committed(LOG, _STEP.format(b)) for b in self.batches() if before is None or b < before]
+        base = self._base(before)
+        first = base[0] + 1 if base else 0
+        paths = [base[1]] if base else []
+        paths += [
+            self.store.committed(LOG, _STEP.format(b))
+            for b in self.batches()
+            if b >= first and (before is None or b < before)
+        ]
         if not paths:
             return self.spark.createDataFrame([], _log_schema())
         df = self.spark.read.schema(_log_schema()).parquet(*paths)
@@ -66,6 +85,7 @@ class AppointmentLog:
 
     def highest_id(self, before: int) -> int:
         done = [b for b in self.batches() if b < before]
+        # Batch markers carry the highest id; a base adds no new ids.
         if not done:
             return 0
         return int(self.store.get_text(f"highest-id-{_STEP.format(done[-1])}") or 0)
@@ -81,6 +101,20 @@ class AppointmentLog:
         log = self.read().drop(BUCKET_COL)
         return latest_version(log, "src_appointment_id", VERSION_COL)
 
+    def compact(self) -> None:
+        """Fold the log up to its last committed batch into one base part of current rows.
+
+        Later reads start from the base, so the log stops growing with every
+        version ever appended. Older parts stay in place and are ignored.
+        """
+        done = self.batches()
+        if not done:
+            return
+        upto = done[-1]
+        rows = self.current().withColumn(BUCKET_COL, self.bucket("src_appointment_id"))
+        clustered = rows.repartition(BUCKET_COL).sortWithinPartitions(BUCKET_COL, "src_appointment_id")
+        self.store.write_with(LOG, f"base-{upto:012d}", lambda path: clustered.write.parquet(path))
+
 
 def upsert_batch(
     log: AppointmentLog, batch_id: int, batch: DataFrame, patients: DataFrame, descriptions: DataFrame,

@@ -75,3 +75,28 @@ def test_catalog_and_reconcile_streams_equal_batch(spark, data_root):
     want = sorted(tuple(r) for r in reconcile(batch_catalog, store_listing(fs)).collect())
     got = sorted(tuple(r) for r in read_reconciliation(spark, batch_catalog, f"{base}/counts").collect())
     assert got == want
+
+
+def test_appointment_log_compaction_keeps_the_current_rows(spark):
+    from recordshift.streaming.appointments import AppointmentLog
+
+    base = tempfile.mkdtemp(prefix="appt-compact-")
+    schema = SOURCE_SCHEMAS["appointment"]
+    patients = initial_target(spark)["patients"]
+    descriptions = empty_table(spark, "appointment_descriptions")
+
+    def arrive(rows):
+        _arrive(spark, rows, schema, f"{base}/src")
+        start_appointment_stream(read_source_stream(spark, f"{base}/src", "appointment"), patients, descriptions,
+                                 DEFAULT_CONFIG, f"{base}/target", f"{base}/ckpt").awaitTermination()
+
+    arrive([_appt(1, 5, 2, 1, "one"), _appt(2, 5, 2, 1, "two")])
+    arrive([_appt(1, 5, 2, 2, "one later")])
+    before = sorted(tuple(r) for r in read_appointments(spark, f"{base}/target").collect())
+    AppointmentLog(spark, f"{base}/target").compact()
+    assert sorted(tuple(r) for r in read_appointments(spark, f"{base}/target").collect()) == before
+    arrive([_appt(2, 5, 2, 3, "two later"), _appt(3, 9, 1, 1, "three")])
+    got = {r.src_appointment_id: (r.id, r.appointment_notes) for r in read_appointments(spark, f"{base}/target").collect()}
+    ids = {r[-1]: r[0] for r in before}
+    assert got[1] == (ids[1], "one later") and got[2] == (ids[2], "two later")
+    assert got[3][1] == "three" and got[3][0] not in ids.values()
