@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,9 +66,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def as_local_path(location: str) -> str:
+    """A ``file:`` URI as a plain path (other schemes and plain paths are returned as they are).
+
+    Spark reports folders as URIs; Python file operations on executors need the path.
+    """
+    parsed = urlparse(location)
+    if parsed.scheme == "file":
+        return unquote(parsed.path)
+    return location
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint root for one job's hand-over files."""
-    root = checkpoint_root(spark).rstrip("/")
+    root = as_local_path(checkpoint_root(spark)).rstrip("/")
     return f"{root}/work/{name}-{uuid.uuid4().hex[:12]}"
 
 

@@ -19,6 +19,7 @@ T0 = dt.datetime(2026, 3, 1, 9, 0)
 
 
 def _appt(aid, patient, status, updated, notes="n"):
+    # A made-up appointment row for the test; ``updated`` days after T0 is its version.
     return (aid, patient, 1, 7, T0, T0 + dt.timedelta(minutes=15), notes, status, 1, 1, 1, T0,
             T0 + dt.timedelta(days=updated))
 
