@@ -97,7 +97,8 @@ def run_migration(
     if copy and store.committed("copy_status", "13_copy") is None:
         if on_write is not None:
             on_write("13_copy", "copy_status")
-        store.write("copy_status", "13_copy", copy_files(m.copy_plan(), cfg.target_root))
+        # A run stopped during the copy left whole files only; copy the rest.
+        store.write("copy_status", "13_copy", copy_files(m.copy_plan(), cfg.target_root, skip_identical=True))
 
     parts: dict[str, list[str]] = {}
     for table in TARGET_SCHEMAS:

@@ -82,3 +82,24 @@ def test_copy_files_job(spark):
     assert got == [("letter", 1, "copied", 0), ("letter", 2, "missing", None), ("scan", 1, "copied", 7)]
     assert status.where(F.col("status") == "copied").count() == 2
     assert os.path.getsize(f"{base}/dst/5/scans/verified/1.pdf") == 7
+
+
+def test_copy_one_skips_identical_targets_only_when_asked():
+    base = tempfile.mkdtemp(prefix="copy-skip-test-")
+    _tree(os.path.join(base, "src"), {"f": 10})
+    src = os.path.join(base, "src", "f")
+    dst = os.path.join(base, "dst", "f")
+    assert copy_one(src, dst) == ("copied", 10)
+    # A target of the same size and time but other bytes: the quick check keeps it,
+    # a plain copy replaces it.
+    with open(dst, "wb") as fh:
+        fh.write(b"y" * 10)
+    os.utime(dst, ns=(os.stat(src).st_atime_ns, os.stat(src).st_mtime_ns))
+    assert copy_one(src, dst, skip_identical=True) == ("copied", 10)
+    assert open(dst, "rb").read() == b"y" * 10
+    assert copy_one(src, dst) == ("copied", 10)
+    assert open(dst, "rb").read() == b"x" * 10
+    with open(dst, "wb") as fh:
+        fh.write(b"short")
+    assert copy_one(src, dst, skip_identical=True) == ("copied", 10)
+    assert open(dst, "rb").read() == b"x" * 10
