@@ -123,3 +123,37 @@ def test_manifests_and_dropped_rows_partition_the_catalog(spark, data_root):
     catalog = m.classified.select(*key)
     assert both.count() == catalog.count()
     assert both.exceptAll(catalog).count() == 0 and catalog.exceptAll(both).count() == 0
+
+
+def test_full_run_copies_documents_and_a_resumed_run_keeps_them(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from recordshift.sources.extract import read_table
+
+    source = f"{data_root}/sf0.001"
+    base = tempfile.mkdtemp(prefix="run-copy-test-")
+    store_root, patients_root = f"{base}/attachments", f"{base}/patients"
+    for r in read_table(spark, source, "file_store").collect():
+        path = os.path.join(store_root, r.path)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as fh:
+            fh.truncate(r.size_bytes)
+    cfg = DEFAULT_CONFIG.with_roots(store_root, patients_root)
+    root = f"{base}/target"
+
+    def stop_before_final(step, table):
+        if step == "14_final":
+            raise Stop()
+
+    with pytest.raises(Stop):
+        run_migration(spark, source, root, cfg, on_write=stop_before_final)
+    copied = {os.path.join(d, f) for d, _, files in os.walk(patients_root) for f in files}
+    assert copied and not [p for p in copied if p.endswith(".part")]
+    run_migration(spark, source, root, cfg)
+    status = spark.read.parquet(f"{root}/run-0001/copy_status/13_copy/*")
+    assert status.where(F.col("status") != "copied").count() == 0
+    assert {r.target_path for r in status.collect()} == copied
+    for r in status.collect():
+        assert os.path.getsize(r.target_path) == r.bytes
