@@ -15,6 +15,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from recordshift.operators.columns import align
+
 _L, _S, _I = T.LongType(), T.StringType(), T.IntegerType()
 _D, _TS = T.DateType(), T.TimestampNTZType()
 
@@ -269,9 +271,10 @@ def append_rows(df: DataFrame, location: str, name: str, jdbc_properties: dict |
 
     ``location`` is a JDBC URL (rows go in batched inserts, one transaction
     per partition) or a folder (rows are appended as Parquet files under
-    ``location/name``). Lineage columns must already exist in a database table.
+    ``location/name``). Columns the rows lack are written as NULL. Lineage
+    columns must already exist in a database table.
     """
-    rows = df.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in TARGET_SCHEMAS[name].fields]) if name in TARGET_SCHEMAS else df
+    rows = align(df, TARGET_SCHEMAS[name]) if name in TARGET_SCHEMAS else df
     if location.startswith("jdbc:"):
         writer = rows.write.format("jdbc").option("url", location).option("dbtable", name).option("batchsize", batch_size)
         for key, value in (jdbc_properties or {}).items():

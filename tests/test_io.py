@@ -103,3 +103,17 @@ def test_copy_one_skips_identical_targets_only_when_asked():
         fh.write(b"short")
     assert copy_one(src, dst, skip_identical=True) == ("copied", 10)
     assert open(dst, "rb").read() == b"x" * 10
+
+
+def test_append_rows_to_a_folder_types_rows_as_the_target(spark):
+    from recordshift.sources.target import TARGET_SCHEMAS, append_rows
+
+    base = tempfile.mkdtemp(prefix="append-test-")
+    rows = spark.createDataFrame([(1, "Mr", 100), (2, None, None)], "id int, name string, order_by long")
+    append_rows(rows, base, "titles")
+    append_rows(rows.limit(1), base, "titles")
+    back = spark.read.parquet(f"{base}/titles")
+    assert back.schema == TARGET_SCHEMAS["titles"] or [f.dataType for f in back.schema] == [
+        f.dataType for f in TARGET_SCHEMAS["titles"]]
+    assert sorted(r.id for r in back.collect()) == [1, 1, 2]
+    assert back.where("created_at is not null").count() == 0
