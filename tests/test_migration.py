@@ -157,3 +157,37 @@ def test_full_run_copies_documents_and_a_resumed_run_keeps_them(spark, data_root
     assert {r.target_path for r in status.collect()} == copied
     for r in status.collect():
         assert os.path.getsize(r.target_path) == r.bytes
+
+
+def test_second_run_loads_only_new_source_rows(spark, data_root):
+    import datetime as dt
+    import json
+
+    from recordshift.sources.extract import SOURCE_SCHEMAS, SOURCE_TABLES
+
+    source = f"{data_root}/sf0.001"
+    copy = tempfile.mkdtemp(prefix="extract-grow-test-")
+    for name in SOURCE_TABLES:
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{copy}/{name}.parquet")
+    root = tempfile.mkdtemp(prefix="target-grow-test-")
+    first = _report(run_migration(spark, copy, root, DEFAULT_CONFIG, copy=False))
+
+    # Made-up new source rows for the test: one person with one patient and one appointment.
+    t0 = dt.datetime(2026, 3, 2, 10, 30)
+    new = {
+        "person": [(9_000_001, "Mr", "New", None, "Person", dt.date(1980, 1, 1), None, None, None, None, None, 1, None)],
+        "patient": [(9_000_002, 9_000_001, None)],
+        "appointment": [(9_000_003, 9_000_002, None, 7, t0, t0 + dt.timedelta(minutes=15), "", 2, None, 1, 1, t0, t0)],
+    }
+    for name, rows in new.items():
+        spark.createDataFrame(rows, SOURCE_SCHEMAS[name]).write.mode("append").parquet(f"{copy}/{name}.parquet")
+
+    second = _report(run_migration(spark, copy, root, DEFAULT_CONFIG, copy=False))
+    added = {t: v[0] for t, v in second.items() if v[0]}
+    assert added == {"patients": 1, "medical_histories": 1, "personal_histories": 1, "episodes": 1, "appointments": 1}
+    assert second["patients"][1] == first["patients"][1] + 1
+    with open(f"{root}/run-0002/final.json") as fh:
+        final = spark.read.parquet(*json.load(fh)["appointments"])
+    row = final.where("src_appointment_id = 9000003").first()
+    assert row.id == first["appointments"][1] + 1 and row.patient_id == first["patients"][1] + 1
+    assert row.appointment_status_id == 1
