@@ -95,7 +95,8 @@ def mixed_pieces(sizes: DataFrame, targets: DataFrame, rule: MixRule = MixRule()
     last = F.floor((F.col("start") + F.col("size") - 1) / length)
     parts = laid.withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / length), last)))
     slots = _slots(targets, rule).withColumnRenamed("source", "slot_source").withColumnRenamed("block", "slot_block")
-    joined = parts.join(slots, F.col("source").eqNullSafe(F.col("slot_source")) & (F.col("block") == F.col("slot_block")))
+    # Slots spread out from few rows, so their number is not known when Spark picks the join.
+    joined = parts.join(slots.hint("merge"), F.col("source").eqNullSafe(F.col("slot_source")) & (F.col("block") == F.col("slot_block")))
     first = F.greatest("start", F.col("block") * length)
     end = F.least(F.col("start") + F.col("size"), F.col("block") * length + F.col("takes"))
     return joined.select(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows that one window partition holds on average.
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 10_000
 
 
 def running_totals(rows: DataFrame, group: str, key: str, totals: dict[str, Column | str]) -> DataFrame:
