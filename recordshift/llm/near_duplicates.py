@@ -8,8 +8,8 @@ How deep a prefix they share adapts to the region: where few texts resemble
 each other a short common prefix is enough, where thousands do the neighbours
 are those that agree the longest. Candidates are confirmed on the full sets, and
 confirmed links are joined into groups by their connected components. Classes
-that resemble a class of another group are then sorted in further orders, until
-a whole forest of new orders finds no further link between groups.
+that resemble a class of another group are then sorted in further orders, where
+only neighbours of different groups are compared.
 """
 
 from __future__ import annotations
@@ -37,7 +37,9 @@ class NearDuplicateRule:
     Linked are texts with ``100 * shared shingles >= percent * all shingles``.
     A tree sorts by ``depth`` signature bytes; neighbours need ``min_prefix`` equal
     ones. With 24 trees, a pair of texts at a similarity of 0.85 stays without a
-    common prefix of four in all trees with a probability of 2e-8.
+    common prefix of four in all trees with a probability of 2e-8. Among thousands
+    of similar texts a pair can still miss being neighbours; ``further_forests``
+    more forests, which look only for links between groups, find those.
     """
 
     shingle_words: int = 5
@@ -45,6 +47,7 @@ class NearDuplicateRule:
     trees: int = 24
     depth: int = 32
     min_prefix: int = 4
+    further_forests: int = 2
 
 
 def shingle_sets(texts: Texts, length: int) -> Iterator[np.ndarray]:
@@ -107,9 +110,9 @@ def _orders(rule: NearDuplicateRule, forest: int) -> np.ndarray:
 
 
 def forest_candidates(classes: DataFrame, rule: NearDuplicateRule, forest: int = 0) -> DataFrame:
-    """Pairs (a, b), a < b, of classes that are neighbours in some signature order.
+    """Pairs (a, b), a < b, of classes of different groups that are neighbours in some signature order.
 
-    ``classes`` has ``id`` and ``signature``. Every order is range partitioned, so
+    ``classes`` has ``id``, ``signature`` and ``component``, its group so far. Every order is range partitioned, so
     a region of any size is spread over tasks. In a region of up to eight rows
     each row is paired with its next three, in a larger one with the next.
     Forests of different numbers sort by different orders.
@@ -126,22 +129,25 @@ def forest_candidates(classes: DataFrame, rule: NearDuplicateRule, forest: int =
                 sort_key[:, 0] = tree
                 sort_key[:, 1:] = slots[:, order]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([row.tobytes() for row in sort_key], pa.binary()), batch.column("id")], names=["sort_key", "id"])
+                    [pa.array([row.tobytes() for row in sort_key], pa.binary()), batch.column("id"), batch.column("component")],
+                    names=["sort_key", "id", "component"])
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carried_keys, carried_ids = np.empty((0, 1 + orders.shape[1]), np.uint8), np.empty(0, np.int64)
+        carried_keys = np.empty((0, 1 + orders.shape[1]), np.uint8)
+        carried_ids = carried_groups = np.empty(0, np.int64)
         for batch in batches:
             if not batch.num_rows:
                 continue
             sorted_keys = np.frombuffer(b"".join(batch.column("sort_key").to_pylist()), np.uint8).reshape(batch.num_rows, -1)
             sorted_keys = np.concatenate([carried_keys, sorted_keys])
             ids = np.concatenate([carried_ids, batch.column("id").to_numpy()])
+            groups = np.concatenate([carried_groups, batch.column("component").to_numpy()])
             close = (sorted_keys[1:, :1 + least] == sorted_keys[:-1, :1 + least]).all(axis=1)
             region = np.cumsum(np.r_[True, ~close]) - 1
             small = np.bincount(region)[region] <= 8
             pairs = []
             for gap in (1, 2, 3):
-                near = region[gap:] == region[:-gap]
+                near = (region[gap:] == region[:-gap]) & (groups[gap:] != groups[:-gap])
                 if gap > 1:
                     near &= small[gap:]
                 at = np.flatnonzero(near)
@@ -151,10 +157,10 @@ def forest_candidates(classes: DataFrame, rule: NearDuplicateRule, forest: int =
             found = np.concatenate(pairs, axis=1)
             found = np.unique(np.sort(found, axis=0), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
-            carried_keys, carried_ids = sorted_keys[-3:], ids[-3:]
+            carried_keys, carried_ids, carried_groups = sorted_keys[-3:], ids[-3:], groups[-3:]
 
     return (
-        classes.select("id", "signature").mapInArrow(keys, "sort_key binary, id long")
+        classes.select("id", "signature", "component").mapInArrow(keys, "sort_key binary, id long, component long")
         .repartitionByRange("sort_key").sortWithinPartitions("sort_key", "id")
         .mapInArrow(neighbours, "a long, b long").distinct()
     )
@@ -207,6 +213,11 @@ def _between_groups(pairs: DataFrame, components: DataFrame) -> DataFrame:
     return joined.where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b")
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    """The distinct ids in pairs."""
+    return pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule()) -> DataFrame:
     """The near-duplicate group of every document.
 
@@ -228,21 +239,17 @@ def near_duplicate_groups(docs: DataFrame, rule: NearDuplicateRule = NearDuplica
         described.where("set_digest is not null").groupBy("set_digest")
         .agg(F.min("doc_id").alias("id"), F.any_value("signature").alias("signature"))
     )
-    candidates = stored(forest_candidates(classes, rule), "candidates-0")
-    ids = candidates.select(F.col("a").alias("id")).union(candidates.select("b")).distinct()
-    sets = stored(_sets_of(docs, ids, rule), "sets")
+    candidates = stored(forest_candidates(classes.withColumn("component", F.col("id")), rule), "candidates-0")
+    sets = stored(_sets_of(docs, _ends(candidates), rule), "sets")
     components = connected_components(confirmed_links(candidates, sets, rule))
-    forest = 0
-    while True:
-        forest += 1
-        apart = _between_groups(candidates, components)
-        unsettled = classes.join(apart.select(F.col("a").alias("id")).union(apart.select("b")).distinct(), "id", "left_semi")
-        further = _between_groups(forest_candidates(unsettled, rule, forest), components)
-        found = stored(confirmed_links(further, sets, rule), f"links-{forest}")
-        if found.isEmpty():
-            break
+    for forest in range(1, rule.further_forests + 1):
+        of = components.withColumnRenamed("node", "id")
+        unsettled = classes.join(_ends(_between_groups(candidates, components)), "id", "left_semi").join(of, "id", "left").withColumn(
+            "component", F.coalesce("component", "id"))
+        # Stored first, so that a few pairs are sent to the sets and not the sets to them.
+        further = stored(forest_candidates(unsettled, rule, forest).join(candidates, ["a", "b"], "left_anti"), f"candidates-{forest}")
         known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        components = connected_components(known.union(found))
+        components = connected_components(known.union(confirmed_links(further, sets, rule)))
     groups = classes.select("set_digest", "id").join(
         components.withColumnRenamed("node", "id"), "id", "left"
     ).select("set_digest", F.coalesce("component", "id").alias("component_id"))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from recordshift.llm.words import mix, texts_of
 
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 ANCHOR = 32
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 _BASE = 0x9E3779B97F4A7C15
@@ -293,7 +293,7 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         raise ValueError(f"repeats of under {ANCHOR} bytes are not looked for")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = _in_shards(docs, max(1, round(total / SHARD_BYTES))).groupBy("shard")
-    buckets = max(1, round(total / (16 * SHARD_BYTES)))
+    buckets = max(1, round(total / (4 * SHARD_BYTES)))
 
     def anchors(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         return _send(Shard(table.select(["doc_id", "text"]), length).anchors, buckets, key[0].as_py(), 5)
