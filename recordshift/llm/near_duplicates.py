@@ -19,6 +19,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -166,6 +167,34 @@ def forest_candidates(classes: DataFrame, rule: NearDuplicateRule, forest: int =
     )
 
 
+def _maybe_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without most of those whose ``doc_id`` is not in ``ids``, so that fewer texts are shuffled.
+
+    One bit for each hash value tells which ids may be there: eight megabytes,
+    however many ids there are.
+    """
+    bits = 1 << 26
+
+    def slot(column: str):
+        return F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(bits))
+
+    pages = ids.select((slot("id") + 1).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("page")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bitmap")).toLocalIterator()
+    known = np.zeros(bits // 8 + 4096, np.uint8)
+    for page in pages:
+        start = (page["page"] - 1) * 4096
+        known[start:start + 4096] = np.frombuffer(page["bitmap"], np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
+    @F.pandas_udf("boolean")
+    def present(slots: pd.Series) -> pd.Series:
+        # Bit 0 of page 1 stands for the value 1, as Spark numbers them.
+        place = slots.to_numpy() - 1
+        return pd.Series(shared.value[place >> 3] >> (place & 7) & 1 == 1)
+
+    return docs.where(present(slot("doc_id") + 1))
+
+
 def _sets_of(docs: DataFrame, ids: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     """The full shingle sets (``id``, ``shingles``) of the documents in ``ids``."""
     length = rule.shingle_words
@@ -177,7 +206,7 @@ def _sets_of(docs: DataFrame, ids: DataFrame, rule: NearDuplicateRule) -> DataFr
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, len(part)), pa.array(found, pa.binary())], names=["id", "shingles"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").join(
+    return _maybe_in(docs.select(F.col("doc_id").cast("long"), "text"), ids).join(
         ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi").mapInArrow(sets, "id long, shingles binary")
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from recordshift.llm.words import mix, texts_of
 
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 ANCHOR = 32
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 _BASE = 0x9E3779B97F4A7C15
@@ -60,9 +60,11 @@ def _eight_bytes(data: np.ndarray) -> np.ndarray:
     return words
 
 
-def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
+def suffix_order(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions of ``data`` sorted by the ``depth`` bytes (at least) that follow them.
 
+    Also tells which of them differ within that depth from the one before.
+
     The first sort takes eight bytes at once. Every refinement sorts only groups
     that are still tied, by the rank of what follows, and so doubles the depth.
     """
@@ -91,19 +93,19 @@ def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
         fresh[places] = differs
         ranks[members] = np.maximum.accumulate(np.where(differs, places, 0)) + 1
         reached *= 2
-    return order
+    return order, fresh
 
 
-def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
+def common_prefixes(data: np.ndarray, order: np.ndarray, fresh: np.ndarray, limit: int) -> np.ndarray:
     """Length, up to ``limit``, of the prefix that each suffix in ``order`` shares with the one before it.
 
     Compared directly, eight bytes at a time: Kasai's recurrence holds only for
     completely sorted suffixes, and these are sorted no deeper than needed.
     """
     n = len(data)
-    result = np.zeros(n, np.int64)
+    result = np.where(fresh, 0, limit)
     words = _eight_bytes(np.r_[data, np.zeros(limit, np.uint8)])
-    going = np.arange(1, n)
+    going = np.flatnonzero(fresh[1:]) + 1
     for offset in range(0, limit, 8):
         differs = words[order[going] + offset] ^ words[order[going - 1] + offset]
         equal = differs == 0
@@ -161,8 +163,8 @@ class Shard:
         np.add.at(change, (self.runs + lengths + self.length - 1)[wanted], -1)
         region = np.flatnonzero(np.cumsum(change[:-1]) > 0)
         text = self.data[region]
-        order = suffix_order(text, self.length)
-        shared = common_prefixes(text, order, self.length)
+        order, fresh = suffix_order(text, self.length)
+        shared = common_prefixes(text, order, fresh, self.length)
         # Only suffixes that are windows count; others within a group of equal strings cannot split it.
         is_window = np.zeros(len(self.data), bool)
         is_window[windows] = True
@@ -293,7 +295,7 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         raise ValueError(f"repeats of under {ANCHOR} bytes are not looked for")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = _in_shards(docs, max(1, round(total / SHARD_BYTES))).groupBy("shard")
-    buckets = max(1, round(total / (4 * SHARD_BYTES)))
+    buckets = max(1, round(total / (8 * SHARD_BYTES)))
 
     def anchors(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         return _send(Shard(table.select(["doc_id", "text"]), length).anchors, buckets, key[0].as_py(), 5)
