@@ -24,7 +24,7 @@ BLOCK_ROWS = 50_000
 class PartitionRule:
     """Sampled vectors at most, distinct vectors per part, neighbours in the graph, and the share of neighbours to reach."""
 
-    sample: int = 20_000
+    sample: int = 8_000
     part_rows: int = 4_000
     max_parts: int = 256
     graph_neighbours: int = 10
@@ -35,8 +35,8 @@ def _nearest(queries: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray
     """Places of the ``count`` nearest vectors of every query, unordered."""
     squares = (vectors ** 2).sum(axis=1)
     return np.concatenate([
-        np.argpartition(squares - 2 * queries[i:i + 512] @ vectors.T, min(count, len(vectors)) - 1, axis=1)[:, :count]
-        for i in range(0, len(queries), 512)])
+        np.argpartition(squares - 2 * queries[i:i + 256] @ vectors.T, min(count, len(vectors)) - 1, axis=1)[:, :count]
+        for i in range(0, len(queries), 256)])
 
 
 def balanced_parts(vectors: np.ndarray, graph: np.ndarray, parts: int) -> np.ndarray:

@@ -137,7 +137,7 @@ class Shard:
         smallest = _sliding_minimum(self.short, self.length - ANCHOR + 1) if n else np.empty(0, np.uint64)
         # Neighbouring windows mostly share their anchor, so runs of them are handled as one.
         change = np.ones(n, bool)
-        change[1:] = (smallest[1:] != smallest[:-1]) | (self.inside[1:] != self.inside[:-1]) | (self.document[1:n] != self.document[:n - 1])
+        change[1:] = (smallest[1:] != smallest[:-1]) | (self.inside[1:] != self.inside[:-1]) | (self.document[1:n] != self.document[:max(n - 1, 0)])
         self.runs = np.flatnonzero(change)
         self.run_inside = self.inside[self.runs]
         self.anchors, self.run_anchor = np.unique(smallest[self.runs], return_inverse=True)

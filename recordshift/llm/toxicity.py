@@ -36,11 +36,11 @@ class ToxicityRule:
     vector machine pays for an error.
     """
 
-    training_rows: int = 20_000
+    training_rows: int = 10_000
     landmarks: int = 32
     candidates: int = 2_000
     min_documents: int = 3
-    evidence: float = 8.0
+    evidence: float = 25.0
     cost: float = 10.0
 
 
