@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -307,24 +309,35 @@ def _tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return {name: src[name] for name in SOURCE_TABLES if src.has(name)}
 
 
+def _stored_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The extract's tables with the columns and types that their files have; unreadable ones are left out."""
+    found = {}
+    for name in SOURCE_TABLES:
+        try:
+            found[name] = spark.read.parquet(table_path(source_dir, name))
+        except (PySparkException, Py4JJavaError):
+            continue
+    return found
+
+
 def find_value_columns(spark: SparkSession, source_dir: str, value: str = "193") -> DataFrame:
     """Integer columns holding ``value`` exactly."""
-    return find_value(spark, _tables(spark, source_dir), value, INTEGER_TYPES)
+    return find_value(spark, _stored_tables(spark, source_dir), value, INTEGER_TYPES)
 
 
 def find_value_columns_partial(spark: SparkSession, source_dir: str, value: str = "0019") -> DataFrame:
     """Integer columns whose decimal text contains ``value`` (LIKE wildcards kept)."""
-    return find_value(spark, _tables(spark, source_dir), value, INTEGER_TYPES, partial=True)
+    return find_value(spark, _stored_tables(spark, source_dir), value, INTEGER_TYPES, partial=True)
 
 
 def find_text_value_columns(spark: SparkSession, source_dir: str, value: str = "Dr.") -> DataFrame:
     """Text columns holding ``value`` exactly."""
-    return find_value(spark, _tables(spark, source_dir), value, TEXT_TYPES)
+    return find_value(spark, _stored_tables(spark, source_dir), value, TEXT_TYPES)
 
 
 def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, nulls and approximate distinct values of every source column."""
-    return column_profile(spark, _tables(spark, source_dir))
+    return column_profile(spark, _stored_tables(spark, source_dir))
 
 
 # References between source tables: (referring table, column) -> (referred table, key).

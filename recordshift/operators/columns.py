@@ -71,12 +71,14 @@ def conform(df: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
 
     A value that does not convert is not silently nulled: its row goes to the
     second frame with the original values, so nothing is written half-typed.
-    Missing columns are added as NULL.
+    Missing columns are added as NULL, and so are zero dates (``0000-00-00``).
     """
     casts, bad = [], []
     for field in schema.fields:
         if field.name in df.columns:
             src = F.col(field.name)
+            if isinstance(field.dataType, (T.DateType, T.TimestampType, T.TimestampNTZType)) and df.schema[field.name].dataType == T.StringType():
+                src = F.when(~F.startswith(F.ltrim(src), F.lit("0000-00-00")), src)
             cast = src.try_cast(field.dataType)
             casts.append(cast.alias(field.name))
             bad.append(src.isNotNull() & cast.isNull())

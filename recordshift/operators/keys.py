@@ -57,15 +57,10 @@ def assign_ids(
     text. With ``group_by``, numbering restarts in every group and ``start`` maps
     each group value to the id after which its numbers begin.
     """
-    spark = df.sparkSession
-    # As many range partitions as the input has (file splits or shuffle
-    # partitions), at least the configured shuffle width: partitions stay the
-    # size of the input's, and the offsets table stays one row per partition.
-    n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     groups = [group_by] if group_by else []
     sort_exprs = _sort_exprs([*groups, *order_by])
     positioned = (
-        df.repartitionByRange(n, *sort_exprs)
+        (df.repartitionByRange(num_partitions, *sort_exprs) if num_partitions else df.repartitionByRange(*sort_exprs))
         .sortWithinPartitions(*sort_exprs)
         .withColumn(_POS, F.monotonically_increasing_id())
     )

@@ -14,33 +14,29 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def column_profile(spark: SparkSession, tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
+def column_profile(spark: SparkSession, tables: Mapping[str, DataFrame], precision: int = 15) -> DataFrame:
     """(table_name, column_name, rows, nulls, approx_distinct) for every column.
 
-    Each table is scanned once and unpivoted to (column, 64-bit hash of the
-    value); one grouped aggregate per table then keeps a single HyperLogLog++
-    sketch per column (relative standard deviation ``rsd``), merged map-side.
-    Row and null counts are exact; text values differing in any character
-    hash apart.
+    One aggregate per table counts rows and values exactly and keeps a HyperLogLog
+    sketch of 2**``precision`` slots per column (a standard error of about 0.6%),
+    merged map-side. An empty table has a row per column too.
     """
     parts = []
     for name, df in tables.items():
-        entries = F.array(
-            *[
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(F.col(f"`{c}`"))).alias("_rs_h"),
-                )
-                for c in df.columns
-            ]
-        )
-        long = df.select(F.inline(entries))
-        summary = long.groupBy("column_name").agg(
+        sketches = [F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(f"`{c}`")), precision)) for c in df.columns]
+        summary = df.agg(
             F.count(F.lit(1)).alias("rows"),
-            (F.count(F.lit(1)) - F.count("_rs_h")).alias("nulls"),
-            F.approx_count_distinct("_rs_h", rsd).cast("double").alias("approx_distinct"),
+            *[F.count(F.col(f"`{c}`")).alias(f"_rs_n{i}") for i, c in enumerate(df.columns)],
+            *[sketch.alias(f"_rs_d{i}") for i, sketch in enumerate(sketches)],
         )
-        parts.append(summary.select(F.lit(name).alias("table_name"), "column_name", "rows", "nulls", "approx_distinct"))
+        entries = F.array(*[
+            F.struct(
+                F.lit(c).alias("column_name"), F.col("rows"), (F.col("rows") - F.col(f"_rs_n{i}")).alias("nulls"),
+                F.coalesce(F.col(f"_rs_d{i}"), F.lit(0)).cast("double").alias("approx_distinct"),
+            )
+            for i, c in enumerate(df.columns)
+        ])
+        parts.append(summary.select(F.lit(name).alias("table_name"), F.inline(entries)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

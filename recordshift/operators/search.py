@@ -50,7 +50,7 @@ def convert_value(value: str, type_name: str) -> object | None:
 def _predicate(c: str, dtype: T.DataType, value: str, partial: bool) -> Column | None:
     col = F.col(f"`{c}`")
     if partial:
-        return col.cast("string").like(f"%{value}%")
+        return col.cast("string").like("%" + value.replace("\\", "\\\\") + "%")
     converted = convert_value(value, dtype.simpleString())
     if converted is None:
         return None

@@ -107,7 +107,8 @@ def update_from(
     target's columns) limits which matched rows change.
     """
     o_keys = list(on.values())
-    o_cols = sorted({v for v in sets.values() if isinstance(v, str)} | {pick})
+    # Structs compare field by field, so the column that decides comes first.
+    o_cols = [pick, *sorted({v for v in sets.values() if isinstance(v, str)} - {pick})]
     best = other.groupBy(*[F.col(k).alias(f"_rs_k{i}") for i, k in enumerate(o_keys)]).agg(
         F.min(F.struct(*[F.col(c) for c in o_cols])).alias("_rs_new")
     )

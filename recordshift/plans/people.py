@@ -114,12 +114,15 @@ def load_insurance_companies(src: Source, companies: DataFrame, cfg: MigrationCo
     added = align(
         assign_ids(fresh, ["src_insurance_id"], start=max_id(companies)), TARGET_SCHEMAS["insurance_companies"]
     )
-    merged = adopt_lineage(companies.unionByName(added), name_key("name"), "src_insurance_id")
+    loaded = companies.unionByName(added)
+    merged = adopt_lineage(loaded, name_key("name"), "src_insurance_id")
     survivors, removed = keep_lowest_id(merged, name_key("name"))
     surv = merged.select(F.col("id").alias("_rs_sid"), F.col("src_insurance_id").alias("surviving_src_insurance_id"))
-    removed_map = removed.join(surv, removed["surviving_id"] == surv["_rs_sid"], "left").select(
+    # The lineage a removed row had itself, not what it would have adopted.
+    own = loaded.select(F.col("id").alias("_rs_rid"), F.col("src_insurance_id").alias("removed_src_insurance_id"))
+    removed_map = removed.join(surv, removed["surviving_id"] == surv["_rs_sid"], "left").join(own, removed["id"] == own["_rs_rid"]).select(
         F.col("id").alias("removed_id"),
-        F.col("src_insurance_id").alias("removed_src_insurance_id"),
+        "removed_src_insurance_id",
         "surviving_id",
         "surviving_src_insurance_id",
     )

@@ -14,13 +14,15 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recordshift.operators.profile import schema_matches
 from recordshift.plans.config import MigrationConfig
 from recordshift.plans.migration import MIGRATED_TABLES, Migration
 from recordshift.sources.extract import SOURCE_SCHEMAS, SOURCE_TABLES, read_file_schema
 from recordshift.sources.manifest import KINDS, write_manifest
-from recordshift.sources.store import copy_files
+from recordshift.session import cut_lineage
+from recordshift.sources.store import COPY_SCHEMA, copy_files
 from recordshift.sources.target import TARGET_SCHEMAS, InitialTarget, TargetStore, initial_target, literal_table
 
 FINAL_MARKER = "final.json"
@@ -97,8 +99,7 @@ def run_migration(
     if copy and store.committed("copy_status", "13_copy") is None:
         if on_write is not None:
             on_write("13_copy", "copy_status")
-        # A run stopped during the copy left whole files only; copy the rest.
-        store.write("copy_status", "13_copy", copy_files(m.copy_plan(), cfg.target_root, skip_identical=True))
+        store.write("copy_status", "13_copy", _copied_in_chunks(store, m.copy_plan(), cfg.target_root))
 
     parts: dict[str, list[str]] = {}
     for table in TARGET_SCHEMAS:
@@ -125,6 +126,25 @@ def run_migration(
     return spark.createDataFrame(rows, "table_name string, rows_added bigint, total_rows bigint")
 
 
+# Parts of a copy that are committed one by one.
+COPY_CHUNKS = 8
+
+
+def _copied_in_chunks(store: TargetStore, plan: DataFrame, target_root: str) -> DataFrame:
+    """Copy the planned files chunk by chunk; a chunk whose statuses were committed is not copied again."""
+    done, plan = None, cut_lineage(plan)
+    for chunk in range(COPY_CHUNKS):
+        name = f"copy_status__{chunk:02d}"
+        path = store.committed(name, "13_copy")
+        if path is None:
+            part = plan.where(F.pmod(F.xxhash64("target_path"), F.lit(COPY_CHUNKS)) == chunk)
+            store.write(name, "13_copy", copy_files(part, target_root))
+            path = store.committed(name, "13_copy")
+        statuses = plan.sparkSession.read.schema(COPY_SCHEMA).parquet(path)
+        done = statuses if done is None else done.unionByName(statuses)
+    return done
+
+
 def _latest_committed(store: TargetStore, table: str) -> str | None:
     """Committed version of ``table`` written by the run's last step that wrote it."""
     for step in reversed(store.list_folders(f"{store.root}/{table}")):

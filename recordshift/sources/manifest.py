@@ -1,7 +1,7 @@
 """Document manifests as CSV hand-over files between migration steps.
 
-The files keep every value exactly: NULL is written as ``\\N`` and an empty
-string as ``""`` (Spark's default for empty text), quotes are doubled, values may span lines, outer spaces are
+The files keep every value exactly: NULL is written as ``\\N`` (text that starts
+with a backslash gets one more, so it cannot be taken for NULL) and an empty string as ``""`` (Spark's default for empty text), quotes are doubled, values may span lines, outer spaces are
 kept, and the reader uses an explicit schema instead of inferring types (so a
 file named 'NA' stays text).
 """
@@ -44,7 +44,10 @@ def manifest_schema(kind: str) -> T.StructType:
 
 def write_manifest(manifests: DataFrame, kind: str, path: str) -> None:
     """Write one kind's manifest rows as CSV with a header to a new folder."""
-    cols = [F.col("id").alias(f"{kind}_id")] + [F.col(n) for n, _ in MANIFEST_FIELDS]
+    cols = [F.col("id").alias(f"{kind}_id")] + [
+        F.when(F.startswith(n, F.lit("\\")), F.concat(F.lit("\\"), n)).otherwise(F.col(n)).alias(n) if t == T.StringType() else F.col(n)
+        for n, t in MANIFEST_FIELDS
+    ]
     rows = manifests.where(F.col("kind") == kind).select(*cols)
     (
         rows.write.mode("errorifexists")
@@ -67,7 +70,10 @@ def read_manifest(spark: SparkSession, kind: str, path: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
-    return df.select(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id"), *[n for n, _ in MANIFEST_FIELDS])
+    return df.select(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id"), *[
+        F.when(F.startswith(n, F.lit("\\")), F.substring(n, 2, 2**31 - 1)).otherwise(F.col(n)).alias(n) if t == T.StringType() else F.col(n)
+        for n, t in MANIFEST_FIELDS
+    ])
 
 
 def roundtrip_manifests(spark: SparkSession, manifests: DataFrame, folder: str) -> DataFrame:

@@ -93,8 +93,10 @@ class AppointmentLog:
     def append(self, batch: int, rows: DataFrame, highest: int) -> None:
         step = _STEP.format(batch)
         clustered = rows.repartition(BUCKET_COL).sortWithinPartitions(BUCKET_COL, "src_appointment_id")
-        self.store.write_with(LOG, step, lambda path: clustered.write.parquet(path))
+        # The marker goes first: a batch stopped before its commit is numbered again from the
+        # last committed one, and a committed batch always has its marker.
         self.store.put_text(f"highest-id-{step}", str(highest))
+        self.store.write_with(LOG, step, lambda path: clustered.write.parquet(path))
 
     def current(self) -> DataFrame:
         """Latest version of every appointment in the log."""

@@ -23,13 +23,15 @@ CATALOG_SCHEMA = (
 )
 
 
-def read_source_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A source table's Parquet folder read as a stream with its declared schema."""
-    return (
-        spark.readStream.schema(SOURCE_SCHEMAS[table])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
+def read_source_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A source table's Parquet folder read as a stream with its declared schema.
+
+    A micro-batch takes all files that have arrived, or at most ``max_files_per_trigger``.
+    """
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
 
 
 def start_catalog_stream(

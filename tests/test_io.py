@@ -29,11 +29,8 @@ def test_manifest_csv_roundtrip_keeps_every_value(spark):
               "document_date date, source_table string, file_extension string, target_file string")
     df = spark.createDataFrame(_manifest_rows(), schema)
     back = roundtrip_manifests(spark, df, tempfile.mkdtemp(prefix="manifest-test-"))
-    got = sorted(tuple(r) for r in back.collect())
-    want = sorted(_manifest_rows())
-    # A file literally named \N is the one value the null marker cannot carry.
-    want = [w if w[3] != "\\N" else w[:3] + (None,) + w[4:] for w in want]
-    assert got == sorted(want, key=lambda r: (r[0], r[1]))
+    got = sorted((tuple(r) for r in back.collect()), key=lambda r: (r[0], r[1]))
+    assert got == sorted(_manifest_rows(), key=lambda r: (r[0], r[1]))
 
 
 def _tree(root, files):
@@ -84,25 +81,27 @@ def test_copy_files_job(spark):
     assert os.path.getsize(f"{base}/dst/5/scans/verified/1.pdf") == 7
 
 
-def test_copy_one_skips_identical_targets_only_when_asked():
-    base = tempfile.mkdtemp(prefix="copy-skip-test-")
+def test_copy_replaces_a_target_of_equal_size_and_time():
+    base = tempfile.mkdtemp(prefix="copy-again-test-")
     _tree(os.path.join(base, "src"), {"f": 10})
     src = os.path.join(base, "src", "f")
     dst = os.path.join(base, "dst", "f")
     assert copy_one(src, dst) == ("copied", 10)
-    # A target of the same size and time but other bytes: the quick check keeps it,
-    # a plain copy replaces it.
     with open(dst, "wb") as fh:
         fh.write(b"y" * 10)
     os.utime(dst, ns=(os.stat(src).st_atime_ns, os.stat(src).st_mtime_ns))
-    assert copy_one(src, dst, skip_identical=True) == ("copied", 10)
-    assert open(dst, "rb").read() == b"y" * 10
     assert copy_one(src, dst) == ("copied", 10)
     assert open(dst, "rb").read() == b"x" * 10
-    with open(dst, "wb") as fh:
-        fh.write(b"short")
-    assert copy_one(src, dst, skip_identical=True) == ("copied", 10)
-    assert open(dst, "rb").read() == b"x" * 10
+
+
+def test_manifest_keeps_text_that_looks_like_null(spark):
+    from recordshift.sources.manifest import MANIFEST_FIELDS, roundtrip_manifests
+
+    names = ["\\N", "\\\\N", None, "", "a\\N", '\\"']
+    schema = "kind string, id long, " + ", ".join(f"{n} {t.simpleString()}" for n, t in MANIFEST_FIELDS)
+    rows = [("scan", i, i, name, "h", 1, None, "t", "pdf", name) for i, name in enumerate(names)]
+    back = roundtrip_manifests(spark, spark.createDataFrame(rows, schema), tempfile.mkdtemp(prefix="manifest-test-"))
+    assert {r.id: (r.filename, r.target_file) for r in back.collect()} == {i: (n, n) for i, n in enumerate(names)}
 
 
 def test_append_rows_to_a_folder_types_rows_as_the_target(spark):
