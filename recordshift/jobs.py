@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordshift.operators.references import shared_keys
 from recordshift.operators.profile import Reference, column_profile, reference_report, schema_matches, table_summary
 from recordshift.operators.search import INTEGER_TYPES, TEXT_TYPES, find_value
 from recordshift.operators.tables import ensure_columns
@@ -24,7 +25,7 @@ from recordshift.plans import documents as docs
 from recordshift.plans import people, schedule
 from recordshift.plans.config import DEFAULT_CONFIG
 from recordshift.plans.migration import Migration
-from recordshift.sources.extract import SOURCE_SCHEMAS, SOURCE_TABLES, Extract, read_file_schema, table_path
+from recordshift.sources.extract import REFERENCE_TABLES, SOURCE_SCHEMAS, SOURCE_TABLES, Extract, read_file_schema, table_path
 from recordshift.sources.manifest import roundtrip_manifests
 from recordshift.sources.target import BASE_SCHEMAS
 from recordshift.session import work_dir
@@ -133,6 +134,50 @@ def set_primary_contacts(spark: SparkSession, source_dir: str, migration: Migrat
     return _m(spark, source_dir, migration).primary_contacts.select("id", "patient_id", "contact_type_id", "primary")
 
 
+def complete_contacts(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
+    """Contacts with county and the type their referral type names; their links retyped, primary links set anew."""
+    m = _m(spark, source_dir, migration)
+    contacts = people.complete_contacts(m.src, m.contacts, m.contact_types, m.cfg)
+    links = people.set_primary_contacts(people.retype_links(m.patient_contacts, contacts), m.cfg)
+    return contacts.select(
+        F.lit("contact").alias("kind"), F.col("src_referral_id").alias("src_id"), "contact_type_id", "county",
+        F.lit(None).cast("int").alias("primary"),
+    ).unionByName(links.select(
+        F.lit("link").alias("kind"), F.col("src_tie_id").alias("src_id"), "contact_type_id",
+        F.lit(None).cast("string").alias("county"), "primary",
+    ))
+
+
+# ---------------------------------------------------------------- reference data
+
+
+def load_contact_types(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
+    """New contact types from referral types, one per name."""
+    m = _m(spark, source_dir, migration)
+    m.contact_types
+    return m.added["contact_types"].select("id", "name", "src_referral_type_id", "created_at", "updated_at")
+
+
+def load_appointment_descriptions(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
+    """New appointment descriptions, each with its procedure link row."""
+    m = _m(spark, source_dir, migration)
+    m.descriptions
+    links = m.added["appointment_description_procedures"].select(
+        F.col("id").alias("link_id"), F.col("appointment_description_id").alias("id"), "minutes", "doctor_id")
+    return m.added["appointment_descriptions"].join(links, "id").select(
+        "id", "name", "code", "short_name", "is_default", "src_appointment_type_id", "link_id", "minutes", "doctor_id",
+        "created_at", "updated_at",
+    )
+
+
+def load_procedures(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
+    """Procedures from the fee schedule, with the description and the link row each is tied to."""
+    load = _m(spark, source_dir, migration).procedures
+    links = load.links.where("procedure_id is not null").groupBy(F.col("procedure_id").alias("id")).agg(F.min("id").alias("link_id"))
+    return load.procedures.where("src_fee_id is not null").join(links, "id", "left").select(
+        "id", "name", "code", "short_name", "rate", "minutes", "is_archive", "appointment_description_id", "link_id", "src_fee_id")
+
+
 # ---------------------------------------------------------------- schedule
 
 
@@ -165,6 +210,13 @@ def load_surgeries(spark: SparkSession, source_dir: str, migration: Migration |
     return m.added["surgeries"].select(*SURGERY_COLUMNS)
 
 
+def link_appointment_descriptions(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
+    """Every appointment with the description of its type, for appointments loaded before the descriptions."""
+    m = _m(spark, source_dir, migration)
+    linked = schedule.link_descriptions(m.appointments, m.current_appointments, m.descriptions)
+    return linked.select("id", "src_appointment_id", "appointment_description_id")
+
+
 # Reference date of the status refresh that follows the first load.
 REFRESH_AS_OF = dt.date(2026, 7, 1)
 
@@ -194,6 +246,11 @@ def build_attachment_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     return docs.attachment_catalog(Extract(spark, source_dir))
 
 
+def catalog_clinical_images(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Note images, radiographs and patient photos with owner and date."""
+    return docs.clinical_image_catalog(Extract(spark, source_dir))
+
+
 def list_file_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every stored file with folder, base name and size."""
     return docs.store_listing(Extract(spark, source_dir)["file_store"])
@@ -340,6 +397,13 @@ def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return column_profile(spark, _stored_tables(spark, source_dir))
 
 
+def discover_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Integer columns that hold values of a key column anywhere in the extract."""
+    src = Extract(spark, source_dir)
+    names = (*SOURCE_TABLES, *[name for name in REFERENCE_TABLES if src.has(name)])
+    return shared_keys({name: src[name] for name in names})
+
+
 # References between source tables: (referring table, column) -> (referred table, key).
 SOURCE_REFERENCES = [
     Reference("address.citystatezip_id", "address", "citystatezip_id", "citystatezip", "citystatezip_id"),

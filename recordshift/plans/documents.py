@@ -97,6 +97,42 @@ def catalog_branches(src: Source) -> dict[str, DataFrame]:
     return branches
 
 
+# File columns of each kind of clinical image and the catalog branch each one feeds.
+CLINICAL_IMAGE_FILES = {
+    "note": {"attached_file_id": "image_notes"},
+    "radiograph": {
+        "attached_file_id": "image_digirad_final",
+        "original_attached_file_id": "image_digirad_original",
+        "dicom_attached_file_id": "image_digirad_dicom",
+    },
+    "photo": {"attached_file_id": "patient_photo"},
+}
+
+
+def clinical_image_catalog(src: Source) -> DataFrame:
+    """Catalog rows of note images, radiographs and patient photos.
+
+    Each image is read once and gives one row per file of its kind; repeated rows
+    collapse within a branch. A note image with an empty file name is named
+    after its note.
+    """
+    roles = F.lit(None)
+    for kind, files in CLINICAL_IMAGE_FILES.items():
+        of_kind = F.array(*[F.struct(F.lit(branch).alias("branch"), F.col(c).alias("file")) for c, branch in files.items()])
+        roles = F.when(F.col("kind") == kind, of_kind).otherwise(roles)
+    images = src["clinical_image"].select("patient_id", "date", "name", F.explode(roles).alias("role"))
+    j = images.join(_files(src), F.col("role.file") == F.col("attached_file_id"))
+    note = F.col("role.branch") == "image_notes"
+    return j.select(
+        "attached_file_id",
+        F.when(note, fallback_filename("filename", "name")).otherwise(F.col("filename")).alias("filename"),
+        "hash",
+        F.col("patient_id").alias("src_patient_id"),
+        date_part("date").alias("document_date"),
+        F.col("role.branch").alias("source_table"),
+    ).distinct()
+
+
 def store_listing(file_store: DataFrame) -> DataFrame:
     """path, folder, base_name and size of every stored file, names unchanged."""
     folder, base = split_path("path")

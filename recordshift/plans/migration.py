@@ -199,8 +199,10 @@ class Migration:
 
     @cached_property
     def appointments(self) -> DataFrame:
+        """All appointments; new ones take the descriptions that the target had or this run loaded before them."""
+        descriptions = self.__dict__.get("descriptions", self.initial["appointment_descriptions"])
         new = schedule.load_appointments(
-            self.current_appointments, self.initial["appointments"], self.patient_ids, self.descriptions, self.cfg,
+            self.current_appointments, self.initial["appointments"], self.patient_ids, descriptions, self.cfg,
         )
         return self._next("07_appointments", "appointments", new)
 
@@ -278,6 +280,7 @@ class Migration:
             "patients": self.patients,
         }
         final["patient_contact_details"] = self.primary_contacts
+        final["appointment_descriptions"] = self.descriptions
         final["appointments"] = self.appointments
         final["surgeries"] = self.surgeries
         final["letter_categories"] = self.letter_categories
@@ -289,7 +292,6 @@ class Migration:
         final["insurance_plans"] = self.insurance_plans
         final["hospitals"] = self.hospitals
         final["contact_types"] = self.contact_types
-        final["appointment_descriptions"] = self.descriptions
         procedures = self.procedures
         final["procedures"] = procedures.procedures
         final["appointment_description_procedures"] = procedures.links

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordshift.functions.dates import ntz_literal
-from recordshift.functions.text import cleaned_title, contact_names, name_key, patient_names
+from recordshift.functions.text import cleaned_title, contact_names, name_key, normalize_key, patient_names
 from recordshift.operators.columns import align, recode
 from recordshift.operators.joins import attach_children, crosswalk, lookup_id, new_rows
 from recordshift.operators.keys import assign_ids, max_id
@@ -179,6 +179,7 @@ def load_contacts(src: Source, contacts: DataFrame, titles: DataFrame, cfg: Migr
         "address1",
         "address2",
         F.col("city").alias("town"),
+        F.col("state").alias("county"),
         F.col("zip").alias("postcode"),
         F.col("phone1").alias("work_phone"),
         F.col("phone2").alias("home_phone"),
@@ -192,6 +193,35 @@ def load_contacts(src: Source, contacts: DataFrame, titles: DataFrame, cfg: Migr
     return align(assign_ids(fresh, ["src_referral_id"], start=max_id(contacts)), TARGET_SCHEMAS["contacts"])
 
 
+def complete_contacts(src: Source, contacts: DataFrame, contact_types: DataFrame, cfg: MigrationConfig) -> DataFrame:
+    """Next version of the contacts with their county and the type that their referral type names.
+
+    Type names are matched in normalised form, a missing name being a name too;
+    contacts without a known referral type get the default type. Rows that the
+    source does not know keep what they have.
+    """
+    names = contact_types.groupBy(normalize_key("name").alias("_rs_name")).agg(F.min("id").alias("_rs_type"))
+    types = src["referral_type"].select(F.col("referral_type_id").alias("_rs_rt"), normalize_key("a_description").alias("_rs_desc"))
+    types = types.join(names, types["_rs_desc"].eqNullSafe(names["_rs_name"])).select("_rs_rt", "_rs_type")
+    ref = with_place(src["referrals"].select("referrals_id", "referral_type_id", "address_id"), src)
+    ref = ref.join(types, ref["referral_type_id"] == types["_rs_rt"], "left").select(
+        F.col("referrals_id").alias("_rs_r"), F.col("state").alias("_rs_county"),
+        F.coalesce("_rs_type", F.lit(cfg.default_contact_type)).alias("_rs_type"))
+    j = contacts.join(ref, contacts["src_referral_id"] == ref["_rs_r"], "left")
+    found = F.col("_rs_r").isNotNull()
+    return j.withColumns({
+        "contact_type_id": F.when(found, F.col("_rs_type")).otherwise(F.col("contact_type_id")),
+        "county": F.when(found, F.col("_rs_county")).otherwise(F.col("county")),
+    }).select(*contacts.columns)
+
+
+def retype_links(links: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Next version of the patient links, each with the type that its contact has now."""
+    types = contacts.select(F.col("id").alias("_rs_c"), F.col("contact_type_id").alias("_rs_type"))
+    j = links.join(types, links["contact_id"] == types["_rs_c"], "left")
+    return j.withColumn("contact_type_id", F.coalesce("_rs_type", "contact_type_id")).select(*links.columns)
+
+
 # ---------------------------------------------------------------- patients
 
 
@@ -223,10 +253,7 @@ def load_patients(
     walk = company_walk.select(F.col("src_insurance_id").alias("_rs_ins"), F.col("company_id"))
     pat = pat.join(walk, pat["insurance_id"] == walk["_rs_ins"], "left")
     pat = title_id_for(pat, "salute", titles)
-    if _has(src, "patient_allergy_tie"):
-        pat = attach_children(pat, src["patient_allergy_tie"], "patient_id", "patient_id", "allergy_description", "allergies")
-    else:
-        pat = pat.withColumn("allergies", F.lit(None).cast("string"))
+    pat = with_allergies(pat, src)
     given, display = patient_names("first", "middle", "last")
     rows = pat.select(
         "title_id",
@@ -241,6 +268,7 @@ def load_patients(
         "address1",
         "address2",
         F.col("city").alias("address4"),
+        F.col("state").alias("county"),
         F.col("zip").alias("postcode"),
         F.col("phone1").alias("home_phone"),
         F.col("phone2").alias("work_phone"),
@@ -265,6 +293,30 @@ def load_patients(
     return PatientLoad(added, start, histories)
 
 
+def with_allergies(patients: DataFrame, src: Source) -> DataFrame:
+    """Adds ``allergies``: a patient's distinct allergy descriptions in order, blank ones left out."""
+    if not _has(src, "patient_allergy_tie"):
+        return patients.withColumn("allergies", F.lit(None).cast("string"))
+    named = src["patient_allergy_tie"].where(F.trim("allergy_description") != "")
+    return attach_children(patients, named, "patient_id", "patient_id", "allergy_description", "allergies")
+
+
+def complete_patients(src: Source, patients: DataFrame) -> DataFrame:
+    """Next version of the patients with county and allergies taken from the source.
+
+    For patients loaded by a run that had neither. Rows that the source does not
+    know keep what they have.
+    """
+    known = with_allergies(with_place(patient_candidates(src), src), src).select(
+        F.col("patient_id").alias("_rs_p"), F.col("state").alias("_rs_county"), F.col("allergies").alias("_rs_allergies"))
+    j = patients.join(known, patients["src_patient_id"] == known["_rs_p"], "left")
+    found = F.col("_rs_p").isNotNull()
+    return j.withColumns({
+        "county": F.when(found, F.col("_rs_county")).otherwise(F.col("county")),
+        "allergies": F.when(found, F.col("_rs_allergies")).otherwise(F.col("allergies")),
+    }).select(*patients.columns)
+
+
 def patient_candidates(src: Source) -> DataFrame:
     """Patients the load can migrate: those whose person exists (one row per patient)."""
     return src["patient"].join(src["person"], "person_id", "inner")

@@ -72,17 +72,20 @@ def load_hospitals(src: Source, hospitals: DataFrame, cfg: MigrationConfig) -> D
 def load_contact_types(src: Source, contact_types: DataFrame, cfg: MigrationConfig) -> DataFrame:
     """New contact types: referral types whose normalised description is not yet a type name.
 
-    One row per normalised name, carrying the lowest referral type id; the
-    stored name is upper case and order_by is the title default.
+    One row per normalised name, carrying the lowest referral type id; a missing
+    description counts as one name. The stored name is upper case and order_by
+    is the title default.
     """
-    ref = src["referral_type"].where(F.col("a_description").isNotNull()).select(
+    ref = src["referral_type"].select(
         normalize_key("a_description").alias("name"), "referral_type_id"
     )
     per_name = ref.groupBy("name").agg(F.min("referral_type_id").alias("src_referral_type_id"))
     existing = contact_types.select(normalize_key("name").alias("_rs_name"))
     fresh = new_rows(per_name, existing, {"name": "_rs_name"})
     numbered = assign_ids(fresh, ["src_referral_type_id"], start=max_id(contact_types))
-    return align(numbered.withColumn("order_by", F.lit(cfg.title_order_by)), TARGET_SCHEMAS["contact_types"])
+    ts = ntz_literal(cfg.run_ts)
+    rows = numbered.withColumns({"order_by": F.lit(cfg.title_order_by), "created_at": ts, "updated_at": ts})
+    return align(rows, TARGET_SCHEMAS["contact_types"])
 
 
 @dataclass
@@ -116,6 +119,8 @@ def load_appointment_descriptions(
         F.lit(None).cast("long").alias("procedure_id"),
         F.lit(LINK_MINUTES).alias("minutes"),
         F.lit(cfg.doctor_id).cast("long").alias("doctor_id"),
+        "created_at",
+        "updated_at",
     )
     return DescriptionLoad(added, align(link_rows, TARGET_SCHEMAS["appointment_description_procedures"]))
 

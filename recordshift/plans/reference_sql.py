@@ -9,6 +9,8 @@ Spark jobs.
 
 from __future__ import annotations
 
+from recordshift.sources.extract import OPTIONAL_SCHEMAS, REFERENCE_TABLES, SOURCE_SCHEMAS, SOURCE_TABLES
+
 # Characters stripped from the ends of titles: Python's str.isspace set.
 _WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
@@ -400,7 +402,7 @@ FROM refs GROUP BY reference
 
 
 def _columns_of(types: tuple[str, ...]) -> list[tuple[str, str]]:
-    from recordshift.sources.extract import SOURCE_SCHEMAS
+    from recordshift.sources.extract import OPTIONAL_SCHEMAS, REFERENCE_TABLES, SOURCE_SCHEMAS, SOURCE_TABLES
 
     return [
         (table, f.name)
@@ -429,7 +431,7 @@ FIND_TEXT_VALUE_SQL = _search_sql(("string",), "{col} = 'Dr.'")
 
 
 def _validate_sql() -> str:
-    from recordshift.sources.extract import SOURCE_SCHEMAS
+    from recordshift.sources.extract import OPTIONAL_SCHEMAS, REFERENCE_TABLES, SOURCE_SCHEMAS, SOURCE_TABLES
 
     parts = []
     for table, schema in SOURCE_SCHEMAS.items():
@@ -517,3 +519,100 @@ SELECT * FROM (VALUES
 
 # The attachment store listed from its folder: exactly the listing table.
 STORE_INVENTORY_SQL = "SELECT path, size_bytes, modified FROM file_store"
+
+REFERENCE_CTES = MIGRATION_CTES + """,
+initial_types(id, name) AS (VALUES (1::BIGINT, 'Other'), (3::BIGINT, 'GP'), (4::BIGINT, 'Solicitor'), (11::BIGINT, 'Referrer')),
+type_names AS (SELECT referral_type_id, trim(upper(a_description)) AS name FROM referral_type),
+new_types AS (
+    SELECT 11 + row_number() OVER (ORDER BY min(t.referral_type_id)) AS id, t.name, min(t.referral_type_id) AS src_referral_type_id
+    FROM type_names t
+    WHERE NOT EXISTS (SELECT 1 FROM initial_types i WHERE trim(upper(i.name)) IS NOT DISTINCT FROM t.name)
+    GROUP BY t.name
+),
+all_types AS (SELECT id, trim(upper(name)) AS name FROM initial_types UNION ALL SELECT id, name FROM new_types),
+new_descriptions AS (
+    SELECT 1 + row_number() OVER (ORDER BY appointment_type_id) AS id, appointment_desc AS name,
+           flag_active AS is_default, appointment_type_id AS src_appointment_type_id,
+           row_number() OVER (ORDER BY appointment_type_id) AS link_id
+    FROM appointment_type
+),
+typed_contacts AS (
+    SELECT c.id, r.referrals_id, coalesce(t.id, 1) AS contact_type_id, z.state AS county
+    FROM contacts c JOIN referrals r ON c.src_referral_id = r.referrals_id
+    LEFT JOIN type_names n ON r.referral_type_id = n.referral_type_id
+    LEFT JOIN all_types t ON n.referral_type_id IS NOT NULL AND t.name IS NOT DISTINCT FROM n.name
+    LEFT JOIN address a ON r.address_id = a.address_id
+    LEFT JOIN citystatezip z ON a.citystatezip_id = z.citystatezip_id
+),
+typed_links AS (
+    SELECT l.id, l.patient_id, l.src_tie_id, c.contact_type_id, l."primary",
+           c.contact_type_id IN (3, 4, 11) AND l.patient_id IS NOT NULL AS eligible
+    FROM patient_links l JOIN typed_contacts c ON l.contact_id = c.id
+)
+"""
+
+CONTACT_TYPES_SQL = REFERENCE_CTES + """
+SELECT id, name, src_referral_type_id, TIMESTAMP '2026-01-01 00:00:00' AS created_at, TIMESTAMP '2026-01-01 00:00:00' AS updated_at
+FROM new_types
+"""
+
+APPOINTMENT_DESCRIPTIONS_SQL = REFERENCE_CTES + """
+SELECT id, name, name AS code, name AS short_name, is_default, src_appointment_type_id, link_id, 15 AS minutes, 1 AS doctor_id,
+       TIMESTAMP '2026-01-01 00:00:00' AS created_at, TIMESTAMP '2026-01-01 00:00:00' AS updated_at
+FROM new_descriptions
+"""
+
+PROCEDURES_SQL = REFERENCE_CTES + """
+SELECT row_number() OVER (ORDER BY f.fee_id) AS id, f.short_description AS name, f.code, f.code AS short_name, f.unit_fee AS rate,
+       f.min_per_unit_0_4 AS minutes, f.archived AS is_archive, d.id AS appointment_description_id, d.link_id, f.fee_id AS src_fee_id
+FROM fee f LEFT JOIN new_descriptions d ON d.src_appointment_type_id = f.fee_id
+"""
+
+LINKED_DESCRIPTIONS_SQL = REFERENCE_CTES + """
+SELECT a.id, a.src_appointment_id, d.id AS appointment_description_id
+FROM appointments a JOIN current_appointments c ON a.src_appointment_id = c.appointment_id
+LEFT JOIN new_descriptions d ON c.appointment_type_id = d.src_appointment_type_id
+"""
+
+COMPLETED_CONTACTS_SQL = REFERENCE_CTES + """
+SELECT 'contact' AS kind, referrals_id AS src_id, contact_type_id, county, NULL AS "primary" FROM typed_contacts
+UNION ALL
+SELECT 'link', src_tie_id, contact_type_id, NULL,
+       CASE WHEN NOT eligible THEN "primary"
+            WHEN id = min(id) OVER (PARTITION BY patient_id, contact_type_id, eligible) THEN 1 ELSE 0 END
+FROM typed_links
+"""
+
+CLINICAL_IMAGES_SQL = """
+WITH roles AS (
+    SELECT *, 'image_notes' AS source_table, attached_file_id AS file FROM clinical_image WHERE kind = 'note'
+    UNION ALL SELECT *, 'image_digirad_final', attached_file_id FROM clinical_image WHERE kind = 'radiograph'
+    UNION ALL SELECT *, 'image_digirad_original', original_attached_file_id FROM clinical_image WHERE kind = 'radiograph'
+    UNION ALL SELECT *, 'image_digirad_dicom', dicom_attached_file_id FROM clinical_image WHERE kind = 'radiograph'
+    UNION ALL SELECT *, 'patient_photo', attached_file_id FROM clinical_image WHERE kind = 'photo'
+)
+SELECT DISTINCT f.attached_file_id,
+       CASE WHEN source_table = 'image_notes' AND f.file_name = '' THEN name || '.png' ELSE f.file_name END AS filename,
+       f.hash, patient_id AS src_patient_id, CAST(date AS DATE) AS document_date, source_table
+FROM roles JOIN attached_file f ON roles.file = f.attached_file_id
+"""
+
+
+def _references_sql() -> str:
+    schemas = {name: SOURCE_SCHEMAS.get(name) or OPTIONAL_SCHEMAS[name] for name in (*SOURCE_TABLES, *REFERENCE_TABLES)}
+    cells = " UNION ALL ".join(
+        f"SELECT '{name}' AS t, '{f.name}' AS c, CAST(\"{f.name}\" AS BIGINT) AS v FROM {name}"
+        for name, schema in schemas.items() for f in schema if f.dataType.simpleString() in ("int", "bigint"))
+    return f"""
+WITH cells AS ({cells}),
+cols AS (SELECT t, c, count(DISTINCT v) AS n, count(*) = count(DISTINCT v) AS is_key FROM cells GROUP BY t, c),
+vals AS (SELECT DISTINCT t, c, v FROM cells WHERE v IS NOT NULL)
+SELECT a.t AS table_name, a.c AS column_name, b.t AS key_table, b.c AS key_column, max(cols.n) AS distinct_values, count(*) AS found_values
+FROM vals a JOIN vals b ON a.v = b.v AND (a.t, a.c) <> (b.t, b.c)
+JOIN cols k ON k.t = b.t AND k.c = b.c AND k.is_key
+JOIN cols ON cols.t = a.t AND cols.c = a.c
+GROUP BY a.t, a.c, b.t, b.c
+"""
+
+
+DISCOVERED_REFERENCES_SQL = _references_sql()

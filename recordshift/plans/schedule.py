@@ -98,6 +98,20 @@ def load_appointments(
     )
 
 
+def link_descriptions(appointments: DataFrame, current: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """Next version of the appointments, each with the description of its current version's type.
+
+    For appointments loaded before their descriptions. Types without a
+    description give NULL; rows without lineage keep what they have.
+    """
+    walk = crosswalk(descriptions, "src_appointment_type_id").select("src_id", F.col("id").alias("_rs_description"))
+    types = current.select(F.col("appointment_id").alias("_rs_a"), "appointment_type_id")
+    described = types.join(walk, types["appointment_type_id"] == walk["src_id"], "left")
+    j = appointments.join(described, appointments["src_appointment_id"] == described["_rs_a"], "left")
+    value = F.when(F.col("_rs_a").isNotNull(), F.col("_rs_description")).otherwise(F.col("appointment_description_id"))
+    return j.withColumn("appointment_description_id", value).select(*appointments.columns)
+
+
 def surgery_rows(current: DataFrame, patients: DataFrame, cfg: MigrationConfig) -> DataFrame:
     """Target surgery rows (without id) for current appointments of the surgery type."""
     s = current.where(F.col("appointment_type_id") == F.lit(cfg.surgery_type_id))

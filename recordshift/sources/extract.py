@@ -56,6 +56,11 @@ OPTIONAL_SCHEMAS: dict[str, T.StructType] = {
         ("dicom_attached_file_id", _L),
     ),
     "patient_photo": _schema(("attached_file_id", _L), ("patient_id", _L), ("date", _TS)),
+    # Files of note images, radiographs (up to three per image) and patient photos in one table.
+    "clinical_image": _schema(
+        ("clinical_image_id", _L), ("kind", _S), ("patient_id", _L), ("date", _TS), ("name", _S),
+        ("attached_file_id", _L), ("original_attached_file_id", _L), ("dicom_attached_file_id", _L),
+    ),
     # Allergies recorded per patient.
     "patient_allergy_tie": _schema(("patient_id", _L), ("allergy_description", _S)),
     # Reference data: plan types, offices, referral types, appointment types and fees.
@@ -70,6 +75,8 @@ OPTIONAL_SCHEMAS: dict[str, T.StructType] = {
 }
 
 SOURCE_TABLES = tuple(SOURCE_SCHEMAS)
+# Tables beside them that an extract may hold under the names they have in the source.
+REFERENCE_TABLES = ("referral_type", "appointment_type", "fee", "clinical_image")
 
 
 def table_path(source_dir: str, name: str) -> str:

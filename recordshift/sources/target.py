@@ -50,21 +50,21 @@ LINEAGE_COLUMNS: dict[str, dict[str, T.DataType]] = {
 # Target schemas without lineage columns, as the target database defines them.
 BASE_SCHEMAS: dict[str, T.StructType] = {
     "titles": _schema(("id", _L), ("name", _S), ("order_by", _I), ("created_at", _TS), ("updated_at", _TS)),
-    "contact_types": _schema(("id", _L), ("name", _S), ("order_by", _I)),
+    "contact_types": _schema(("id", _L), ("name", _S), ("order_by", _I), ("created_at", _TS), ("updated_at", _TS)),
     "insurance_companies": _schema(
         ("id", _L), ("name", _S), ("address1", _S), ("address2", _S), ("town", _S), ("postcode", _S),
         ("is_archive", _I), ("is_default", _I), ("deleted_user_id", _L), *_AUDIT,
     ),
     "contacts": _schema(
         ("id", _L), ("contact_type_id", _L), ("title_id", _L), ("first_name", _S), ("sur_name", _S),
-        ("display_name", _S), ("address1", _S), ("address2", _S), ("town", _S), ("postcode", _S),
+        ("display_name", _S), ("address1", _S), ("address2", _S), ("town", _S), ("county", _S), ("postcode", _S),
         ("work_phone", _S), ("home_phone", _S), ("mobile", _S), ("email", _S), ("website", _S),
         ("is_archive", _I), *_AUDIT,
     ),
     "patients": _schema(
         ("id", _L), ("title_id", _L), ("first_name", _S), ("surname", _S), ("display_name", _S),
         ("display_first_sur_name", _S), ("dob", _D), ("gender", _I), ("rip", _I), ("deceased_date", _D),
-        ("address1", _S), ("address2", _S), ("address4", _S), ("postcode", _S), ("home_phone", _S),
+        ("address1", _S), ("address2", _S), ("address4", _S), ("county", _S), ("postcode", _S), ("home_phone", _S),
         ("work_phone", _S), ("mobile", _S), ("emails", _S), ("allergies", _S), ("notes", _S),
         ("primary_insurance_company_id", _L),
         ("primary_insurance_plan_id", _L), ("doctor_id", _L), ("shared_doctor", _L), ("patient_type_id", _L),
@@ -82,6 +82,7 @@ BASE_SCHEMAS: dict[str, T.StructType] = {
     ),
     "appointment_description_procedures": _schema(
         ("id", _L), ("appointment_description_id", _L), ("procedure_id", _L), ("minutes", _I), ("doctor_id", _L),
+        ("created_at", _TS), ("updated_at", _TS),
     ),
     "procedures": _schema(
         ("id", _L), ("name", _S), ("code", _S), ("short_name", _S), ("rate", T.DecimalType(12, 2)), ("minutes", _I),
@@ -132,6 +133,7 @@ TARGET_SCHEMAS: dict[str, T.StructType] = {name: with_lineage(name) for name in
 # Rows a fresh target database already holds before the migration.
 INITIAL_TITLES = ((1, "Unknown"), (2, "Mr"), (3, "Dr"))
 INITIAL_CONTACT_TYPES = ((1, "Other"), (3, "GP"), (4, "Solicitor"), (11, "Referrer"))
+INITIAL_DESCRIPTIONS = ((1, "Consultation"),)
 
 
 def _sql_literal(value: object) -> str:
@@ -157,25 +159,22 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 class InitialTarget(dict):
-    """The target before the first run: seeded titles and contact types, all else empty.
+    """The target before the first run: seeded titles, contact types and descriptions, all else empty.
 
     Tables are built on first use, so a job pays only for the tables it reads.
     """
 
-    SEEDED = ("titles", "contact_types")
+    SEEDED = {"titles": INITIAL_TITLES, "contact_types": INITIAL_CONTACT_TYPES, "appointment_descriptions": INITIAL_DESCRIPTIONS}
 
     def __init__(self, spark: SparkSession):
         super().__init__()
         self.spark = spark
 
     def __missing__(self, name: str) -> DataFrame:
-        if name == "titles":
-            rows = [(i, n, None, None, None) for i, n in INITIAL_TITLES]
-        elif name == "contact_types":
-            rows = [(i, n, None, None) for i, n in INITIAL_CONTACT_TYPES]
-        else:
-            rows = []
-        table = literal_table(self.spark, rows, TARGET_SCHEMAS[name])
+        # Seeded rows hold an id and a name; their other columns are NULL.
+        schema = TARGET_SCHEMAS[name]
+        rows = [(*row, *[None] * (len(schema) - 2)) for row in self.SEEDED.get(name, ())]
+        table = literal_table(self.spark, rows, schema)
         self[name] = table
         return table
 

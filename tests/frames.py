@@ -9,7 +9,7 @@ import math
 import duckdb
 import pandas as pd
 
-from recordshift.sources.extract import SOURCE_TABLES
+from recordshift.sources.extract import REFERENCE_TABLES, SOURCE_TABLES
 
 
 def _norm(v):
@@ -44,7 +44,7 @@ def rows_of_spark(df, columns):
 
 def rows_of_duckdb(sql: str, source_dir: str, columns):
     con = duckdb.connect()
-    for name in SOURCE_TABLES:
+    for name in (*SOURCE_TABLES, *REFERENCE_TABLES):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
     res = con.execute(sql)
     names = [d[0] for d in res.description]

@@ -46,7 +46,7 @@ def test_contact_types_by_normalised_name(spark):
     src = _src(spark, referral_type=[(7, " gp "), (5, "Physio"), (6, "physio "), (8, None), (9, "Lawyer")])
     target = initial_target(spark)["contact_types"]
     got = sorted((r.id, r.name, r.src_referral_type_id, r.order_by) for r in rd.load_contact_types(src, target, DEFAULT_CONFIG).collect())
-    assert got == [(12, "PHYSIO", 5, 100), (13, "LAWYER", 9, 100)]
+    assert got == [(12, "PHYSIO", 5, 100), (13, None, 8, 100), (14, "LAWYER", 9, 100)]
 
 
 def test_descriptions_and_procedures_link_up(spark):
@@ -58,13 +58,13 @@ def test_descriptions_and_procedures_link_up(spark):
     t = initial_target(spark)
     desc = rd.load_appointment_descriptions(src, t["appointment_descriptions"], t["appointment_description_procedures"], DEFAULT_CONFIG)
     d = {r.src_appointment_type_id: r.id for r in desc.descriptions.collect()}
-    assert d == {7: 1, 193: 2}
+    assert d == {7: 2, 193: 3}
     links = {r.appointment_description_id: (r.id, r.minutes, r.procedure_id) for r in desc.links.collect()}
-    assert links == {1: (1, 15, None), 2: (2, 15, None)}
+    assert links == {2: (1, 15, None), 3: (2, 15, None)}
     proc = rd.load_procedures(src, t["procedures"], desc.descriptions, desc.links, DEFAULT_CONFIG)
     p = {r.src_fee_id: (r.id, r.appointment_description_id, r.rate) for r in proc.procedures.collect()}
-    assert p == {7: (1, 1, decimal.Decimal("12.50")), 50: (2, None, None)}
-    assert {r.appointment_description_id: r.procedure_id for r in proc.links.collect()} == {1: 1, 2: None}
+    assert p == {7: (1, 2, decimal.Decimal("12.50")), 50: (2, None, None)}
+    assert {r.appointment_description_id: r.procedure_id for r in proc.links.collect()} == {2: 1, 3: None}
 
 
 def test_migration_uses_descriptions_when_present(spark, data_root):
@@ -74,6 +74,7 @@ def test_migration_uses_descriptions_when_present(spark, data_root):
     tables = {name: base[name] for name in SOURCE_SCHEMAS}
     tables.update(_src(spark, appointment_type=[(193, "Surgery", 1), (7, "Follow-up", 0)]))
     m = Migration(spark, "", source=tables)
+    m.descriptions
     appts = m.appointments
     typed = m.current_appointments.where("appointment_type_id in (7, 193)").count()
     assert appts.where("appointment_description_id is not null").count() == typed > 0

@@ -50,6 +50,13 @@ CASES = {
     "ensure_lineage_columns": sql.LINEAGE_COLUMNS_SQL,
     "shared_content_files": sql.SHARED_CONTENT_SQL,
     "store_debris_report": sql.STORE_DEBRIS_SQL,
+    "load_contact_types": sql.CONTACT_TYPES_SQL,
+    "complete_contacts": sql.COMPLETED_CONTACTS_SQL,
+    "load_appointment_descriptions": sql.APPOINTMENT_DESCRIPTIONS_SQL,
+    "load_procedures": sql.PROCEDURES_SQL,
+    "link_appointment_descriptions": sql.LINKED_DESCRIPTIONS_SQL,
+    "catalog_clinical_images": sql.CLINICAL_IMAGES_SQL,
+    "discover_references": sql.DISCOVERED_REFERENCES_SQL,
 }
 
 _SHARED = {}
