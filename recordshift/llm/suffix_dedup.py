@@ -268,10 +268,18 @@ def _merge(width: int, earlier_only: bool):
     return merge
 
 
-def _in_shards(docs: DataFrame, n_shards: int) -> DataFrame:
-    """``shard``, ``doc_id`` and ``text``; every id in a shard is smaller than all in the next."""
-    edges = docs.agg(F.percentile_approx("doc_id", [i / n_shards for i in range(1, n_shards)], 100 * n_shards)).first()[0] if n_shards > 1 else []
-    edges = np.array(edges or [], np.int64)
+def _in_shards(docs: DataFrame, n_shards: int, usual_bytes: int) -> DataFrame:
+    """``shard``, ``doc_id`` and ``text``; every id in a shard is smaller than all in the next.
+
+    A text counts once for every ``usual_bytes`` it holds, so that long texts do
+    not pile up in one shard.
+    """
+    edges = []
+    if n_shards > 1:
+        times = F.floor(F.coalesce(F.octet_length("text"), F.lit(0)) / usual_bytes).cast("int")
+        weighted = docs.select("doc_id", F.explode(F.sequence(F.lit(0), times)))
+        edges = weighted.agg(F.percentile_approx("doc_id", [i / n_shards for i in range(1, n_shards)], 100 * n_shards)).first()[0]
+    edges = np.array(edges, np.int64)
 
     @F.pandas_udf("int")
     def shard_of(doc_id: pd.Series) -> pd.Series:
@@ -293,8 +301,8 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     if length < ANCHOR:
         raise ValueError(f"repeats of under {ANCHOR} bytes are not looked for")
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = _in_shards(docs, max(1, round(total / SHARD_BYTES))).groupBy("shard")
+    n_docs, total = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    shards = _in_shards(docs, max(1, round(total / SHARD_BYTES)), 1 + total // max(1, n_docs)).groupBy("shard")
     buckets = max(1, round(total / (8 * SHARD_BYTES)))
 
     def anchors(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
