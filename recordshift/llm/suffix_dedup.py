@@ -140,7 +140,8 @@ class Shard:
         change[1:] = (smallest[1:] != smallest[:-1]) | (self.inside[1:] != self.inside[:-1]) | (self.document[1:n] != self.document[:max(n - 1, 0)])
         self.runs = np.flatnonzero(change)
         self.run_inside = self.inside[self.runs]
-        self.anchors, self.run_anchor = np.unique(smallest[self.runs], return_inverse=True)
+        # Smallest hashes are all small; mixed again, they spread evenly over the buckets that compare them.
+        self.anchors, self.run_anchor = np.unique(mix(smallest[self.runs]), return_inverse=True)
 
     def anchors_repeated_within(self) -> np.ndarray:
         """Which anchors occur in several documents of this shard."""
