@@ -173,24 +173,29 @@ class Shard:
         keep = is_window[region[order]]
         positions, group = region[order[keep]], group[keep]
         starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]]) if len(group) else np.empty(0, np.int64)
-        return Repeats(self, positions, starts)
+        run = np.searchsorted(self.runs, positions[starts], side="right") - 1
+        return Repeats(self, positions, starts, np.flatnonzero(elsewhere[self.run_anchor[run]]))
 
 
 @dataclass
 class Repeats:
-    """Windows of a shard sorted by their strings; equal strings form the groups that begin at ``starts``."""
+    """Windows of a shard sorted by their strings; equal strings form the groups that begin at ``starts``.
+
+    ``shared`` are the groups that other shards may have too: their anchors occur there.
+    """
 
     shard: Shard
     positions: np.ndarray
     starts: np.ndarray
+    shared: np.ndarray
 
     def strings(self) -> tuple[np.ndarray, np.ndarray]:
-        """A hash of each group's string, sorted, and the groups in that order."""
-        first = self.positions[self.starts]
+        """A hash of each shared group's string, sorted, and the groups in that order."""
+        first = self.positions[self.starts[self.shared]]
         last = first + self.shard.length - ANCHOR
         hashes = mix(self.shard.short[first] * np.uint64(_BASE) + self.shard.short[last])
         order = np.argsort(hashes)
-        return hashes[order], order
+        return hashes[order], self.shared[order]
 
     def removed(self, earlier: np.ndarray) -> np.ndarray:
         """Which bytes lie in a window that also starts in an earlier document.
@@ -318,7 +323,7 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         phase = np.array(told.column("phase").to_pylist())
         repeats = shard.repeats(_flags(told.filter(pa.array(phase == 1))))
         _, order = repeats.strings()
-        earlier = np.zeros(len(order), bool)
+        earlier = np.zeros(len(repeats.starts), bool)
         earlier[order] = _flags(told.filter(pa.array(phase == 2)))
         return pa.Table.from_batches(_results(shard, repeats.removed(earlier)))
 
