@@ -1,9 +1,10 @@
 """Paragraphs that repeat, nearly word for word, in other documents.
 
-Paragraphs are lines of text. Equal ones form a class; every class gets a MinHash
-signature, cut into bands. Classes that collide in a band are joined as
-candidates, confirmed by the exact Jaccard similarity of their word shingles and
-grouped by connected components. Of each group the first paragraph stays.
+Paragraphs are lines of text. Equal ones form a class. Classes that share a rare
+word shingle are candidates, confirmed by the exact Jaccard similarity of their
+shingles and grouped by connected components. Neighbours are compared first;
+then all candidates that are still in different groups, so that no pair is
+missed. Of each group the first paragraph stays.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 
 from recordshift.llm.components import connected_components
 from recordshift.llm.near_duplicates import NearDuplicateRule, confirmed_links
-from recordshift.llm.words import SPACED, Texts, mix, slices, texts_of, word_runs, words_of
+from recordshift.llm.set_join import pairs_between_groups, shingle_order
+from recordshift.llm.words import SPACED, Texts, slices, texts_of, word_runs, words_of
 from recordshift.session import work_dir
 
 _NEWLINE = 10
@@ -29,21 +31,11 @@ _LINE_BITS = 24
 
 @dataclass(frozen=True)
 class ParagraphRule:
-    """Which paragraphs count (``min_words``), when two are alike, and how surely such pairs are found."""
+    """Which paragraphs count (``min_words``), and when two are alike."""
 
     min_words: int = 20
     shingle_words: int = 5
     percent: int = 80
-    recall: float = 0.9995
-    max_slots: int = 64
-
-    def bands(self) -> tuple[int, int]:
-        """Bands and slots per band: the most selective that find pairs at the threshold with ``recall``."""
-        for rows in range(self.max_slots, 0, -1):
-            count = int(np.ceil(np.log(1 - self.recall) / np.log(1 - (self.percent / 100) ** rows)))
-            if count * rows <= self.max_slots:
-                return count, rows
-        raise ValueError("the recall cannot be reached with so few signature slots")
 
 
 def _paragraphs(part: Texts, rule: ParagraphRule) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -61,58 +53,48 @@ def _paragraphs(part: Texts, rule: ParagraphRule) -> Iterator[tuple[int, int, np
 
 
 def _described(docs: DataFrame, rule: ParagraphRule) -> DataFrame:
-    """id, number of words, digest of the words and hash per band of every paragraph."""
-    count, rows = rule.bands()
-    seeds = mix(np.arange(1, 2 * count * rows + 1, dtype=np.uint64))
-    factor, shift = seeds[:count * rows, None] | np.uint64(1), seeds[count * rows:, None]
+    """id, number of words, digest of the words, number of shingles and prefix of every paragraph."""
+    order = docs.sparkSession.sparkContext.broadcast(shingle_order(docs, rule.shingle_words))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for first, part in slices(texts_of(batch.column("text"))):
-                keys, sizes, digests, bands = [], [], [], []
+                keys, sizes, digests, counts, prefixes = [], [], [], [], []
                 for text, line, words in _paragraphs(part, rule):
-                    slots = (word_runs(words, rule.shingle_words)[None, :] * factor + shift).min(axis=1).reshape(count, rows)
-                    hashes = mix(np.arange(count, dtype=np.uint64))
-                    for row in slots.T:
-                        hashes = mix(hashes ^ row)
+                    shingles = np.unique(word_runs(words, rule.shingle_words))
                     keys.append((int(ids[first + text]) << _LINE_BITS) | line)
                     sizes.append(len(words))
                     digests.append(hashlib.blake2b(words.tobytes(), digest_size=16).digest())
-                    bands.append(hashes.view(np.int64))
+                    counts.append(len(shingles))
+                    prefixes.append(order.value.prefix(shingles, rule.percent).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                     pa.array(bands, pa.list_(pa.int64()))], names=["id", "n_words", "digest", "bands"])
+                     pa.array(counts, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))],
+                    names=["id", "n_words", "digest", "n_shingles", "prefix"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        describe, "id long, n_words long, digest binary, bands array<long>")
+        describe, "id long, n_words long, digest binary, n_shingles long, prefix array<long>")
 
 
-def _colliding(classes: DataFrame) -> DataFrame:
-    """Pairs of classes that share a band, each class with the one before it and the first one of the band.
+def _neighbours(classes: DataFrame) -> DataFrame:
+    """Pairs of classes that share a prefix shingle, each class with the one before it.
 
-    Bands are range partitioned together with the ids, so a band that very many
-    paragraphs share is spread over tasks.
+    These few links join most of a large group, so that its other pairs need no
+    comparison. Shingles are range partitioned together with the ids, so one that
+    very many paragraphs share is spread over tasks.
     """
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        band, first, last = None, 0, 0
+        shingle = key = np.empty(0, np.int64)
         for batch in batches:
-            a, b = [], []
-            for now, key in zip(batch.column("band").to_pylist(), batch.column("id").to_pylist()):
-                if now == band:
-                    a.append(last)
-                    b.append(key)
-                    if first != last:
-                        a.append(first)
-                        b.append(key)
-                else:
-                    band, first = now, key
-                last = key
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+            shingle = np.concatenate([shingle[-1:], batch.column("shingle").to_numpy()])
+            key = np.concatenate([key[-1:], batch.column("id").to_numpy()])
+            same = np.flatnonzero(shingle[1:] == shingle[:-1])
+            yield pa.RecordBatch.from_arrays([pa.array(key[same]), pa.array(key[same + 1])], names=["a", "b"])
 
     return (
-        classes.select(F.explode("bands").alias("band"), "id").repartitionByRange("band", "id")
-        .sortWithinPartitions("band", "id").mapInArrow(pair, "a long, b long").distinct()
+        classes.select(F.explode("prefix").alias("shingle"), "id").repartitionByRange("shingle", "id")
+        .sortWithinPartitions("shingle", "id").mapInArrow(pair, "a long, b long").distinct()
     )
 
 
@@ -151,13 +133,21 @@ def repeated_paragraphs(docs: DataFrame, rule: ParagraphRule = ParagraphRule())
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     described = stored(_described(docs, rule), "described")
-    classes = described.groupBy("digest").agg(F.min("id").alias("id"), F.any_value("bands").alias("bands"), F.count("*").alias("n"))
-    pairs = stored(_colliding(classes), "candidates")
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    shingles = stored(_shingles_of(docs, ids, rule), "shingles")
-    components = connected_components(confirmed_links(pairs, shingles, NearDuplicateRule(percent=rule.percent)))
+    classes = stored(described.groupBy("digest").agg(
+        F.min("id").alias("id"), F.any_value("n_shingles").alias("n"), F.any_value("prefix").alias("prefix"), F.count("*").alias("copies")), "classes")
+    alike = NearDuplicateRule(percent=rule.percent)
+
+    def links(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = stored(pairs, f"{name}-pairs")
+        ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+        return confirmed_links(pairs, stored(_shingles_of(docs, ids, rule), f"{name}-shingles"), alike)
+
+    components = connected_components(links(_neighbours(classes), "neighbours"))
+    grouped = classes.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    further = links(pairs_between_groups(grouped, rule.percent), "further")
+    components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(further))
     kept = classes.join(components.withColumnRenamed("node", "id"), "id", "left").where(
-        "component is not null or n > 1").select("digest", F.coalesce("component", "id").alias("kept"))
+        "component is not null or copies > 1").select("digest", F.coalesce("component", "id").alias("kept"))
     line = (1 << _LINE_BITS) - 1
     return described.select("id", "n_words", "digest").join(kept, "digest").select(
         F.shiftright("id", _LINE_BITS).alias("doc_id"), F.col("id").bitwiseAND(line).alias("line"), "n_words",

@@ -94,6 +94,24 @@ def test_repeated_paragraphs_name_the_one_that_stays(docs, nothing):
     assert paragraph_dedup.repeated_paragraphs(nothing).count() == 0
 
 
+def test_repeated_paragraphs_are_found_among_many_variants(spark):
+    # Invented variants of one passage: each has some of its words changed.
+    base, pick = words(1, 60), random.Random(5)
+    lines = []
+    for k in range(300):
+        changed = {pick.randrange(60) for _ in range(pick.randint(1, 4))}
+        lines.append(" ".join(f"x{k}y{i}" if i in changed else word for i, word in enumerate(base)))
+    sets = [{tuple(line.split()[k:k + 5]) for k in range(56)} for line in lines]
+    group = list(range(300))
+    for a in range(300):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    found = paragraph_dedup.repeated_paragraphs(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    assert {row.doc_id: row.kept_doc_id for row in found} == {i: g for i, g in enumerate(group) if i != g}
+
+
 def test_benchmark_passages_are_found_and_cut(spark, docs, texts, nothing):
     item = " ".join(texts[4].split()[10:25])
     items = spark.createDataFrame([("a", item), ("b", "Word"), ("c", None), ("a", item)], "item_id string, text string")
