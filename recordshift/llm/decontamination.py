@@ -246,33 +246,44 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 1
     document of which more than ``max_coverage`` of the words are hit is left out
     as a whole. All other texts, nulls included, stay as they are.
     """
-    spark = docs.sparkSession
-    for items in _blocks(benchmark):
-        shared = spark.sparkContext.broadcast(items)
-
-        def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex(shared.value, window)
-            for batch in batches:
-                changed, dropped = {}, set()
-                for first, part in slices(texts_of(batch.column("text"))):
-                    words = words_of(part, ALPHANUMERIC)
-                    for text, (n, spans, _) in enumerate(_hits_in(index, words)):
-                        if sum(end - start for start, end in spans) > max_coverage * n:
-                            dropped.add(first + text)
-                        elif spans:
-                            changed[first + text] = _without(part.text(text), [
-                                (int(words.starts[words.first[text] + start] - part.offsets[text]),
-                                 int(words.ends[words.first[text] + end - 1] - part.offsets[text])) for start, end in spans])
-                if changed:
-                    at = batch.schema.get_field_index("text")
-                    texts = batch.column(at).to_pylist()
-                    for row, text in changed.items():
-                        texts[row] = text
-                    batch = batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
-                yield batch.filter(pa.array([row not in dropped for row in range(batch.num_rows)], pa.bool_()))
-
-        docs = docs.mapInArrow(clean, docs.schema)
-    return docs
+    hits = benchmark_hits(docs, benchmark, window).where("size(hit_spans) > 0").select(
+        F.col("doc_id").alias("hit_doc_id"), "n_words", "hit_spans")
+    found = docs.join(hits, F.col("doc_id").cast("long") == F.col("hit_doc_id"), "left").drop("hit_doc_id")
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            changed, dropped = {}, set()
+            counts, hit_spans = batch.column("n_words"), batch.column("hit_spans")
+            for row in np.flatnonzero(hit_spans.is_valid().to_numpy(zero_copy_only=False)).tolist():
+                spans = _united((span["first"], span["last"]) for span in hit_spans[row].as_py())
+                if sum(end - start for start, end in spans) > max_coverage * counts[row].as_py():
+                    dropped.add(row)
+                    continue
+                text = texts_of(batch.column("text").slice(row, 1))
+                words = words_of(text, ALPHANUMERIC)
+                changed[row] = _without(text.text(0), [(int(words.starts[start]), int(words.ends[end - 1])) for start, end in spans])
+            batch = batch.select(columns)
+            if changed:
+                at = batch.schema.get_field_index("text")
+                texts = batch.column(at).to_pylist()
+                for row, text in changed.items():
+                    texts[row] = text
+                batch = batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
+            yield batch.filter(pa.array([row not in dropped for row in range(batch.num_rows)], pa.bool_()))
+
+    columns = docs.columns
+    return found.mapInArrow(clean, docs.schema)
+
+
+def _united(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in order, with those that overlap or touch made one."""
+    united: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if united and start <= united[-1][1]:
+            united[-1] = (united[-1][0], max(end, united[-1][1]))
+        else:
+            united.append((start, end))
+    return united
 
 
 def _without(text: bytes, spans: list[tuple[int, int]]) -> str:

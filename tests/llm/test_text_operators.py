@@ -125,6 +125,17 @@ def test_benchmark_passages_are_found_and_cut(spark, docs, texts, nothing):
     assert not any(row.items for row in decontamination.benchmark_hits(docs, items.limit(0)).collect())
 
 
+def test_cleaned_texts_do_not_depend_on_the_size_of_item_blocks(spark, monkeypatch):
+    text = words(8, 60)
+    docs = spark.createDataFrame([(1, " ".join(text[:50])), (2, " ".join(text))], "doc_id long, text string")
+    # The second item overlaps the first; together they cover 26 words.
+    items = spark.createDataFrame([("a", " ".join(text[:15])), ("b", " ".join(text[11:26]))], "item_id string, text string")
+    for size in (500_000, 15):
+        monkeypatch.setattr(decontamination, "BLOCK_WORDS", size)
+        cleaned = {row.doc_id: row.text.split() for row in decontamination.remove_benchmark_text(docs, items).collect()}
+        assert cleaned == {2: text[26:]}
+
+
 def test_mix_meets_its_targets(docs, texts, nothing):
     rule = mixing.MixRule(block_words=64)
     rows = mixing.mixture_report(docs, rule).collect()
