@@ -31,38 +31,38 @@ _LINE_BITS = 24
 
 @dataclass(frozen=True)
 class ParagraphRule:
-    """Which paragraphs count (``min_words``), and when two are alike."""
+    """When two paragraphs are alike; those of fewer than ``min_words`` words only if they are equal."""
 
-    min_words: int = 20
+    min_words: int = 5
     shingle_words: int = 5
     percent: int = 80
 
 
-def _paragraphs(part: Texts, rule: ParagraphRule) -> Iterator[tuple[int, int, np.ndarray]]:
-    """(text, line number, word hashes) of every line of enough words."""
+def _paragraphs(part: Texts) -> Iterator[tuple[int, int, np.ndarray]]:
+    """(text, line number, word hashes) of every line that has words."""
     words = words_of(part, SPACED)
     breaks = np.flatnonzero(part.data == _NEWLINE)
     line = np.searchsorted(breaks, words.starts)
     # Lines before each text, so that numbers start from 0 in every text.
     before = np.searchsorted(breaks, part.offsets)
     edges = np.unique(np.concatenate([words.first, np.flatnonzero(line[1:] != line[:-1]) + 1, [len(line)]]))
-    long_enough = np.flatnonzero(np.diff(edges) >= rule.min_words)
-    texts = np.searchsorted(words.first, edges[long_enough], side="right") - 1
-    for k, text in zip(long_enough, texts.tolist()):
+    texts = np.searchsorted(words.first, edges[:-1], side="right") - 1
+    for k, text in enumerate(texts.tolist()):
         yield text, int(line[edges[k]] - before[text]), words.hashes[edges[k]:edges[k + 1]]
 
 
 def _described(docs: DataFrame, rule: ParagraphRule) -> DataFrame:
     """id, number of words, digest of the words, number of shingles and prefix of every paragraph."""
     order = docs.sparkSession.sparkContext.broadcast(shingle_order(docs, rule.shingle_words))
+    nothing = np.empty(0, np.uint64)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for first, part in slices(texts_of(batch.column("text"))):
                 keys, sizes, digests, counts, prefixes = [], [], [], [], []
-                for text, line, words in _paragraphs(part, rule):
-                    shingles = np.unique(word_runs(words, rule.shingle_words))
+                for text, line, words in _paragraphs(part):
+                    shingles = np.unique(word_runs(words, rule.shingle_words)) if len(words) >= rule.min_words else nothing
                     keys.append((int(ids[first + text]) << _LINE_BITS) | line)
                     sizes.append(len(words))
                     digests.append(hashlib.blake2b(words.tobytes(), digest_size=16).digest())
@@ -105,7 +105,7 @@ def _shingles_of(docs: DataFrame, ids: DataFrame, rule: ParagraphRule) -> DataFr
             keys, wanted = batch.column("doc_id").to_numpy(), batch.column("lines").to_pylist()
             for first, part in slices(texts_of(batch.column("text"))):
                 found = [((int(keys[first + text]) << _LINE_BITS) | line, np.unique(word_runs(words, rule.shingle_words)).tobytes())
-                         for text, line, words in _paragraphs(part, rule) if line in wanted[first + text]]
+                         for text, line, words in _paragraphs(part) if line in wanted[first + text]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([key for key, _ in found], pa.int64()), pa.array([raw for _, raw in found], pa.binary())],
                     names=["id", "shingles"])
@@ -122,8 +122,8 @@ def repeated_paragraphs(docs: DataFrame, rule: ParagraphRule = ParagraphRule())
     ``docs`` has a unique integer ``doc_id`` (below 2**39) and a ``text``; further
     columns are ignored. Returns ``doc_id``, ``line`` (from 0), ``n_words``,
     ``kept_doc_id`` and ``kept_line``: the paragraph to remove and the one of its
-    group that stays. Repeats within one document, paragraphs of fewer than
-    ``min_words`` words, and null or empty texts give no rows.
+    group that stays. Repeats within one document, blank lines, and null
+    or empty texts give no rows.
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "paragraphs")

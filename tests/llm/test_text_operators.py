@@ -90,10 +90,17 @@ def test_suffixes_are_sorted_and_prefixes_measured():
 
 def test_repeated_paragraphs_name_the_one_that_stays(docs, nothing):
     found = {(row.doc_id, row.line, row.kept_doc_id, row.kept_line) for row in paragraph_dedup.repeated_paragraphs(docs).collect()}
-    assert found == {(2, 0, 1, 0), (3, 0, 1, 0), (5, 0, 4, 1), (14, 0, 1, 0)}
+    assert found == {(2, 0, 1, 0), (3, 0, 1, 0), (5, 0, 4, 1), (10, 0, 9, 0), (14, 0, 1, 0)}
     assert paragraph_dedup.repeated_paragraphs(nothing).count() == 0
 
 
+def test_short_paragraphs_repeat_too(spark):
+    line = words(7, 19)
+    rows = [(1, " ".join(line)), (2, "a b c\n" + " ".join([*line[:-1], "changed"])), (3, "A  b c\na b d"), (4, "a b d e f g"), (5, "a b d e f g")]
+    found = paragraph_dedup.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(row.doc_id, row.line, row.kept_doc_id, row.kept_line) for row in found} == {(2, 1, 1, 0), (3, 0, 2, 0), (5, 0, 4, 0)}
+
+
 def test_repeated_paragraphs_are_found_among_many_variants(spark):
     # Invented variants of one passage: each has some of its words changed.
     base, pick = words(1, 60), random.Random(5)
