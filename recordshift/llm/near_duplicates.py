@@ -7,9 +7,9 @@ next to each other in an order and share a long enough prefix are candidates.
 How deep a prefix they share adapts to the region: where few texts resemble
 each other a short common prefix is enough, where thousands do the neighbours
 are those that agree the longest. Candidates are confirmed on the full sets, and
-confirmed links are joined into groups by their connected components. Classes
-that resemble a class of another group are then sorted in further orders, where
-only neighbours of different groups are compared.
+confirmed links are joined into groups by their connected components. An exact
+search then compares all classes of different groups that can be similar enough,
+so that no link is missed.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordshift.llm.components import connected_components
+from recordshift.llm.set_join import pairs_between_groups, shingle_order
 from recordshift.llm.words import SPACED, Texts, mix, slices, texts_of, word_runs, words_of
 from recordshift.session import work_dir
 
@@ -33,14 +34,12 @@ SLOTS = 256
 
 @dataclass(frozen=True)
 class NearDuplicateRule:
-    """When two texts count as near duplicates, and how hard the forest searches.
+    """When two texts count as near duplicates, and how the forest searches.
 
     Linked are texts with ``100 * shared shingles >= percent * all shingles``.
     A tree sorts by ``depth`` signature bytes; neighbours need ``min_prefix`` equal
-    ones. With 24 trees, a pair of texts at a similarity of 0.85 stays without a
-    common prefix of four in all trees with a probability of 2e-8. Among thousands
-    of similar texts a pair can still miss being neighbours; ``further_forests``
-    more forests, which look only for links between groups, find those.
+    ones. The forest joins most of each group with few comparisons; what it misses,
+    as among thousands of similar texts, the exact search finds.
     """
 
     shingle_words: int = 5
@@ -48,7 +47,6 @@ class NearDuplicateRule:
     trees: int = 24
     depth: int = 32
     min_prefix: int = 4
-    further_forests: int = 2
 
 
 def shingle_sets(texts: Texts, length: int) -> Iterator[np.ndarray]:
@@ -83,42 +81,42 @@ def signature(shingles: np.ndarray) -> bytes:
 
 
 def _describe(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
-    """doc_id, number of shingles, digest of the shingle set and signature of every document."""
-    length = rule.shingle_words
+    """doc_id, number of shingles, digest and prefix of the shingle set and signature of every document."""
+    length, percent = rule.shingle_words, rule.percent
+    order = docs.sparkSession.sparkContext.broadcast(shingle_order(docs, length))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, digests, signatures = [], [], []
+            counts, digests, signatures, prefixes = [], [], [], []
             for _, part in slices(texts_of(batch.column("text"))):
                 for shingles in shingle_sets(part, length):
                     counts.append(len(shingles))
                     digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
                     signatures.append(signature(shingles) if len(shingles) else None)
+                    prefixes.append(order.value.prefix(shingles, percent).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), pa.array(counts, pa.int64()),
-                 pa.array(digests, pa.binary()), pa.array(signatures, pa.binary())],
-                names=["doc_id", "n_shingles", "set_digest", "signature"])
+                 pa.array(digests, pa.binary()), pa.array(signatures, pa.binary()), pa.array(prefixes, pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "set_digest", "signature", "prefix"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, set_digest binary, signature binary")
+        describe, "doc_id long, n_shingles long, set_digest binary, signature binary, prefix array<long>")
 
 
-def _orders(rule: NearDuplicateRule, forest: int) -> np.ndarray:
-    """The signature slots each tree of the given forest sorts by, first to last."""
-    first = forest * rule.trees + 1
+def _orders(rule: NearDuplicateRule) -> np.ndarray:
+    """The signature slots each tree sorts by, first to last."""
     return np.array([np.argsort(mix(np.arange(SLOTS, dtype=np.uint64) + np.uint64(1000 * tree)))[:rule.depth]
-                     for tree in range(first, first + rule.trees)])
+                     for tree in range(1, rule.trees + 1)])
 
 
-def forest_candidates(classes: DataFrame, rule: NearDuplicateRule, forest: int = 0) -> DataFrame:
-    """Pairs (a, b), a < b, of classes of different groups that are neighbours in some signature order.
+def forest_candidates(classes: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """Pairs (a, b), a < b, of classes that are neighbours in some signature order.
 
-    ``classes`` has ``id``, ``signature`` and ``component``, its group so far. Every order is range partitioned, so
+    ``classes`` has ``id`` and ``signature``. Every order is range partitioned, so
     a region of any size is spread over tasks. In a region of up to eight rows
     each row is paired with its next three, in a larger one with the next.
-    Forests of different numbers sort by different orders.
     """
-    orders, least = _orders(rule, forest), rule.min_prefix
+    orders, least = _orders(rule), rule.min_prefix
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,25 +128,24 @@ def forest_candidates(classes: DataFrame, rule: NearDuplicateRule, forest: int =
                 sort_key[:, 0] = tree
                 sort_key[:, 1:] = slots[:, order]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([row.tobytes() for row in sort_key], pa.binary()), batch.column("id"), batch.column("component")],
-                    names=["sort_key", "id", "component"])
+                    [pa.array([row.tobytes() for row in sort_key], pa.binary()), batch.column("id")],
+                    names=["sort_key", "id"])
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carried_keys = np.empty((0, 1 + orders.shape[1]), np.uint8)
-        carried_ids = carried_groups = np.empty(0, np.int64)
+        carried_ids = np.empty(0, np.int64)
         for batch in batches:
             if not batch.num_rows:
                 continue
             sorted_keys = np.frombuffer(b"".join(batch.column("sort_key").to_pylist()), np.uint8).reshape(batch.num_rows, -1)
             sorted_keys = np.concatenate([carried_keys, sorted_keys])
             ids = np.concatenate([carried_ids, batch.column("id").to_numpy()])
-            groups = np.concatenate([carried_groups, batch.column("component").to_numpy()])
             close = (sorted_keys[1:, :1 + least] == sorted_keys[:-1, :1 + least]).all(axis=1)
             region = np.cumsum(np.r_[True, ~close]) - 1
             small = np.bincount(region)[region] <= 8
             pairs = []
             for gap in (1, 2, 3):
-                near = (region[gap:] == region[:-gap]) & (groups[gap:] != groups[:-gap])
+                near = region[gap:] == region[:-gap]
                 if gap > 1:
                     near &= small[gap:]
                 at = np.flatnonzero(near)
@@ -158,10 +155,10 @@ def forest_candidates(classes: DataFrame, rule: NearDuplicateRule, forest: int =
             found = np.concatenate(pairs, axis=1)
             found = np.unique(np.sort(found, axis=0), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
-            carried_keys, carried_ids, carried_groups = sorted_keys[-3:], ids[-3:], groups[-3:]
+            carried_keys, carried_ids = sorted_keys[-3:], ids[-3:]
 
     return (
-        classes.select("id", "signature", "component").mapInArrow(keys, "sort_key binary, id long, component long")
+        classes.select("id", "signature").mapInArrow(keys, "sort_key binary, id long")
         .repartitionByRange("sort_key").sortWithinPartitions("sort_key", "id")
         .mapInArrow(neighbours, "a long, b long").distinct()
     )
@@ -235,13 +232,6 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, rule: NearDuplicateRule)
     )
 
 
-def _between_groups(pairs: DataFrame, components: DataFrame) -> DataFrame:
-    """The pairs whose two classes are not in the same component."""
-    of = {end: components.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group")) for end in "ab"}
-    joined = pairs.join(of["a"], "a", "left").join(of["b"], "b", "left")
-    return joined.where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b")
-
-
 def _ends(pairs: DataFrame) -> DataFrame:
     """The distinct ids in pairs."""
     return pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
@@ -266,19 +256,19 @@ def near_duplicate_groups(docs: DataFrame, rule: NearDuplicateRule = NearDuplica
     described = stored(_describe(docs, rule), "described")
     classes = (
         described.where("set_digest is not null").groupBy("set_digest")
-        .agg(F.min("doc_id").alias("id"), F.any_value("signature").alias("signature"))
+        .agg(F.min("doc_id").alias("id"), F.any_value("signature").alias("signature"),
+             F.any_value("n_shingles").alias("n"), F.any_value("prefix").alias("prefix"))
     )
-    candidates = stored(forest_candidates(classes.withColumn("component", F.col("id")), rule), "candidates-0")
-    sets = stored(_sets_of(docs, _ends(candidates), rule), "sets")
-    components = connected_components(confirmed_links(candidates, sets, rule))
-    for forest in range(1, rule.further_forests + 1):
-        of = components.withColumnRenamed("node", "id")
-        unsettled = classes.join(_ends(_between_groups(candidates, components)), "id", "left_semi").join(of, "id", "left").withColumn(
-            "component", F.coalesce("component", "id"))
+
+    def links(pairs: DataFrame, name: str) -> DataFrame:
         # Stored first, so that a few pairs are sent to the sets and not the sets to them.
-        further = stored(forest_candidates(unsettled, rule, forest).join(candidates, ["a", "b"], "left_anti"), f"candidates-{forest}")
-        known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        components = connected_components(known.union(confirmed_links(further, sets, rule)))
+        pairs = stored(pairs, f"{name}-pairs")
+        return confirmed_links(pairs, stored(_sets_of(docs, _ends(pairs), rule), f"{name}-sets"), rule)
+
+    components = connected_components(links(forest_candidates(classes, rule), "forest"))
+    grouped = classes.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    further = links(pairs_between_groups(grouped, rule.percent), "further")
+    components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(further))
     groups = classes.select("set_digest", "id").join(
         components.withColumnRenamed("node", "id"), "id", "left"
     ).select("set_digest", F.coalesce("component", "id").alias("component_id"))

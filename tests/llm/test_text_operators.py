@@ -61,6 +61,24 @@ def test_near_duplicate_groups_match_all_pairs(docs, texts, nothing):
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
 
+def test_near_duplicates_are_found_among_many_variants(spark):
+    # Invented variants of one text: each has some of its words changed.
+    base, pick = words(1, 100), random.Random(6)
+    texts = []
+    for k in range(400):
+        changed = {pick.randrange(100) for _ in range(pick.randint(1, 4))}
+        texts.append(" ".join(f"x{k}y{i}" if i in changed else word for i, word in enumerate(base)))
+    sets = [{tuple(text.split()[k:k + 5]) for k in range(96)} for text in texts]
+    group = list(range(400))
+    for a in range(400):
+        for b in range(a):
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {row.doc_id: row.component_id for row in found} == dict(enumerate(group))
+
+
 def test_repeated_bytes_match_a_plain_search(docs, texts, nothing, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 20_000)
     seen: set[bytes] = set()
