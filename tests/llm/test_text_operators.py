@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from recordshift.llm import (
     chat_format, decontamination, kd_sharding, learned_partitions, license_scan, mixing, near_duplicates, paragraph_dedup,
     suffix_dedup, toxicity,
@@ -79,6 +80,12 @@ def test_near_duplicates_are_found_among_many_variants(spark):
     assert {row.doc_id: row.component_id for row in found} == dict(enumerate(group))
 
 
+def test_corpus_keeps_one_of_texts_that_are_80_percent_alike(spark):
+    text = words(9, 60)
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join([*text[:55], *words(10, 5)]))], "doc_id long, text string")
+    assert [row.doc_id for row in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()] == [1]
+
+
 def test_repeated_bytes_match_a_plain_search(docs, texts, nothing, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 20_000)
     seen: set[bytes] = set()
