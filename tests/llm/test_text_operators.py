@@ -210,6 +210,15 @@ def test_insults_are_recognised_with_changed_letters(spark, nothing):
     assert toxicity.toxicity_scores(nothing, unlabelled).count() == 0
 
 
+def test_insults_of_few_labelled_texts_are_learned(spark):
+    # Invented insults, so that the labels are certain; the second is in nine labelled texts.
+    rows = [(i, " ".join([*words(i, 30), *(["snotface" if i < 36 else "grumblewort"] if i % 4 == 1 else [])])) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.fit_toxicity(docs, spark.createDataFrame([(i, int(i % 4 == 1)) for i in range(300)], "doc_id long, toxic int"))
+    new = spark.createDataFrame([(1, " ".join([*words(900, 30), "snotface"])), (2, " ".join(words(901, 30)))], "doc_id long, text string")
+    assert {row.doc_id: row.score >= 0.5 for row in toxicity.toxicity_scores(new, model).collect()} == {1: True, 2: False}
+
+
 def test_license_notices_with_changed_words(spark, nothing):
     rows = [(1, "Intro. Released under the MIT License. End"), (2, None), (3, "This program is free software: you may redistribute it and/or modify "
              "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, "
