@@ -10,9 +10,8 @@ to run against an existing target or with other parameters.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,11 +21,12 @@ from recordshift.operators.profile import Reference, column_profile, reference_r
 from recordshift.operators.search import INTEGER_TYPES, TEXT_TYPES, find_value
 from recordshift.operators.tables import ensure_columns
 from recordshift.plans import documents as docs
-from recordshift.plans import people, schedule
+from recordshift.plans import people, schedule, upkeep
 from recordshift.plans.config import DEFAULT_CONFIG
 from recordshift.plans.migration import Migration
-from recordshift.sources.extract import REFERENCE_TABLES, SOURCE_SCHEMAS, SOURCE_TABLES, Extract, read_file_schema, table_path
+from recordshift.sources.extract import REFERENCE_TABLES, SOURCE_SCHEMAS, SOURCE_TABLES, Extract, read_file_schema, stored_table, table_path
 from recordshift.sources.manifest import roundtrip_manifests
+from recordshift.sources.stored_tables import StoredTables
 from recordshift.sources.target import BASE_SCHEMAS
 from recordshift.session import work_dir
 
@@ -35,6 +35,14 @@ def _m(spark: SparkSession, source_dir: str, migration: Migration | None = None)
     return migration if migration is not None else Migration(spark, source_dir)
 
 
+def _stored(m: Migration, loaded: dict[str, DataFrame]) -> StoredTables:
+    """A stored target that holds what earlier steps loaded, for steps that update rows in place."""
+    tables = StoredTables(m.spark, work_dir(m.spark, "target"))
+    for name, rows in loaded.items():
+        tables.put(name, rows)
+    return tables
+
+
 # ---------------------------------------------------------------- people
 
 
@@ -137,8 +145,9 @@ def set_primary_contacts(spark: SparkSession, source_dir: str, migration: Migrat
 def complete_contacts(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
     """Contacts with county and the type their referral type names; their links retyped, primary links set anew."""
     m = _m(spark, source_dir, migration)
-    contacts = people.complete_contacts(m.src, m.contacts, m.contact_types, m.cfg)
-    links = people.set_primary_contacts(people.retype_links(m.patient_contacts, contacts), m.cfg)
+    tables = _stored(m, {"contacts": m.contacts, "patient_contact_details": m.patient_contacts})
+    upkeep.complete_contacts(tables, m.src, m.contact_types, m.cfg)
+    contacts, links = tables["contacts"], tables["patient_contact_details"]
     return contacts.select(
         F.lit("contact").alias("kind"), F.col("src_referral_id").alias("src_id"), "contact_type_id", "county",
         F.lit(None).cast("int").alias("primary"),
@@ -213,8 +222,9 @@ def load_surgeries(spark: SparkSession, source_dir: str, migration: Migration |
 def link_appointment_descriptions(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
     """Every appointment with the description of its type, for appointments loaded before the descriptions."""
     m = _m(spark, source_dir, migration)
-    linked = schedule.link_descriptions(m.appointments, m.current_appointments, m.descriptions)
-    return linked.select("id", "src_appointment_id", "appointment_description_id")
+    tables = _stored(m, {"appointments": m.appointments})
+    upkeep.link_descriptions(tables, m.current_appointments, m.descriptions)
+    return tables["appointments"].select("id", "src_appointment_id", "appointment_description_id")
 
 
 # Reference date of the status refresh that follows the first load.
@@ -224,10 +234,10 @@ REFRESH_AS_OF = dt.date(2026, 7, 1)
 def refresh_schedule_statuses(spark: SparkSession, source_dir: str, as_of: dt.date = REFRESH_AS_OF, migration: Migration | None = None) -> DataFrame:
     """Statuses of every target appointment and surgery restated against a new date."""
     m = _m(spark, source_dir, migration)
-    a = schedule.refresh_appointments(m.appointments, as_of, m.cfg)
-    s = schedule.refresh_surgeries(m.surgeries, as_of, m.cfg)
-    return a.select(F.lit("appointment").alias("kind"), "id", F.col("appointment_status_id").alias("status")).unionByName(
-        s.select(F.lit("surgery").alias("kind"), "id", F.col("surgery_status_id").alias("status"))
+    tables = _stored(m, {"appointments": m.appointments, "surgeries": m.surgeries})
+    upkeep.refresh_statuses(tables, as_of, m.cfg)
+    return tables["appointments"].select(F.lit("appointment").alias("kind"), "id", F.col("appointment_status_id").alias("status")).unionByName(
+        tables["surgeries"].select(F.lit("surgery").alias("kind"), "id", F.col("surgery_status_id").alias("status"))
     )
 
 
@@ -366,15 +376,15 @@ def _tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return {name: src[name] for name in SOURCE_TABLES if src.has(name)}
 
 
-def _stored_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The extract's tables with the columns and types that their files have; unreadable ones are left out."""
-    found = {}
-    for name in SOURCE_TABLES:
-        try:
-            found[name] = spark.read.parquet(table_path(source_dir, name))
-        except (PySparkException, Py4JJavaError):
-            continue
-    return found
+def _stored_tables(spark: SparkSession, source_dir: str) -> dict[str, list[DataFrame]]:
+    """The extract's tables with the columns and types that their files have; files that cannot be read are left out."""
+    return {name: stored_table(spark, source_dir, name).parts for name in SOURCE_TABLES}
+
+
+def unreadable_source_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Files of the extract that searches and profiles leave out, with the reason."""
+    rows = [(name, path, reason) for name in SOURCE_TABLES for path, reason in stored_table(spark, source_dir, name).unreadable.items()]
+    return spark.createDataFrame(rows, "table_name string, path string, reason string")
 
 
 def find_value_columns(spark: SparkSession, source_dir: str, value: str = "193") -> DataFrame:
@@ -394,7 +404,14 @@ def find_text_value_columns(spark: SparkSession, source_dir: str, value: str = "
 
 def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, nulls and approximate distinct values of every source column."""
-    return column_profile(spark, _stored_tables(spark, source_dir))
+    tables = {}
+    for name, parts in _stored_tables(spark, source_dir).items():
+        if parts:
+            # A column with several types is profiled by its text.
+            mixed = {c for part in parts for c, t in part.dtypes if any(dict(other.dtypes).get(c, t) != t for other in parts)}
+            parts = [part.withColumns({c: F.col(c).cast("string") for c in mixed if c in part.columns}) for part in parts]
+            tables[name] = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return column_profile(spark, tables)
 
 
 def discover_references(spark: SparkSession, source_dir: str) -> DataFrame:

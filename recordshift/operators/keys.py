@@ -83,6 +83,30 @@ def assign_ids(
     return numbered.withColumn(out, new_id).drop(_PID, _POS, _FIRST, _BEFORE)
 
 
+def new_ids(keys: DataFrame, target: DataFrame, lineage: str, id_col: str = "id") -> DataFrame:
+    """The id that each new row gets, by its source key: (``lineage``, ``id_col``).
+
+    ``keys`` has the source keys, each once, in the column ``lineage``. Those that
+    the target holds are left out; the rest continue its ids in key order. Only keys
+    are sorted and stored here; the rows themselves join their ids on the way to the target.
+    """
+    known = target.select(F.col(lineage).alias("_rs_known"))
+    fresh = keys.select(lineage).join(known, F.col(lineage).eqNullSafe(F.col("_rs_known")), "left_anti")
+    return assign_ids(fresh, [lineage], start=max_id(target, id_col), out=id_col)
+
+
+def running_total(df: DataFrame, order_by: Sequence[str | Column], value: str, out: str) -> DataFrame:
+    """``df`` with ``out``: the sum of ``value`` over the rows before each one in ``order_by`` order."""
+    order = _sort_exprs(order_by)
+    ordered = cut_lineage(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(_POS, F.monotonically_increasing_id()))
+    ordered = ordered.withColumn(_PID, F.shiftright(_POS, _PARTITION_SHIFT))
+    earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    sums = ordered.groupBy(_PID).agg(F.sum(value).alias(_COUNT)).select(_PID, F.coalesce(F.sum(_COUNT).over(earlier), F.lit(0)).alias(_BEFORE))
+    within = F.coalesce(F.sum(value).over(Window.partitionBy(_PID).orderBy(_POS).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    totals = ordered.withColumn(out, within).join(F.broadcast(sums), _PID)
+    return totals.withColumn(out, F.col(out) + F.col(_BEFORE)).select(*df.columns, out)
+
+
 def flag_first(
     df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], out: str = "is_first"
 ) -> DataFrame:

@@ -59,7 +59,7 @@ def _predicate(c: str, dtype: T.DataType, value: str, partial: bool) -> Column |
 
 def find_value(
     spark: SparkSession,
-    tables: Mapping[str, DataFrame],
+    tables: Mapping[str, DataFrame | Sequence[DataFrame]],
     value: str,
     types: Sequence[str] = INTEGER_TYPES,
     partial: bool = False,
@@ -69,16 +69,13 @@ def find_value(
     Exact search compares with ``value`` converted to the column's type; a value
     that does not convert matches nothing. Partial search matches the column's
     decimal text against LIKE '%value%', where '%' and '_' inside ``value`` stay
-    wildcards. NULL never matches. Tables whose schema cannot be read are skipped.
+    wildcards. NULL never matches. A table can come in several parts, in which its
+    columns may have different types.
     """
     parts = []
-    for name, df in tables.items():
-        try:
-            fields = df.schema.fields
-        except Exception:
-            continue
+    for name, df in [(name, part) for name, table in tables.items() for part in ([table] if isinstance(table, DataFrame) else table)]:
         preds = {}
-        for f in fields:
+        for f in df.schema.fields:
             if f.dataType.simpleString() not in types:
                 continue
             p = _predicate(f.name, f.dataType, value, partial)
@@ -102,4 +99,4 @@ def find_value(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.distinct()

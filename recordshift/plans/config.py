@@ -42,6 +42,8 @@ class MigrationConfig:
     scan_status: int = 4
     # Roots of the attachment store and of the patients' document folders.
     source_root: str = "/data/attachments"
+    # Files are copied in chunks of at most this size; a stopped run repeats one chunk at most.
+    copy_chunk_bytes: int = 1 << 40
     target_root: str = "/data/patients"
 
     def with_roots(self, source_root: str, target_root: str) -> "MigrationConfig":

@@ -21,7 +21,7 @@ from recordshift.functions.files import (
 )
 from recordshift.operators.columns import align
 from recordshift.operators.joins import crosswalk, join_roles, lookup_id, new_rows
-from recordshift.operators.keys import assign_ids, max_id
+from recordshift.operators.keys import assign_ids, max_id, running_total
 from recordshift.operators.tables import ensure_members, union_tagged
 from recordshift.plans.config import MigrationConfig
 from recordshift.sources.target import TARGET_SCHEMAS
@@ -309,6 +309,20 @@ def copy_plan(manifests: DataFrame, source_root: str, target_root: str) -> DataF
     )
 
 
+def copy_chunks(plan: DataFrame, listing: DataFrame, source_root: str, chunk_bytes: int) -> DataFrame:
+    """The copy plan with a ``chunk`` number; the stored files of a chunk take ``chunk_bytes`` at most.
+
+    A single file larger than half of that can make its chunk larger by its own size.
+    """
+    sizes = _stored_sizes(listing, source_root)
+    sized = plan.join(sizes, plan["source_path"] == sizes["_rs_src"], "left").select(*plan.columns, F.coalesce("_rs_size", F.lit(0)).alias("_rs_size"))
+    totals = running_total(sized, ["target_path"], "_rs_size", "_rs_total")
+    largest = totals.agg(F.max("_rs_size")).first()[0] or 0
+    # A chunk starts where the sum passes a multiple of the width, so its last file can reach beyond it.
+    width = max(chunk_bytes - largest, chunk_bytes // 2, 1)
+    return totals.select(*plan.columns, F.floor(F.col("_rs_total") / width).cast("long").alias("chunk"))
+
+
 def _stored_sizes(listing: DataFrame, source_root: str) -> DataFrame:
     return listing.select(
         F.concat(F.lit(source_root.rstrip("/") + "/"), F.col("path")).alias("_rs_src"), F.col("size_bytes").alias("_rs_size")

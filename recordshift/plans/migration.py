@@ -2,15 +2,16 @@
 
 ``Migration`` computes each step once, on demand, from the source extract and
 the current target. Without a store the steps stay lazy DataFrames (for one
-report or check). With a ``TargetStore`` each step writes the next version of
-the tables it changes and later steps read the stored versions, which cuts the
-plan lineage between steps and makes a stopped run resumable: a restart reuses
-every committed version and redoes only the rest. Ids depend only on the data
+report or check). With a ``TargetStore`` each step writes its result and later
+steps read that, which cuts the plan lineage between steps and makes a stopped
+run resumable. A step is a function that is called only if its result is not
+stored yet, so a restart computes nothing twice. Ids depend only on the data
 (numbering follows source keys), so redone steps reproduce the same rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from recordshift.plans import people, schedule
 from recordshift.plans import reference_data as refdata
 from recordshift.plans.config import DEFAULT_CONFIG, MigrationConfig
 from recordshift.sources.extract import Extract
-from recordshift.sources.target import TARGET_SCHEMAS, TargetStore, initial_target
+from recordshift.sources.target import TargetStore, initial_target
 
 # Target tables in the order the migration fills them.
 MIGRATED_TABLES = (
@@ -53,25 +54,27 @@ class Migration:
 
     # -- storage -------------------------------------------------------------
 
-    def keep(self, step: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        """Store tables as one step's versions (when a store is set) and return what later steps read."""
+    def keep(self, step: str, names: list[str], make: Callable[[], dict[str, DataFrame]]) -> dict[str, DataFrame]:
+        """The tables ``names`` that ``make`` computes; with a store, computed and written only if not stored yet."""
         if self.store is None:
-            return tables
-        out = {}
-        for name, df in tables.items():
+            return make()
+        missing = [name for name in names if self.store.committed(name, step) is None]
+        made = make() if missing else {}
+        for name in missing:
             if self.on_write is not None:
                 self.on_write(step, name)
-            out[name] = self.store.write(name, step, df)
-        return out
-
-    def _next(self, step: str, name: str, new: DataFrame) -> DataFrame:
-        """Store the ``new`` rows of ``name``; its next version is the current rows plus them.
-
-        Only the new rows are written: an appending step never rewrites the
-        rows a table already had.
-        """
-        kept = self.keep(step, {f"{name}__added": new})
-        self.added[name] = kept[f"{name}__added"]
+            self.store.write(name, step, made[name])
+        return {name: self.spark.read.parquet(self.store.committed(name, step)) for name in names}
+
+    def _append(self, step: str, names: list[str], make: Callable[[], list[DataFrame]]) -> None:
+        """Keep the new rows that ``make`` computes for the tables ``names``; the rows they already have are not touched."""
+        stored = [f"{name}__added" for name in names]
+        kept = self.keep(step, stored, lambda: dict(zip(stored, make())))
+        self.added |= {name: kept[f"{name}__added"] for name in names}
+
+    def _next(self, step: str, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        """The next version of ``name``: its current rows and the new ones that ``make`` computes."""
+        self._append(step, [name], lambda: [make()])
         return self.initial[name].unionByName(self.added[name])
 
     def has(self, table: str) -> bool:
@@ -85,32 +88,34 @@ class Migration:
     def insurance_plans(self) -> DataFrame:
         if not self.has("ins_plan_type"):
             return self.initial["insurance_plans"]
-        nxt = refdata.load_insurance_plans(self.src, self.initial["insurance_plans"], self.cfg)
-        return self.keep("02_insurance_plans", {"insurance_plans": nxt})["insurance_plans"]
+        return self.keep("02_insurance_plans", ["insurance_plans"], lambda: {
+            "insurance_plans": refdata.load_insurance_plans(self.src, self.initial["insurance_plans"], self.cfg)})["insurance_plans"]
 
     @cached_property
     def hospitals(self) -> DataFrame:
         if not self.has("office"):
             return self.initial["hospitals"]
-        return self._next("02_hospitals", "hospitals", refdata.load_hospitals(self.src, self.initial["hospitals"], self.cfg))
+        return self._next("02_hospitals", "hospitals", lambda: refdata.load_hospitals(self.src, self.initial["hospitals"], self.cfg))
 
     @cached_property
     def contact_types(self) -> DataFrame:
         if not self.has("referral_type"):
             return self.initial["contact_types"]
-        new = refdata.load_contact_types(self.src, self.initial["contact_types"], self.cfg)
-        return self._next("03_contact_types", "contact_types", new)
+        return self._next("03_contact_types", "contact_types", lambda: refdata.load_contact_types(
+            self.src, self.initial["contact_types"], self.cfg))
 
     @cached_property
     def descriptions(self) -> DataFrame:
         if not self.has("appointment_type"):
             return self.initial["appointment_descriptions"]
-        load = refdata.load_appointment_descriptions(
-            self.src, self.initial["appointment_descriptions"], self.initial["appointment_description_procedures"],
-            self.cfg,
-        )
-        self._next("06_descriptions", "appointment_description_procedures", load.links)
-        return self._next("06_descriptions", "appointment_descriptions", load.descriptions)
+        names = ["appointment_descriptions", "appointment_description_procedures"]
+
+        def load() -> list[DataFrame]:
+            new = refdata.load_appointment_descriptions(self.src, *[self.initial[name] for name in names], self.cfg)
+            return [new.descriptions, new.links]
+
+        self._append("06_descriptions", names, load)
+        return self.initial[names[0]].unionByName(self.added[names[0]])
 
     @cached_property
     def procedures(self) -> refdata.ProcedureLoad:
@@ -120,15 +125,20 @@ class Migration:
             links = links.unionByName(self.added["appointment_description_procedures"])
         if not self.has("fee"):
             return refdata.ProcedureLoad(self.initial["procedures"], links)
-        load = refdata.load_procedures(self.src, self.initial["procedures"], self.descriptions, links, self.cfg)
-        kept = self.keep("06_procedures", {"procedures": load.procedures, "appointment_description_procedures": load.links})
-        return refdata.ProcedureLoad(kept["procedures"], kept["appointment_description_procedures"])
+        names = ["procedures", "appointment_description_procedures"]
+
+        def load() -> dict[str, DataFrame]:
+            new = refdata.load_procedures(self.src, self.initial["procedures"], self.descriptions, links, self.cfg)
+            return dict(zip(names, (new.procedures, new.links)))
+
+        kept = self.keep("06_procedures", names, load)
+        return refdata.ProcedureLoad(*[kept[name] for name in names])
 
     # -- people --------------------------------------------------------------
 
     @cached_property
     def titles(self) -> DataFrame:
-        return self._next("01_titles", "titles", people.new_titles(self.src, self.initial["titles"], self.cfg))
+        return self._next("01_titles", "titles", lambda: people.new_titles(self.src, self.initial["titles"], self.cfg))
 
     @cached_property
     def title_map(self) -> DataFrame:
@@ -136,30 +146,37 @@ class Migration:
 
     @cached_property
     def company_load(self) -> people.CompanyLoad:
-        load = people.load_insurance_companies(self.src, self.initial["insurance_companies"], self.cfg)
-        kept = self.keep(
-            "02_insurance_companies",
-            {"insurance_companies__added": load.new_rows, "insurance_companies": load.companies,
-             "insurance_companies__merged": load.removed},
-        )
-        self.added["insurance_companies"] = kept["insurance_companies__added"]
-        return people.CompanyLoad(
-            kept["insurance_companies__added"], kept["insurance_companies"], kept["insurance_companies__merged"],
-            people.company_crosswalk(self.src, kept["insurance_companies"], kept["insurance_companies__merged"]),
-        )
+        names = ["insurance_companies__added", "insurance_companies", "insurance_companies__merged"]
+
+        def load() -> dict[str, DataFrame]:
+            new = people.load_insurance_companies(self.src, self.initial["insurance_companies"], self.cfg)
+            return dict(zip(names, (new.new_rows, new.companies, new.removed)))
+
+        kept = self.keep("02_insurance_companies", names, load)
+        added, companies, merged = [kept[name] for name in names]
+        self.added["insurance_companies"] = added
+        return people.CompanyLoad(added, companies, merged, people.company_crosswalk(self.src, companies, merged))
 
     @cached_property
     def contacts(self) -> DataFrame:
-        new = people.load_contacts(self.src, self.initial["contacts"], self.titles, self.cfg)
-        return self._next("03_contacts", "contacts", new)
+        """All contacts. In a whole run, new ones take the type that their referral type names."""
+
+        def load() -> DataFrame:
+            new = people.load_contacts(self.src, self.initial["contacts"], self.titles, self.cfg)
+            if self.store is None or not self.has("referral_type"):
+                return new
+            return people.complete_contacts(self.src, new, self.contact_types, self.cfg)
+
+        return self._next("03_contacts", "contacts", load)
 
     @cached_property
     def patients(self) -> DataFrame:
-        load = people.load_patients(self.src, self.initial, self.titles, self.company_load.crosswalk, self.cfg)
-        out = self._next("04_patients", "patients", load.new_rows)
-        for name, rows in load.histories.items():
-            self._next("04_patients", name, rows)
-        return out
+        def load() -> list[DataFrame]:
+            new = people.load_patients(self.src, self.initial, self.titles, self.company_load.crosswalk, self.cfg)
+            return [new.new_rows, *[new.histories[name] for name in people.HISTORY_TABLES]]
+
+        self._append("04_patients", ["patients", *people.HISTORY_TABLES], load)
+        return self.initial["patients"].unionByName(self.added["patients"])
 
     @cached_property
     def patient_ids(self) -> DataFrame:
@@ -175,10 +192,8 @@ class Migration:
 
     @cached_property
     def patient_contacts(self) -> DataFrame:
-        new = people.load_patient_contacts(
-            self.src, self.initial["patient_contact_details"], self.patient_ids, self.contacts, self.cfg
-        )
-        return self._next("05_patient_contacts", "patient_contact_details", new)
+        return self._next("05_patient_contacts", "patient_contact_details", lambda: people.load_patient_contacts(
+            self.src, self.initial["patient_contact_details"], self.patient_ids, self.contacts, self.cfg))
 
     @cached_property
     def unresolved_links(self) -> DataFrame:
@@ -186,30 +201,35 @@ class Migration:
 
     @cached_property
     def primary_contacts(self) -> DataFrame:
-        nxt = people.set_primary_contacts(self.patient_contacts, self.cfg)
-        return self.keep("06_primary_contacts", {"patient_contact_details": nxt})["patient_contact_details"]
+        """The patient links with their primary flags; new links never take the flag from earlier ones."""
+        if self.store is None:
+            return people.set_primary_contacts(self.patient_contacts, self.cfg)
+
+        def flagged() -> DataFrame:
+            links = people.set_primary_contacts(self.patient_contacts, self.cfg)
+            return links.join(self.added["patient_contact_details"].select("id"), "id", "left_semi")
+
+        return self._next("06_primary_contacts", "patient_contact_details", flagged)
 
     # -- schedule ------------------------------------------------------------
 
     @cached_property
     def current_appointments(self) -> DataFrame:
-        current = schedule.current_appointments(self.src, schedule.SCHEDULE_COLUMNS)
         # Appointments and surgeries both read the current versions: store them once.
-        return self.keep("07_appointments", {"current_appointments": current})["current_appointments"]
+        return self.keep("07_appointments", ["current_appointments"], lambda: {
+            "current_appointments": schedule.current_appointments(self.src, schedule.SCHEDULE_COLUMNS)})["current_appointments"]
 
     @cached_property
     def appointments(self) -> DataFrame:
         """All appointments; new ones take the descriptions that the target had or this run loaded before them."""
         descriptions = self.__dict__.get("descriptions", self.initial["appointment_descriptions"])
-        new = schedule.load_appointments(
-            self.current_appointments, self.initial["appointments"], self.patient_ids, descriptions, self.cfg,
-        )
-        return self._next("07_appointments", "appointments", new)
+        return self._next("07_appointments", "appointments", lambda: schedule.load_appointments(
+            self.current_appointments, self.initial["appointments"], self.patient_ids, descriptions, self.cfg))
 
     @cached_property
     def surgeries(self) -> DataFrame:
-        new = schedule.load_surgeries(self.current_appointments, self.initial["surgeries"], self.patient_ids, self.cfg)
-        return self._next("08_surgeries", "surgeries", new)
+        return self._next("08_surgeries", "surgeries", lambda: schedule.load_surgeries(
+            self.current_appointments, self.initial["surgeries"], self.patient_ids, self.cfg))
 
     # -- documents -----------------------------------------------------------
 
@@ -231,23 +251,20 @@ class Migration:
 
     @cached_property
     def manifests(self) -> DataFrame:
-        m = docs.document_manifests(
-            self.classified, self.reconciled, self.patient_ids, self.initial["letters"], self.initial["scan_documents"]
-        )
-        return self.keep("09_manifests", {"manifests": m})["manifests"]
+        return self.keep("09_manifests", ["manifests"], lambda: {"manifests": docs.document_manifests(
+            self.classified, self.reconciled, self.patient_ids, self.initial["letters"], self.initial["scan_documents"])})["manifests"]
 
     @cached_property
     def categories_new(self) -> DataFrame:
-        new = docs.new_categories(self.manifests, self.initial["letter_categories"], self.initial["scan_categories"])
-        return new
+        return docs.new_categories(self.manifests, self.initial["letter_categories"], self.initial["scan_categories"])
 
     @cached_property
     def letter_categories(self) -> DataFrame:
-        return self._next("10_categories", "letter_categories", docs.category_rows(self.categories_new, "letter", self.cfg))
+        return self._next("10_categories", "letter_categories", lambda: docs.category_rows(self.categories_new, "letter", self.cfg))
 
     @cached_property
     def scan_categories(self) -> DataFrame:
-        return self._next("10_categories", "scan_categories", docs.category_rows(self.categories_new, "scan", self.cfg))
+        return self._next("10_categories", "scan_categories", lambda: docs.category_rows(self.categories_new, "scan", self.cfg))
 
     def use_manifests(self, manifests: DataFrame) -> None:
         """Load documents from these manifest rows (for example as read back from their CSV files)."""
@@ -258,55 +275,22 @@ class Migration:
 
     @cached_property
     def letters(self) -> DataFrame:
-        new = docs.load_letters(self.manifest("letter"), self.initial["letters"], self.letter_categories, self.cfg)
-        return self._next("11_letters", "letters", new)
+        return self._next("11_letters", "letters", lambda: docs.load_letters(
+            self.manifest("letter"), self.initial["letters"], self.letter_categories, self.cfg))
 
     @cached_property
     def scans(self) -> DataFrame:
-        new = docs.load_scans(self.manifest("scan"), self.initial["scan_documents"], self.scan_categories, self.cfg)
-        return self._next("12_scans", "scan_documents", new)
+        return self._next("12_scans", "scan_documents", lambda: docs.load_scans(
+            self.manifest("scan"), self.initial["scan_documents"], self.scan_categories, self.cfg))
 
     def copy_plan(self) -> DataFrame:
         return docs.copy_plan(self.manifests, self.cfg.source_root, self.cfg.target_root)
 
     # -- whole run -----------------------------------------------------------
 
-    def run(self) -> dict[str, DataFrame]:
-        """Run every step in dependency order; return the final version of each migrated table."""
-        final = {
-            "titles": self.titles,
-            "insurance_companies": self.company_load.companies,
-            "contacts": self.contacts,
-            "patients": self.patients,
-        }
-        final["patient_contact_details"] = self.primary_contacts
-        final["appointment_descriptions"] = self.descriptions
-        final["appointments"] = self.appointments
-        final["surgeries"] = self.surgeries
-        final["letter_categories"] = self.letter_categories
-        final["scan_categories"] = self.scan_categories
-        final["letters"] = self.letters
-        final["scan_documents"] = self.scans
-        for name in ("medical_histories", "personal_histories", "episodes"):
-            final[name] = self.initial[name].unionByName(self.added[name])
-        final["insurance_plans"] = self.insurance_plans
-        final["hospitals"] = self.hospitals
-        final["contact_types"] = self.contact_types
-        procedures = self.procedures
-        final["procedures"] = procedures.procedures
-        final["appointment_description_procedures"] = procedures.links
-        return final
-
-
-def run_report(spark: SparkSession, migration: Migration) -> DataFrame:
-    """Rows added and total rows per migrated table after ``migration.run()``."""
-    final = migration.run()
-    rows = []
-    for name in MIGRATED_TABLES:
-        before, after = migration.initial[name].count(), final[name].count()
-        rows.append((name, after - before, after))
-    return spark.createDataFrame(rows, "table_name string, rows_added bigint, total_rows bigint")
-
-
-def target_schema(name: str):
-    return TARGET_SCHEMAS[name]
+    def run(self) -> None:
+        """Take every step in dependency order."""
+        for step in ("titles", "company_load", "contacts", "patients", "primary_contacts", "descriptions", "appointments", "surgeries",
+                     "manifests", "letter_categories", "scan_categories", "letters", "scans", "insurance_plans", "hospitals",
+                     "contact_types", "procedures"):
+            getattr(self, step)

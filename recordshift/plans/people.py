@@ -16,7 +16,7 @@ from recordshift.functions.dates import ntz_literal
 from recordshift.functions.text import cleaned_title, contact_names, name_key, normalize_key, patient_names
 from recordshift.operators.columns import align, recode
 from recordshift.operators.joins import attach_children, crosswalk, lookup_id, new_rows
-from recordshift.operators.keys import assign_ids, max_id
+from recordshift.operators.keys import assign_ids, max_id, new_ids
 from recordshift.operators.tables import adopt_lineage, ensure_members, keep_lowest_id, spawn_children, vocabulary
 from recordshift.plans.config import MigrationConfig
 from recordshift.sources.target import TARGET_SCHEMAS
@@ -110,10 +110,8 @@ def load_insurance_companies(src: Source, companies: DataFrame, cfg: MigrationCo
         F.lit(0).cast("long").alias("deleted_user_id"),
         F.col("insurance_id").alias("src_insurance_id"),
     ).withColumns(_audit(cfg))
-    fresh = new_rows(rows, companies, {"src_insurance_id": "src_insurance_id"})
-    added = align(
-        assign_ids(fresh, ["src_insurance_id"], start=max_id(companies)), TARGET_SCHEMAS["insurance_companies"]
-    )
+    ids = new_ids(src["insurance"].select(F.col("insurance_id").alias("src_insurance_id")), companies, "src_insurance_id")
+    added = align(rows.join(ids, "src_insurance_id"), TARGET_SCHEMAS["insurance_companies"])
     loaded = companies.unionByName(added)
     merged = adopt_lineage(loaded, name_key("name"), "src_insurance_id")
     survivors, removed = keep_lowest_id(merged, name_key("name"))
@@ -189,8 +187,8 @@ def load_contacts(src: Source, contacts: DataFrame, titles: DataFrame, cfg: Migr
         F.lit(0).alias("is_archive"),
         F.col("referrals_id").alias("src_referral_id"),
     ).withColumns(_audit(cfg))
-    fresh = new_rows(rows, contacts, {"src_referral_id": "src_referral_id"})
-    return align(assign_ids(fresh, ["src_referral_id"], start=max_id(contacts)), TARGET_SCHEMAS["contacts"])
+    ids = new_ids(src["referrals"].select(F.col("referrals_id").alias("src_referral_id")), contacts, "src_referral_id")
+    return align(rows.join(ids, "src_referral_id"), TARGET_SCHEMAS["contacts"])
 
 
 def complete_contacts(src: Source, contacts: DataFrame, contact_types: DataFrame, cfg: MigrationConfig) -> DataFrame:
@@ -286,10 +284,9 @@ def load_patients(
         F.col("person_id").alias("src_person_id"),
     ).withColumns(_audit(cfg))
     patients = target["patients"]
-    start = max_id(patients)
-    fresh = new_rows(rows, patients, {"src_patient_id": "src_patient_id"})
-    added = align(assign_ids(fresh, ["src_patient_id"], start=start), TARGET_SCHEMAS["patients"])
-    histories = {name: spawn_history(added, start, target[name], cfg) for name in HISTORY_TABLES}
+    start, ids = max_id(patients), new_patient_ids(src, patients)
+    added = align(rows.join(ids, "src_patient_id"), TARGET_SCHEMAS["patients"])
+    histories = {name: spawn_history(ids, start, target[name], cfg) for name in HISTORY_TABLES}
     return PatientLoad(added, start, histories)
 
 
@@ -325,13 +322,10 @@ def patient_candidates(src: Source) -> DataFrame:
 def new_patient_ids(src: Source, patients: DataFrame) -> DataFrame:
     """(src_patient_id, id) that the patient load gives its new rows, without building the rows.
 
-    Same candidates, same skip rule and same numbering as ``load_patients``,
-    so reports that only translate patient ids need not clean names or look
-    up titles and insurance.
+    Reports that only translate patient ids thus need not clean names or look up
+    titles and insurance.
     """
-    ids = patient_candidates(src).select(F.col("patient_id").alias("src_patient_id"))
-    fresh = new_rows(ids, patients, {"src_patient_id": "src_patient_id"})
-    return assign_ids(fresh, ["src_patient_id"], start=max_id(patients)).select("src_patient_id", "id")
+    return new_ids(patient_candidates(src).select(F.col("patient_id").alias("src_patient_id")), patients, "src_patient_id")
 
 
 def spawn_history(new_patients: DataFrame, patients_start: int, child: DataFrame, cfg: MigrationConfig) -> DataFrame:

@@ -1,12 +1,10 @@
 """Running the whole migration into a stored, resumable target.
 
-The target root holds one folder per run (``run-0001``, ``run-0002``, ...).
-A run that stopped is resumed in its own folder: committed table versions are
-reused and only missing work is redone. A run that completed records, per
-table, the stored parts that make up its final version (earlier parts plus the
-rows the run added, or one rewritten version); the next run starts from them,
-so running again adds only what is new in the source and never rewrites rows
-that were only appended to.
+The target root holds the target's tables and one folder per run (``run-0001``,
+``run-0002``, ...) with the results of its steps. A run that stopped is resumed in
+its own folder: what its steps stored is reused and only missing work is done. When
+all steps are done, their new rows are added to the tables. The next run starts from
+these, so running again adds only what is new in the source.
 """
 
 from __future__ import annotations
@@ -15,17 +13,20 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from recordshift.operators.profile import schema_matches
+from recordshift.plans import documents as docs
 from recordshift.plans.config import MigrationConfig
 from recordshift.plans.migration import MIGRATED_TABLES, Migration
 from recordshift.sources.extract import SOURCE_SCHEMAS, SOURCE_TABLES, read_file_schema
 from recordshift.sources.manifest import KINDS, write_manifest
-from recordshift.session import cut_lineage
 from recordshift.sources.store import COPY_SCHEMA, copy_files
+from recordshift.sources.stored_tables import StoredTables
 from recordshift.sources.target import TARGET_SCHEMAS, InitialTarget, TargetStore, initial_target, literal_table
 
 FINAL_MARKER = "final.json"
+START_MARKER = "start.json"
 
 
 class SchemaMismatch(RuntimeError):
@@ -42,21 +43,6 @@ def check_schemas(spark: SparkSession, source_dir: str) -> None:
         raise SchemaMismatch(f"schema differs from its declaration: {', '.join(bad)}")
 
 
-def _run_folders(root: TargetStore) -> list[str]:
-    return [f for f in root.subfolders() if f.startswith("run-")]
-
-
-def _final_parts(run: TargetStore) -> dict[str, list[str]] | None:
-    text = run.get_text(FINAL_MARKER)
-    return None if text is None else json.loads(text)
-
-
-def _read_parts(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
-    if not paths:
-        return literal_table(spark, [], TARGET_SCHEMAS[name])
-    return spark.read.schema(TARGET_SCHEMAS[name]).parquet(*paths)
-
-
 def run_migration(
     spark: SparkSession,
     source_dir: str,
@@ -70,85 +56,70 @@ def run_migration(
     Steps: titles, insurance companies, contacts, patients with histories,
     patient contacts and their quarantine, primary flags, appointments,
     surgeries, manifests (stored and as CSV files), categories, letters, scans
-    and file copies with their status table.
+    and file copies with their status table. ``target_tables`` reads the result.
     """
     check_schemas(spark, source_dir)
-    root = TargetStore(spark, target_root)
-    runs = _run_folders(root)
-    start = initial_target(spark)
-    previous: dict[str, list[str]] | None = None
-    unfinished = None
-    for name in runs:
-        parts = _final_parts(TargetStore(spark, f"{root.root}/{name}"))
-        if parts is None:
-            unfinished = name
-            break
-        previous = parts
-    if previous is not None:
-        start.update({table: _read_parts(spark, table, paths) for table, paths in previous.items()})
-    store = TargetStore(spark, f"{root.root}/{unfinished or f'run-{len(runs) + 1:04d}'}")
-
-    m = Migration(spark, source_dir, cfg, target=start, store=store, on_write=on_write)
-    final = m.run()
-    m.keep("05_patient_contacts", {"unresolved_patient_links": m.unresolved_links})
-    manifests = m.manifests
+    root, tables = TargetStore(spark, target_root), target_tables(spark, target_root)
+    runs = [name for name in root.list_folders(root.root) if name.startswith("run-")]
+    if not runs or TargetStore(spark, f"{root.root}/{runs[-1]}").get_text(FINAL_MARKER) is not None:
+        runs.append(f"run-{len(runs) + 1:04d}")
+    store = TargetStore(spark, f"{root.root}/{runs[-1]}")
+    before = _rows_before(store, tables)
+
+    m = Migration(spark, source_dir, cfg, target=tables, store=store, on_write=on_write)
+    m.run()
+    m.keep("05_patient_contacts", ["unresolved_patient_links"], lambda: {"unresolved_patient_links": m.unresolved_links})
     for kind in KINDS:
         if on_write is not None:
             on_write("09_manifests", f"{kind}_manifest_csv")
-        store.write_with(f"{kind}_manifest_csv", "09_manifests", lambda path, k=kind: write_manifest(manifests, k, path))
-    if copy and store.committed("copy_status", "13_copy") is None:
-        if on_write is not None:
-            on_write("13_copy", "copy_status")
-        store.write("copy_status", "13_copy", _copied_in_chunks(store, m.copy_plan(), cfg.target_root))
+        store.write_with(f"{kind}_manifest_csv", "09_manifests", lambda path, k=kind: write_manifest(m.manifests, k, path))
+    if copy:
+        m.keep("13_copy", ["copy_status"], lambda: {"copy_status": _copied_in_chunks(store, m, cfg)})
 
-    parts: dict[str, list[str]] = {}
     for table in TARGET_SCHEMAS:
-        full = _latest_committed(store, table)
-        if full is not None:
-            parts[table] = [full]
-            continue
-        if previous is not None:
-            base = list(previous.get(table, []))
-        elif table in InitialTarget.SEEDED:
-            base = [store.write_with(f"{table}__seed", "00_seed", lambda p, t=table: m.initial[t].write.parquet(p))]
-        else:
-            base = []
-        added = _latest_committed(store, f"{table}__added")
-        parts[table] = base + ([added] if added is not None else [])
+        if (whole := _last_step(store, table)) is not None:
+            tables.replace(table, spark.read.parquet(whole))
+        elif (added := _last_step(store, f"{table}__added")) is not None:
+            tables.put(table, spark.read.parquet(added))
     if on_write is not None:
         on_write("14_final", FINAL_MARKER)
-    store.put_text(FINAL_MARKER, json.dumps(parts, sort_keys=True))
-
-    rows = []
-    for table in MIGRATED_TABLES:
-        before, after = m.initial[table].count(), final[table].count()
-        rows.append((table, after - before, after))
+    after = {table: tables[table].count() for table in MIGRATED_TABLES}
+    store.put_text(FINAL_MARKER, json.dumps({table: [tables.path(table)] for table in TARGET_SCHEMAS if tables.has(table)}, sort_keys=True))
+    rows = [(table, after[table] - before[table], after[table]) for table in MIGRATED_TABLES]
     return spark.createDataFrame(rows, "table_name string, rows_added bigint, total_rows bigint")
 
 
-# Parts of a copy that are committed one by one.
-COPY_CHUNKS = 8
-
-
-def _copied_in_chunks(store: TargetStore, plan: DataFrame, target_root: str) -> DataFrame:
-    """Copy the planned files chunk by chunk; a chunk whose statuses were committed is not copied again."""
-    done, plan = None, cut_lineage(plan)
-    for chunk in range(COPY_CHUNKS):
-        name = f"copy_status__{chunk:02d}"
-        path = store.committed(name, "13_copy")
-        if path is None:
-            part = plan.where(F.pmod(F.xxhash64("target_path"), F.lit(COPY_CHUNKS)) == chunk)
-            store.write(name, "13_copy", copy_files(part, target_root))
-            path = store.committed(name, "13_copy")
-        statuses = plan.sparkSession.read.schema(COPY_SCHEMA).parquet(path)
-        done = statuses if done is None else done.unionByName(statuses)
-    return done
-
-
-def _latest_committed(store: TargetStore, table: str) -> str | None:
-    """Committed version of ``table`` written by the run's last step that wrote it."""
-    for step in reversed(store.list_folders(f"{store.root}/{table}")):
-        path = store.committed(table, step)
-        if path is not None:
-            return path
-    return None
+def target_tables(spark: SparkSession, target_root: str) -> StoredTables:
+    """The tables that runs under ``target_root`` have filled."""
+    return StoredTables(spark, f"{target_root.rstrip('/')}/tables")
+
+
+def _rows_before(store: TargetStore, tables: StoredTables) -> dict[str, int]:
+    """Rows per table when the run began; a new target first gets the rows that every target holds."""
+    text = store.get_text(START_MARKER)
+    if text is None:
+        for table, rows in InitialTarget.SEEDED.items():
+            if not tables.has(table):
+                tables.put(table, initial_target(tables.spark)[table])
+        text = json.dumps({table: tables[table].count() for table in MIGRATED_TABLES})
+        store.put_text(START_MARKER, text)
+    return json.loads(text)
+
+
+def _copied_in_chunks(store: TargetStore, m: Migration, cfg: MigrationConfig) -> DataFrame:
+    """Copy the planned files in chunks of bounded size; a chunk whose statuses were stored is not copied again."""
+    plan = m.keep("13_copy", ["copy_plan"], lambda: {"copy_plan": docs.copy_chunks(
+        m.copy_plan(), m.listing, cfg.source_root, cfg.copy_chunk_bytes)})["copy_plan"]
+    # A chunk number per ``copy_chunk_bytes`` of files.
+    for chunk in sorted(row[0] for row in plan.select("chunk").distinct().collect()):
+        m.keep(f"chunk-{chunk:06d}", ["copy_status__chunks"], lambda: {
+            "copy_status__chunks": copy_files(plan.where(F.col("chunk") == chunk), cfg.target_root)})
+    parts = store.list_folders(f"{store.root}/copy_status__chunks")
+    return m.spark.read.schema(COPY_SCHEMA).parquet(*[f"{store.root}/copy_status__chunks/{part}" for part in parts]) if parts else (
+        literal_table(m.spark, [], T.StructType.fromDDL(COPY_SCHEMA)))
+
+
+def _last_step(store: TargetStore, table: str) -> str | None:
+    """What the run's last step stored for ``table``."""
+    steps = [path for step in store.list_folders(f"{store.root}/{table}") if (path := store.committed(table, step)) is not None]
+    return steps[-1] if steps else None

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from recordshift.functions.dates import anchor_time, date_part, ntz_literal, repair_date, status_by_date
 from recordshift.operators.columns import align
-from recordshift.operators.joins import crosswalk, new_rows
-from recordshift.operators.keys import assign_ids, max_id
+from recordshift.operators.joins import crosswalk
+from recordshift.operators.keys import new_ids
 from recordshift.operators.tables import latest_version
 from recordshift.plans.config import MigrationConfig
 from recordshift.sources.target import TARGET_SCHEMAS
@@ -92,10 +92,8 @@ def load_appointments(
 ) -> DataFrame:
     """New appointments (surgeries included), numbered after the target in source id order."""
     rows = schedule_rows(current, patients, descriptions, cfg)
-    fresh = new_rows(rows, appointments, {"src_appointment_id": "src_appointment_id"})
-    return align(
-        assign_ids(fresh, ["src_appointment_id"], start=max_id(appointments)), TARGET_SCHEMAS["appointments"]
-    )
+    ids = new_ids(current.select(F.col("appointment_id").alias("src_appointment_id")), appointments, "src_appointment_id")
+    return align(rows.join(ids, "src_appointment_id"), TARGET_SCHEMAS["appointments"])
 
 
 def link_descriptions(appointments: DataFrame, current: DataFrame, descriptions: DataFrame) -> DataFrame:
@@ -136,8 +134,8 @@ def surgery_rows(current: DataFrame, patients: DataFrame, cfg: MigrationConfig)
 def load_surgeries(current: DataFrame, surgeries: DataFrame, patients: DataFrame, cfg: MigrationConfig) -> DataFrame:
     """New surgeries, numbered after the target in source id order."""
     rows = surgery_rows(current, patients, cfg)
-    fresh = new_rows(rows, surgeries, {"src_appointment_id": "src_appointment_id"})
-    return align(assign_ids(fresh, ["src_appointment_id"], start=max_id(surgeries)), TARGET_SCHEMAS["surgeries"])
+    keys = current.where(F.col("appointment_type_id") == cfg.surgery_type_id).select(F.col("appointment_id").alias("src_appointment_id"))
+    return align(rows.join(new_ids(keys, surgeries, "src_appointment_id"), "src_appointment_id"), TARGET_SCHEMAS["surgeries"])
 
 
 def refresh_appointments(appointments: DataFrame, as_of: dt.date, cfg: MigrationConfig) -> DataFrame:

@@ -6,6 +6,11 @@ changed column type fails loudly instead of drifting through the migration.
 
 from __future__ import annotations
 
+import json
+from dataclasses import dataclass
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -94,6 +99,50 @@ def read_file_schema(spark: SparkSession, source_dir: str, name: str) -> T.Struc
     return spark.read.parquet(table_path(source_dir, name)).schema
 
 
+@dataclass
+class StoredTable:
+    """A table as its files are: parts that agree in their columns' types, and files that cannot be read, with the reason."""
+
+    parts: list[DataFrame]
+    unreadable: dict[str, str]
+
+
+def stored_table(spark: SparkSession, source_dir: str, name: str) -> StoredTable:
+    """Read a table whatever types its files have.
+
+    Spark compares the types of all files in parallel. Where they disagree or one is damaged, the
+    files are halved until each half agrees, and those of equal types are read together.
+    """
+    path = table_path(source_dir, name)
+
+    def schema_of(files: list[str]) -> T.StructType:
+        return spark.read.option("mergeSchema", "true").parquet(*files).schema
+
+    try:
+        return StoredTable([spark.read.schema(schema_of([path])).parquet(path)], {})
+    except (PySparkException, Py4JJavaError) as error:
+        reason = str(error).splitlines()[0]
+    try:
+        # Only names are read: the content column is pruned.
+        files = [row[0] for row in spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path").collect()]
+    except (PySparkException, Py4JJavaError):
+        return StoredTable([], {path: reason})
+    alike: dict[str, list[str]] = {}
+    unreadable: dict[str, str] = {}
+    groups = [sorted(files)] if files else []
+    while groups:
+        group = groups.pop()
+        try:
+            alike.setdefault(schema_of(group).json(), []).extend(group)
+        except (PySparkException, Py4JJavaError) as error:
+            if len(group) == 1:
+                unreadable[group[0]] = str(error).splitlines()[0]
+            else:
+                groups += [group[len(group) // 2:], group[:len(group) // 2]]
+    parts = [spark.read.schema(T.StructType.fromJson(json.loads(schema))).parquet(*group) for schema, group in alike.items()]
+    return StoredTable(parts, unreadable)
+
+
 class Extract:
     """Lazy, typed access to the tables of one source extract folder."""
 

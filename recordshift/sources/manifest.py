@@ -43,14 +43,14 @@ def manifest_schema(kind: str) -> T.StructType:
 
 
 def write_manifest(manifests: DataFrame, kind: str, path: str) -> None:
-    """Write one kind's manifest rows as CSV with a header to a new folder."""
+    """Write one kind's manifest rows as CSV with a header to ``path``; files of an earlier, stopped attempt are replaced."""
     cols = [F.col("id").alias(f"{kind}_id")] + [
         F.when(F.startswith(n, F.lit("\\")), F.concat(F.lit("\\"), n)).otherwise(F.col(n)).alias(n) if t == T.StringType() else F.col(n)
         for n, t in MANIFEST_FIELDS
     ]
     rows = manifests.where(F.col("kind") == kind).select(*cols)
     (
-        rows.write.mode("errorifexists")
+        rows.write.mode("overwrite")
         .options(**_CSV_OPTIONS)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")

@@ -1,16 +1,13 @@
 """Target tables: schemas, the initial state and a resumable versioned store.
 
-A target table is never changed in place. Each migration step writes the next
-version of the tables it changes to a fresh attempt folder; a version counts
-only once Spark's job commit has written its ``_SUCCESS`` marker. A stopped run
-therefore leaves at most an uncommitted attempt that no reader ever sees, and a
-restarted run reuses every committed version and redoes only the rest.
+Each migration step stores its result in a folder of its own; the result counts
+only once Spark's job commit has written its ``_SUCCESS`` marker. A restarted run
+reuses every committed result, and writing a stopped step again replaces what it left.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -187,9 +184,8 @@ def initial_target(spark: SparkSession) -> InitialTarget:
 class TargetStore:
     """Versioned, resumable storage of target tables under one root folder.
 
-    Layout: ``<root>/<table>/<step>/attempt-<id>/`` holds one full version of a
-    table as written by one step. A version is committed when its ``_SUCCESS``
-    marker exists. Reads pick the committed attempt of the latest step.
+    Layout: ``<root>/<table>/<step>/`` holds what one step wrote for a table. It is
+    committed when its ``_SUCCESS`` marker exists.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -211,39 +207,32 @@ class TargetStore:
 
     def committed(self, table: str, step: str) -> str | None:
         """Path of the committed version a step wrote for ``table``, if any."""
-        base = f"{self.root}/{table}/{step}"
-        for attempt in self.list_folders(base):
-            path = f"{base}/{attempt}"
-            if self.exists(f"{path}/_SUCCESS"):
-                return path
-        return None
+        path = f"{self.root}/{table}/{step}"
+        return path if self.exists(f"{path}/_SUCCESS") else None
 
     def write(self, table: str, step: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the step's version of ``table`` unless one is committed; return the stored rows."""
-        path = self.committed(table, step)
-        if path is None:
-            path = f"{self.root}/{table}/{step}/attempt-{uuid.uuid4().hex[:12]}"
-            df.write.mode("errorifexists").parquet(path)
+        path = self.write_with(table, step, lambda path: df.write.mode("overwrite").parquet(path))
         return self.spark.read.schema(df.schema).parquet(path)
 
     def write_with(self, table: str, step: str, writer) -> str:
-        """Run ``writer(path)`` into a fresh attempt unless a committed one exists; return the committed path."""
-        path = self.committed(table, step)
-        if path is None:
-            path = f"{self.root}/{table}/{step}/attempt-{uuid.uuid4().hex[:12]}"
+        """Run ``writer(path)``, which may find unfinished files there, unless the step is committed; return the path."""
+        path = f"{self.root}/{table}/{step}"
+        if self.committed(table, step) is None:
             writer(path)
         return path
 
-    def read(self, path: str, schema: T.StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(path)
-
     def put_text(self, name: str, text: str) -> None:
         """Write a small text file atomically (temporary name, then rename)."""
         tmp = self._Path(f"{self.root}/.{name}.{uuid.uuid4().hex}")
         out = self._fs.create(tmp, False)
         out.write(bytearray(text.encode("utf-8")))
         out.close()
-        self._fs.rename(tmp, self._Path(f"{self.root}/{name}"))
+        jvm = self.spark.sparkContext._jvm
+        overwrite = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+        overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self._hconf).rename(
+            tmp, self._Path(f"{self.root}/{name}"), overwrite)
 
     def get_text(self, name: str) -> str | None:
         path = self._Path(f"{self.root}/{name}")
@@ -260,11 +249,6 @@ class TargetStore:
         return self.list_folders(self.root)
 
 
-def write_tables(store: TargetStore, step: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write several next versions for one step; committed ones are reused."""
-    return {name: store.write(name, step, df) for name, df in tables.items()}
-
-
 def append_rows(df: DataFrame, location: str, name: str, jdbc_properties: dict | None = None, batch_size: int = 10000) -> None:
     """Append new rows to a target table, typed as its schema.
 

@@ -96,7 +96,7 @@ class AppointmentLog:
         # The marker goes first: a batch stopped before its commit is numbered again from the
         # last committed one, and a committed batch always has its marker.
         self.store.put_text(f"highest-id-{step}", str(highest))
-        self.store.write_with(LOG, step, lambda path: clustered.write.parquet(path))
+        self.store.write_with(LOG, step, lambda path: clustered.write.mode("overwrite").parquet(path))
 
     def current(self) -> DataFrame:
         """Latest version of every appointment in the log."""
@@ -115,7 +115,7 @@ class AppointmentLog:
         upto = done[-1]
         rows = self.current().withColumn(BUCKET_COL, self.bucket("src_appointment_id"))
         clustered = rows.repartition(BUCKET_COL).sortWithinPartitions(BUCKET_COL, "src_appointment_id")
-        self.store.write_with(LOG, f"base-{upto:012d}", lambda path: clustered.write.parquet(path))
+        self.store.write_with(LOG, f"base-{upto:012d}", lambda path: clustered.write.mode("overwrite").parquet(path))
 
 
 def upsert_batch(

@@ -34,7 +34,7 @@ def start_store_reconcile(listing: DataFrame, counts_root: str, checkpoint: str,
     store = TargetStore(listing.sparkSession, counts_root)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        store.write_with(PARTS, _STEP.format(epoch), lambda path: batch_counts(batch).write.parquet(path))
+        store.write_with(PARTS, _STEP.format(epoch), lambda path: batch_counts(batch).write.mode("overwrite").parquet(path))
 
     writer = (
         listing.dropDuplicates(["path"])

@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from recordshift.operators import keys
 from recordshift.plans.config import DEFAULT_CONFIG
 from recordshift.plans.migration import Migration
 from recordshift.plans.runner import run_migration
@@ -45,7 +46,7 @@ def test_second_run_adds_nothing(spark, first_run):
 
 
 @pytest.mark.parametrize("stop_at", [("04_patients", "episodes__added"), ("09_manifests", "manifests"), ("12_scans", "scan_documents__added"), ("14_final", "final.json")])
-def test_stopped_run_resumes_to_the_same_state(spark, first_run, stop_at):
+def test_stopped_run_resumes_to_the_same_state(spark, first_run, stop_at, monkeypatch):
     source, _, first = first_run
     root = tempfile.mkdtemp(prefix="resume-test-")
 
@@ -55,6 +56,8 @@ def test_stopped_run_resumes_to_the_same_state(spark, first_run, stop_at):
 
     with pytest.raises(Stop):
         run_migration(spark, source, root, DEFAULT_CONFIG, on_write=hook, copy=False)
+    if stop_at[0] == "14_final":  # every step is stored, so nothing is numbered again
+        monkeypatch.setattr(keys, "cut_lineage", None)
     resumed = _report(run_migration(spark, source, root, DEFAULT_CONFIG, copy=False))
     assert resumed == first
 

@@ -40,6 +40,18 @@ def test_search_reads_the_columns_that_the_files_have(spark, tmp_path):
     assert jobs.find_value_columns(spark, str(tmp_path), "193").collect() == [("patient", "extra")]
 
 
+def test_search_goes_on_past_mixed_types_and_damaged_files(spark, tmp_path):
+    folder = tmp_path / "patient.parquet"
+    spark.range(190, 200).selectExpr("id AS patient_id", "'x' AS note").coalesce(1).write.parquet(str(folder))
+    spark.range(190, 200).selectExpr("cast(id AS string) AS patient_id", "id AS note").coalesce(1).write.mode("append").parquet(str(folder))
+    (folder / "part-damaged.parquet").write_text("PAR1 cut off")  # made unreadable for the test
+    assert sorted(jobs.find_value_columns(spark, str(tmp_path), "193").collect()) == [("patient", "note"), ("patient", "patient_id")]
+    found = [row.path for row in jobs.unreadable_source_files(spark, str(tmp_path)).where("table_name = 'patient'").collect()]
+    assert [path.rsplit("/", 1)[1] for path in found] == ["part-damaged.parquet"]
+    profile = {row.column_name: row.rows for row in jobs.approx_column_profile(spark, str(tmp_path)).collect()}
+    assert profile == {"patient_id": 20, "note": 20}
+
+
 def test_profile_has_rows_for_an_empty_table(spark):
     rows = column_profile(spark, {"t": spark.createDataFrame([], "a int, b string")}).collect()
     assert sorted(tuple(r) for r in rows) == [("t", "a", 0, 0, 0.0), ("t", "b", 0, 0, 0.0)]
