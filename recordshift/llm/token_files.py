@@ -40,7 +40,7 @@ _LEAST_FILE_BYTES = 1 << 20
 END_ID = 2
 
 _TEXT_SLICE = 1 << 20
-_KNOWN_WORDS = 400_000
+_KNOWN_WORDS = 600_000
 _MANIFEST = "file long, path string, n_documents long, n_tokens long"
 
 
@@ -62,6 +62,7 @@ class TextEncoder:
             and not splitter.get("add_prefix_space")
             and not any(re.search(r"\s", token["content"]) or token["lstrip"] or token["rstrip"] for token in parts["added_tokens"]))
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
@@ -70,14 +71,18 @@ class TextEncoder:
         """The ids of every text."""
         if not self.by_word:
             return self._encode(texts)
-        words = [_WORD_END.split(text) for text in texts]
-        if len(self.known) > _KNOWN_WORDS:
-            self.known.clear()
-        known = self.known
-        new = list({word for text in words for word in text[1:] if word not in known})
+        # Plain splitting is right unless a space follows other white space.
+        words = [_WORD_END.split(text) if any(blank in text for blank in _WIDE_BLANKS) else text.split(" ") for text in texts]
+        if len(self.known) > _KNOWN_WORDS:  # keep the words met lately
+            self.known, self.earlier = {}, self.known
+        known, earlier = self.known, self.earlier
+        unknown = set().union(*[text[1:] for text in words]).difference(known)
+        again = unknown.intersection(earlier)
+        known.update(zip(again, map(earlier.__getitem__, again)))
+        new = list(unknown - again)
         known.update(zip(new, self._encode([" " + word for word in new])))
         firsts = self._encode([text[0] for text in words])
-        return [first + b"".join([known[word] for word in text[1:]]) for first, text in zip(firsts, words)]
+        return [first + b"".join(map(known.__getitem__, text[1:])) for first, text in zip(firsts, words)]
 
     def slices(self, text: str) -> Iterator[str]:
         """``text`` in pieces of about a million characters whose ids, joined, are the ids of the text."""
@@ -92,6 +97,7 @@ class TextEncoder:
 
 
 _WORD_END = re.compile(r"(?<=\S) ")
+_WIDE_BLANKS = [chr(code) + " " for code in range(0x3001) if chr(code).isspace()]
 
 
 @lru_cache(maxsize=1)

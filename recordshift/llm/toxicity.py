@@ -24,6 +24,8 @@ from recordshift.session import work_dir
 ORDER = 3  # letters in a counted subsequence
 DECAY = 0.5  # weight of each position that a subsequence spans
 PIECE = 24  # longer words are compared piece by piece, half a piece apart
+WHOLE = 4  # landmarks of so few letters are not looked for within longer words
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
 
 
 @dataclass(frozen=True)
@@ -32,12 +34,11 @@ class ToxicityRule:
 
     At most ``training_rows`` labelled rows are learned from. Landmarks are chosen
     from the ``candidates`` most telling words of at least ``min_documents`` rows
-    whose log-likelihood ratio reaches ``evidence``. ``cost`` is what the support
-    vector machine pays for an error.
+    whose log-likelihood ratio reaches ``evidence``; every one of them that resembles
+    no better one is taken. ``cost`` is what the support vector machine pays for an error.
     """
 
     training_rows: int = 10_000
-    landmarks: int = 32
     candidates: int = 2_000
     min_documents: int = 3
     evidence: float = 8.0
@@ -99,13 +100,18 @@ class Landmarks:
         self.matrix = matrix[:, :self.width]
         self.sets = _letter_sets(matrix)
         self.own = subsequence_kernel(self.matrix, self.matrix)
+        # A few ASCII letters occur within many innocent words, so these must match as a whole.
+        self.whole = ((matrix > 0).sum(axis=1) <= WHOLE) & (matrix < 128).all(axis=1)
         self.known = np.empty(0, np.uint64)
-        self.rows = np.empty((0, len(words)), np.float32)
+        # Row 0 stands for the many words that resemble no landmark.
+        self.row_of = np.empty(0, np.int32)
+        self.rows = np.zeros((1, len(words)), np.float32)
 
     def compare(self, words: np.ndarray) -> np.ndarray:
         """Kernel of each word with each landmark, as a share of the landmark's with itself.
 
-        Words that lack more than one of a landmark's letters count as unlike it.
+        Words that lack more than one of a landmark's letters count as unlike it. With short
+        landmarks, the share is that of the longer word's kernel with itself.
         """
         values = np.zeros((len(words), len(self.sets)), np.float32)
         sets = _letter_sets(words)
@@ -114,7 +120,24 @@ class Landmarks:
             for start in range(0, len(near), 20_000):
                 rows = near[start:start + 20_000]
                 right = np.broadcast_to(self.matrix[j], (len(rows), self.width))
-                values[rows, j] = np.minimum(subsequence_kernel(words[rows], right) / self.own[j], 1)
+                if self.whole[j]:
+                    values[rows, j] = self._compare_whole(words[rows], j)
+                else:
+                    values[rows, j] = np.minimum(subsequence_kernel(words[rows], right) / self.own[j], 1)
+        return values
+
+    def _compare_whole(self, words: np.ndarray, j: int) -> np.ndarray:
+        landmark = self.matrix[j][self.matrix[j] > 0]
+        letters = (words > 0).sum(axis=1)
+        values = np.zeros(len(words), np.float32)
+        near = np.flatnonzero((letters >= len(landmark)) & (letters <= 2 * len(landmark)))
+        near_words = words[near]
+        if len(landmark) >= ORDER:
+            right = np.broadcast_to(self.matrix[j], (len(near), self.width))
+            own = np.maximum(subsequence_kernel(near_words, near_words), self.own[j])
+            values[near] = subsequence_kernel(near_words, right) / own
+        else:  # too short for the kernel: the same letters or nothing
+            values[near] = [np.array_equal(word[word > 0], landmark) for word in near_words]
         return values
 
     def profiles(self, texts: Texts) -> np.ndarray:
@@ -124,27 +147,32 @@ class Landmarks:
         new = ~np.isin(hashes, self.known, assume_unique=True)
         if new.any():
             self._learn(hashes[new], texts.data, words.starts[at[new]], words.ends[at[new]])
-        rows = self.rows[np.searchsorted(self.known, words.hashes)]
+        rows = self.row_of[np.searchsorted(self.known, words.hashes)]
+        like = np.flatnonzero(rows)
         result = np.zeros((len(texts), self.rows.shape[1]), np.float32)
-        filled = np.flatnonzero(np.diff(words.first))
-        if len(filled):
-            result[filled] = np.maximum.reduceat(rows, words.first[filled])
+        if len(like):
+            text = np.repeat(np.arange(len(texts)), np.diff(words.first))[like]
+            starts = np.flatnonzero(np.diff(text, prepend=-1))
+            result[text[starts]] = np.maximum.reduceat(self.rows[rows[like]], starts)
         return result
 
     def _learn(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         """Compare words not met before and remember them (all are forgotten when they become too many)."""
-        if len(self.known) > 1_000_000:
+        if len(self.known) > 1_000_000 or self.rows.size > 8_000_000:
             keep = np.isin(self.known, hashes)
-            self.known, self.rows = self.known[keep], self.rows[keep]
+            used, self.row_of = np.unique(np.r_[0, self.row_of[keep]], return_inverse=True)
+            self.known, self.row_of, self.rows = self.known[keep], self.row_of[1:].astype(np.int32), self.rows[used]
         pieces = np.maximum(1, -(-(ends - starts - PIECE // 2) // (PIECE // 2)))
         owner = np.repeat(np.arange(len(hashes)), pieces)
         nth = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         index = (starts[owner] + nth * (PIECE // 2))[:, None] + np.arange(PIECE)
         letters = np.where(index < ends[owner][:, None], _letters(data[np.minimum(index, len(data) - 1)]), 0)
         values = np.maximum.reduceat(self.compare(letters), np.cumsum(pieces) - pieces)
-        known, rows = np.concatenate([self.known, hashes]), np.concatenate([self.rows, values])
+        like = values.any(axis=1)
+        row_of = np.where(like, len(self.rows) + np.cumsum(like) - 1, 0).astype(np.int32)
+        known, row_of = np.concatenate([self.known, hashes]), np.concatenate([self.row_of, row_of])
         order = np.argsort(known)
-        self.known, self.rows = known[order], rows[order]
+        self.known, self.row_of, self.rows = known[order], row_of[order], np.concatenate([self.rows, values[like]])
 
 
 def _joined_letters(words: Words) -> Words:
@@ -187,10 +215,15 @@ def _landmark_words(rows: DataFrame, rule: ToxicityRule) -> list[str]:
     A word that resembles a better one is passed over, so that every landmark
     stands for another stem.
     """
-    words = rows.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
+    text = F.lower("text")
+    # Scripts without spaces are taken in pairs of characters.
+    pairs = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(f"([{UNSPACED}]{{2,}})")), lambda run: F.transform(
+        F.sequence(F.lit(1), F.length(run) - 1), lambda at: F.substring(run, at, F.lit(2)))))
+    found = F.concat(F.split(text, rf"[^\p{{L}}]+|[{UNSPACED}]+"), pairs)
+    words = rows.select("toxic", F.explode(F.array_distinct(found)).alias("word"))
     both = rows.agg(F.count("*"), F.sum("toxic")).first()
     n, toxic = both[0], both[1] or 0
-    counts = words.where(F.length("word").between(ORDER + 1, PIECE // 2)).groupBy("word").agg(
+    counts = words.where(F.length("word") > 1).groupBy("word").agg(
         F.count("*").alias("n"), F.sum("toxic").alias("k")).where(F.col("n") >= rule.min_documents)
 
     def part(observed, expected):
@@ -201,7 +234,7 @@ def _landmark_words(rows: DataFrame, rule: ToxicityRule) -> list[str]:
     best = counts.where((F.col("k") > F.col("n") * share) & (told >= rule.evidence)).orderBy(told.desc(), F.length("word"), "word").limit(rule.candidates)
     candidates = [row["word"] for row in best.collect()] if 0 < toxic < n else []
     chosen: list[str] = []
-    while candidates and len(chosen) < rule.landmarks:
+    while candidates:
         chosen.append(candidates[0])
         alike = Landmarks(chosen[-1:]).compare(_matrix(candidates))[:, 0] >= 0.4
         candidates = [word for word, near in zip(candidates, alike) if not near and word != chosen[-1]]
@@ -237,13 +270,31 @@ def _separate(profiles: np.ndarray, labels: np.ndarray, kernel: np.ndarray, cost
         if (now == active).all():
             break
         active = now
-    # Logistic calibration of the margin, by Newton's method.
-    margins, target, scale = np.c_[x @ w, np.ones(len(y))], (y + 1) / 2, np.array([1.0, 0.0])
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(margins @ scale, -30, 30)))
-        step = np.linalg.solve((margins * (p * (1 - p))[:, None]).T @ margins + 1e-3 * np.eye(2), margins.T @ (target - p) - 1e-3 * scale)
-        scale = scale + np.clip(step, -5, 5)
-    return np.r_[whiten @ w[:-2], w[-2]] * scale[0], float(w[-1] * scale[0] + scale[1])
+    slope, shift = calibrate(x @ w, labels > 0)
+    return np.r_[whiten @ w[:-2], w[-2]] * slope, float(w[-1] * slope + shift)
+
+
+def calibrate(margins: np.ndarray, positive: np.ndarray) -> tuple[float, float]:
+    """Slope and shift that turn margins into log-odds of the label.
+
+    Newton's method on the logistic loss; a step that would raise the loss is
+    halved, so it cannot diverge, and the slope is never negative.
+    """
+    x = np.c_[margins, np.ones(len(margins))]
+    sign, scale = np.where(positive, 1.0, -1.0), np.array([1.0, 0.0])
+
+    def loss(scale: np.ndarray) -> float:
+        return float(np.logaddexp(0, -sign * (x @ scale)).sum() + 5e-4 * scale @ scale)
+
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(x @ scale, -30, 30)))
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2), x.T @ (positive - p) - 1e-3 * scale)
+        while loss(scale + step) > loss(scale) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        if np.abs(step).max() <= 1e-9:
+            break
+        scale = scale + step
+    return max(float(scale[0]), 0.0), float(scale[1])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rule: ToxicityRule = ToxicityRule()) -> ToxicityModel:
@@ -288,6 +339,18 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``limit``, in one pass without a shuffle."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        landmarks = Landmarks(model.words) if model.words else None
+        for batch in batches:
+            for first, part in slices(texts_of(batch.column("text"))):
+                profiles = landmarks.profiles(part) if landmarks else np.zeros((len(part), 0))
+                yield batch.slice(first, len(part)).filter(pa.array(model.scores(profiles) < limit))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def _held_out(doc_id: str = "doc_id"):
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
 

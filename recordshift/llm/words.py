@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 # Texts are taken in slices of about this many bytes, which bounds a task's memory;
 # a single longer text makes a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 512 << 10
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)

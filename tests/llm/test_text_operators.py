@@ -262,3 +262,43 @@ def test_neighbours_reach_the_wanted_recall(spark):
         assert sorted(row.rank for row in found[query]) == list(range(1, 11))
     assert hits >= 0.9 * 300 and {row.vec_id for row in found[0]} == set(range(100, 110))
     assert learned_partitions.nearest_neighbours(table.limit(0), "vec_id % 100 = 0").count() == 0
+
+
+def _labelled_insults(spark, insults: list[str], n: int, seed: int):
+    """Made-up texts of 30 words; every third holds one of the made-up insults. Returns them and which are toxic."""
+    pick, rows = random.Random(seed), []
+    for i in range(n):
+        text = words(seed * 10_000 + i, 30)
+        if i % 3 == 0:
+            text[pick.randrange(30)] = insults[(i // 3) % len(insults)]
+        rows.append((i, " ".join(text), int(i % 3 == 0)))
+    return spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+
+
+@pytest.mark.parametrize("insults", [
+    ["".join(random.Random(k).choices("klmnopqrstuvwxyz", k=8)) for k in range(80)], ["zxq"], ["wortungsklumpen"], ["猪头"], ["天气猪头今天"]])
+def test_insults_of_any_number_length_and_script_are_learned(spark, insults):
+    known, new = _labelled_insults(spark, insults, 2400, 1), _labelled_insults(spark, insults, 900, 2)
+    model = toxicity.fit_toxicity(known.drop("toxic"), known.select("doc_id", "toxic"))
+    found = {row.doc_id: row.score >= 0.5 for row in toxicity.toxicity_scores(new, model).collect()}
+    assert sum(found[i] for i in range(0, 900, 3)) > 270 and sum(found[i] for i in range(900) if i % 3) < 12
+    kept = toxicity.without_toxic(new, model)
+    assert kept.columns == new.columns and {row.doc_id for row in kept.collect()} == {i for i, toxic in found.items() if not toxic}
+
+
+def test_calibration_cannot_diverge():
+    margins = np.r_[np.full(500, -1.0), np.full(20, 0.9), np.full(3, 40.0)]
+    slope, shift = toxicity.calibrate(margins, margins > 0)
+    assert slope > 0 and slope * 0.9 + shift > 0 > shift - slope
+
+
+def test_subsequence_kernel_matches_all_subsequences():
+    from itertools import combinations
+
+    pick = random.Random(8)
+    for _ in range(30):
+        a, b = ["".join(pick.choices("abc", k=pick.randint(3, 6))) for _ in range(2)]
+        plain = sum(0.5 ** (i[-1] - i[0] + 1 + j[-1] - j[0] + 1) for i in combinations(range(len(a)), 3) for j in combinations(range(len(b)), 3)
+                    if [a[k] for k in i] == [b[k] for k in j])
+        rows = [np.array([[ord(c) for c in word]], np.uint8) for word in (a, b)]
+        assert toxicity.subsequence_kernel(*rows)[0] == pytest.approx(plain, rel=1e-4)
