@@ -34,8 +34,7 @@ class ToxicityRule:
 
     At most ``training_rows`` labelled rows are learned from. Landmarks are chosen
     from the ``candidates`` most telling words of at least ``min_documents`` rows
-    whose log-likelihood ratio reaches ``evidence``; every one of them that resembles
-    no better one is taken. ``cost`` is what the support vector machine pays for an error.
+    whose log-likelihood ratio reaches ``evidence``; there are as many as the labels support. ``cost`` is what the support vector machine pays for an error.
     """
 
     training_rows: int = 10_000
@@ -144,6 +143,7 @@ class Landmarks:
         """Best resemblance of any word of each text to each landmark (0 for texts without words)."""
         words = _joined_letters(words_of(texts, SPACED))
         hashes, at = np.unique(words.hashes, return_index=True)
+        self._forget_others(hashes)
         new = ~np.isin(hashes, self.known, assume_unique=True)
         if new.any():
             self._learn(hashes[new], texts.data, words.starts[at[new]], words.ends[at[new]])
@@ -156,12 +156,15 @@ class Landmarks:
             result[text[starts]] = np.maximum.reduceat(self.rows[rows[like]], starts)
         return result
 
-    def _learn(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
-        """Compare words not met before and remember them (all are forgotten when they become too many)."""
+    def _forget_others(self, hashes: np.ndarray) -> None:
+        """When the memory is full, keep only the words asked for now."""
         if len(self.known) > 1_000_000 or self.rows.size > 8_000_000:
             keep = np.isin(self.known, hashes)
-            used, self.row_of = np.unique(np.r_[0, self.row_of[keep]], return_inverse=True)
-            self.known, self.row_of, self.rows = self.known[keep], self.row_of[1:].astype(np.int32), self.rows[used]
+            used, row_of = np.unique(np.r_[0, self.row_of[keep]], return_inverse=True)
+            self.known, self.row_of, self.rows = self.known[keep], row_of[1:].astype(np.int32), self.rows[used]
+
+    def _learn(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Compare words not met before and remember them."""
         pieces = np.maximum(1, -(-(ends - starts - PIECE // 2) // (PIECE // 2)))
         owner = np.repeat(np.arange(len(hashes)), pieces)
         nth = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
@@ -212,18 +215,18 @@ def _with_best(profiles: np.ndarray) -> np.ndarray:
 def _landmark_words(rows: DataFrame, rule: ToxicityRule) -> list[str]:
     """Words whose presence says most about the label, by the log-likelihood ratio.
 
-    A word that resembles a better one is passed over, so that every landmark
-    stands for another stem.
+    A word that resembles a better one is passed over, and so is a word that says
+    little about the texts without a better one: it may be a chance word of a toxic
+    text that was copied often. The more words are judged, the more it has to say.
     """
     text = F.lower("text")
     # Scripts without spaces are taken in pairs of characters.
     pairs = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(f"([{UNSPACED}]{{2,}})")), lambda run: F.transform(
         F.sequence(F.lit(1), F.length(run) - 1), lambda at: F.substring(run, at, F.lit(2)))))
-    found = F.concat(F.split(text, rf"[^\p{{L}}]+|[{UNSPACED}]+"), pairs)
-    words = rows.select("toxic", F.explode(F.array_distinct(found)).alias("word"))
+    texts = rows.select("toxic", F.array_distinct(F.concat(F.split(text, rf"[^\p{{L}}]+|[{UNSPACED}]+"), pairs)).alias("words"))
     both = rows.agg(F.count("*"), F.sum("toxic")).first()
     n, toxic = both[0], both[1] or 0
-    counts = words.where(F.length("word") > 1).groupBy("word").agg(
+    counts = texts.select("toxic", F.explode("words").alias("word")).where(F.length("word") > 1).groupBy("word").agg(
         F.count("*").alias("n"), F.sum("toxic").alias("k")).where(F.col("n") >= rule.min_documents)
 
     def part(observed, expected):
@@ -231,13 +234,20 @@ def _landmark_words(rows: DataFrame, rule: ToxicityRule) -> list[str]:
 
     share = toxic / max(n, 1)
     told = part(F.col("k"), F.col("n") * share) + part(F.col("n") - F.col("k"), F.col("n") * (1 - share))
-    best = counts.where((F.col("k") > F.col("n") * share) & (told >= rule.evidence)).orderBy(told.desc(), F.length("word"), "word").limit(rule.candidates)
-    candidates = [row["word"] for row in best.collect()] if 0 < toxic < n else []
-    chosen: list[str] = []
-    while candidates:
-        chosen.append(candidates[0])
-        alike = Landmarks(chosen[-1:]).compare(_matrix(candidates))[:, 0] >= 0.4
-        candidates = [word for word, near in zip(candidates, alike) if not near and word != chosen[-1]]
+    best = counts.where((F.col("k") > F.col("n") * share) & (told >= rule.evidence)).orderBy(told.desc(), F.length("word"), "word").limit(rule.candidates).select("word", told.alias("told")).collect() if 0 < toxic < n else []
+    candidates, evidence = [row["word"] for row in best], np.array([row["told"] for row in best])
+    place = {word: j for j, word in enumerate(candidates)}
+    # One row per toxic text, of which there are ``training_rows`` at most.
+    held = texts.where("toxic = 1").select(F.array_intersect("words", F.lit(candidates)).alias("words")).collect() if candidates else []
+    has = np.zeros((len(held), len(candidates)), bool)
+    for i, row in enumerate(held):
+        has[i, [place[word] for word in row["words"]]] = True
+    letters, totals, left, chosen = _matrix(candidates), has.sum(axis=0), np.ones(len(candidates), bool), []
+    for j, word in enumerate(candidates):
+        if left[j]:
+            chosen.append(word)
+            left &= (Landmarks([word]).compare(letters)[:, 0] < 0.4) & (
+                evidence * (1 - has[has[:, j]].sum(axis=0) / totals) >= np.log(len(candidates)))
     return chosen
 
 
