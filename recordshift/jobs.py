@@ -339,6 +339,23 @@ def load_scan_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return m.added["scan_documents"].select(*SCAN_COLUMNS)
 
 
+def check_document_settings(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
+    """For every fixed setting of stored letters and scans, how many rows hold the expected value."""
+    m = _m(spark, source_dir, migration)
+    tables = _stored(m, {"letters": m.letters, "scan_documents": m.scans})
+    return docs.check_settings(tables["letters"], "letters", docs.letter_settings(m.cfg)).unionByName(
+        docs.check_settings(tables["scan_documents"], "scan_documents", docs.scan_settings(m.cfg)))
+
+
+def load_clinical_images(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
+    """Note images, radiographs and patient photos as new letters and scans, after the attached documents."""
+    m = _m(spark, source_dir, migration)
+    common = ["id", "patient_id", "description", "category_id", "document_date", "src_file_id", "src_hash"]
+    letters = m.clinical_images["letters"].withColumnRenamed("letter_category_id", "category_id").select(F.lit("letter").alias("kind"), *common)
+    scans = m.clinical_images["scan_documents"].withColumnRenamed("scan_category_id", "category_id").select(F.lit("scan").alias("kind"), *common)
+    return letters.unionByName(scans).join(m.clinical_manifests.select("kind", "id", "target_file"), ["kind", "id"])
+
+
 def plan_document_copies(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
     """Source and target path of every manifest document."""
     return _m(spark, source_dir, migration).copy_plan()
@@ -347,13 +364,13 @@ def plan_document_copies(spark: SparkSession, source_dir: str, migration: Migrat
 def copy_workload_by_shard(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
     """Copy work per source shard folder: copies, distinct sources, bytes, missing."""
     m = _m(spark, source_dir, migration)
-    return docs.copy_workload(m.manifests, m.listing, m.cfg.source_root, m.cfg.target_root)
+    return docs.copy_workload(m.manifests, m.listing, m.cfg.source_root)
 
 
 def patient_document_volume(spark: SparkSession, source_dir: str, migration: Migration | None = None) -> DataFrame:
     """Letters, scans and bytes to copy per migrated patient with documents."""
     m = _m(spark, source_dir, migration)
-    return docs.patient_volume(m.manifests, m.listing, m.cfg.source_root, m.cfg.target_root)
+    return docs.patient_volume(m.manifests, m.listing, m.cfg.source_root)
 
 
 def shared_content_files(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -40,6 +40,8 @@ class MigrationConfig:
     letter_status: int = 3
     scan_file_extension: str = ".pdf"
     scan_status: int = 4
+    # Whether a whole run also migrates note images, radiographs and patient photos.
+    clinical_images: bool = False
     # Roots of the attachment store and of the patients' document folders.
     source_root: str = "/data/attachments"
     # Files are copied in chunks of at most this size; a stopped run repeats one chunk at most.

@@ -24,7 +24,7 @@ from recordshift.operators.joins import crosswalk, join_roles, lookup_id, new_ro
 from recordshift.operators.keys import assign_ids, max_id, running_total
 from recordshift.operators.tables import ensure_members, union_tagged
 from recordshift.plans.config import MigrationConfig
-from recordshift.sources.target import TARGET_SCHEMAS
+from recordshift.sources.target import LETTER_SETTINGS, SCAN_SETTINGS, TARGET_SCHEMAS
 
 Source = Mapping[str, DataFrame]
 
@@ -263,6 +263,28 @@ def category_rows(new: DataFrame, kind: str, cfg: MigrationConfig) -> DataFrame:
     return align(rows, TARGET_SCHEMAS[f"{kind}_categories"])
 
 
+def letter_settings(cfg: MigrationConfig) -> dict[str, int | str]:
+    """What every migrated letter holds."""
+    return {**_authors(cfg), "extension": cfg.letter_extension, "type": cfg.letter_type, "status": cfg.letter_status, **LETTER_SETTINGS}
+
+
+def scan_settings(cfg: MigrationConfig) -> dict[str, int | str]:
+    """What every migrated scan holds."""
+    return {**_authors(cfg), "file_extension": cfg.scan_file_extension, "status": cfg.scan_status, **SCAN_SETTINGS}
+
+
+def _authors(cfg: MigrationConfig) -> dict[str, int]:
+    return {"doctor_id": cfg.doctor_id, "created_user_id": cfg.user_id, "updated_user_id": cfg.user_id}
+
+
+def check_settings(documents: DataFrame, table: str, settings: Mapping[str, int | str]) -> DataFrame:
+    """For each setting, how many rows ``documents`` has and how many hold the expected value (NULL never does)."""
+    counts = documents.agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c) == F.lit(v)).alias(f"_rs_{c}") for c, v in settings.items()])
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(str(v)).alias("expected"), F.col("rows"), F.col(f"_rs_{c}").alias("matching"))
+                        for c, v in settings.items()])
+    return counts.select(F.lit(table).alias("table_name"), F.inline(entries))
+
+
 def _document_base(manifest: DataFrame, target: DataFrame, categories: DataFrame, category_col: str, cfg) -> DataFrame:
     fresh = new_rows(manifest, target, {"attached_file_id": "src_file_id", "hash": "src_hash"})
     fresh = lookup_id(fresh, categories, F.col("source_table"), "name", "id", category_col)
@@ -275,9 +297,6 @@ def _document_base(manifest: DataFrame, target: DataFrame, categories: DataFrame
         "document_date",
         F.col("attached_file_id").alias("src_file_id"),
         F.col("hash").alias("src_hash"),
-        F.lit(cfg.doctor_id).cast("long").alias("doctor_id"),
-        F.lit(cfg.user_id).cast("long").alias("created_user_id"),
-        F.lit(cfg.user_id).cast("long").alias("updated_user_id"),
         ts.alias("created_at"),
         ts.alias("updated_at"),
     )
@@ -286,7 +305,7 @@ def _document_base(manifest: DataFrame, target: DataFrame, categories: DataFrame
 def load_letters(manifest: DataFrame, letters: DataFrame, categories: DataFrame, cfg: MigrationConfig) -> DataFrame:
     """Letter manifest rows not yet loaded, with category, patient, date and fixed letter settings."""
     rows = _document_base(manifest, letters, categories, "letter_category_id", cfg).withColumns(
-        {"extension": F.lit(cfg.letter_extension), "type": F.lit(cfg.letter_type), "status": F.lit(cfg.letter_status)}
+        {name: F.lit(value) for name, value in letter_settings(cfg).items()}
     )
     return align(rows, TARGET_SCHEMAS["letters"])
 
@@ -294,7 +313,7 @@ def load_letters(manifest: DataFrame, letters: DataFrame, categories: DataFrame,
 def load_scans(manifest: DataFrame, scans: DataFrame, categories: DataFrame, cfg: MigrationConfig) -> DataFrame:
     """Scan manifest rows not yet loaded, with category, patient, date and fixed scan settings."""
     rows = _document_base(manifest, scans, categories, "scan_category_id", cfg).withColumns(
-        {"file_extension": F.lit(cfg.scan_file_extension), "status": F.lit(cfg.scan_status), "visible": F.lit(1)}
+        {name: F.lit(value) for name, value in scan_settings(cfg).items()}
     )
     return align(rows, TARGET_SCHEMAS["scan_documents"])
 
@@ -329,11 +348,9 @@ def _stored_sizes(listing: DataFrame, source_root: str) -> DataFrame:
     )
 
 
-def copy_workload(manifests: DataFrame, listing: DataFrame, source_root: str, target_root: str) -> DataFrame:
+def copy_workload(manifests: DataFrame, listing: DataFrame, source_root: str) -> DataFrame:
     """Per shard: planned copies, distinct sources, bytes of stored sources and missing sources."""
-    plan = copy_plan(manifests, source_root, target_root).join(
-        manifests.select("kind", "id", shard_of("hash").alias("shard")), ["kind", "id"]
-    )
+    plan = manifests.select(sharded_path(source_root, "hash").alias("source_path"), shard_of("hash").alias("shard"))
     sizes = _stored_sizes(listing, source_root)
     j = plan.join(sizes, plan["source_path"] == sizes["_rs_src"], "left")
     return j.groupBy("shard").agg(
@@ -344,11 +361,9 @@ def copy_workload(manifests: DataFrame, listing: DataFrame, source_root: str, ta
     )
 
 
-def patient_volume(manifests: DataFrame, listing: DataFrame, source_root: str, target_root: str) -> DataFrame:
+def patient_volume(manifests: DataFrame, listing: DataFrame, source_root: str) -> DataFrame:
     """Per migrated patient with documents: letters, scans and bytes to copy."""
-    plan = copy_plan(manifests, source_root, target_root).join(
-        manifests.select("kind", "id", "tgt_patient_id"), ["kind", "id"]
-    )
+    plan = manifests.select("kind", "tgt_patient_id", sharded_path(source_root, "hash").alias("source_path"))
     sizes = _stored_sizes(listing, source_root)
     j = plan.join(sizes, plan["source_path"] == sizes["_rs_src"], "left")
     return j.groupBy("tgt_patient_id").agg(

@@ -192,8 +192,16 @@ class Migration:
 
     @cached_property
     def patient_contacts(self) -> DataFrame:
-        return self._next("05_patient_contacts", "patient_contact_details", lambda: people.load_patient_contacts(
-            self.src, self.initial["patient_contact_details"], self.patient_ids, self.contacts, self.cfg))
+        """All patient links. In a whole run, new ones have their primary flags; earlier links keep theirs."""
+
+        def load() -> DataFrame:
+            earlier = self.initial["patient_contact_details"]
+            new = people.load_patient_contacts(self.src, earlier, self.patient_ids, self.contacts, self.cfg)
+            if self.store is None:
+                return new
+            return people.set_primary_contacts(earlier.unionByName(new), self.cfg).join(new.select("id"), "id", "left_semi")
+
+        return self._next("05_patient_contacts", "patient_contact_details", load)
 
     @cached_property
     def unresolved_links(self) -> DataFrame:
@@ -201,15 +209,7 @@ class Migration:
 
     @cached_property
     def primary_contacts(self) -> DataFrame:
-        """The patient links with their primary flags; new links never take the flag from earlier ones."""
-        if self.store is None:
-            return people.set_primary_contacts(self.patient_contacts, self.cfg)
-
-        def flagged() -> DataFrame:
-            links = people.set_primary_contacts(self.patient_contacts, self.cfg)
-            return links.join(self.added["patient_contact_details"].select("id"), "id", "left_semi")
-
-        return self._next("06_primary_contacts", "patient_contact_details", flagged)
+        return people.set_primary_contacts(self.patient_contacts, self.cfg)
 
     # -- schedule ------------------------------------------------------------
 
@@ -283,14 +283,48 @@ class Migration:
         return self._next("12_scans", "scan_documents", lambda: docs.load_scans(
             self.manifest("scan"), self.initial["scan_documents"], self.scan_categories, self.cfg))
 
+    @property
+    def takes_clinical_images(self) -> bool:
+        return self.cfg.clinical_images and self.has("clinical_image")
+
+    @cached_property
+    def clinical_manifests(self) -> DataFrame:
+        """Manifest rows of the clinical images, numbered after the attached documents."""
+
+        def build() -> dict[str, DataFrame]:
+            catalog = docs.clinical_image_catalog(self.src)
+            return {"clinical_manifests": docs.document_manifests(
+                docs.classify(catalog), docs.reconcile(catalog, self.listing), self.patient_ids, self.letters, self.scans)}
+
+        return self.keep("13_clinical_images", ["clinical_manifests"], build)["clinical_manifests"]
+
+    @cached_property
+    def clinical_images(self) -> dict[str, DataFrame]:
+        """New letters, scans and categories for the clinical images."""
+        names = ["letter_categories", "scan_categories", "letters", "scan_documents"]
+
+        def load() -> dict[str, DataFrame]:
+            manifests = self.clinical_manifests
+            new = docs.new_categories(manifests, self.letter_categories, self.scan_categories)
+            letter_types, scan_types = [docs.category_rows(new, kind, self.cfg) for kind in ("letter", "scan")]
+            letters = docs.load_letters(manifests.where("kind = 'letter'"), self.letters, self.letter_categories.unionByName(letter_types), self.cfg)
+            scans = docs.load_scans(manifests.where("kind = 'scan'"), self.scans, self.scan_categories.unionByName(scan_types), self.cfg)
+            return {f"{name}__added": rows for name, rows in zip(names, (letter_types, scan_types, letters, scans))}
+
+        kept = self.keep("13_clinical_images", [f"{name}__added" for name in names], load)
+        return {name: kept[f"{name}__added"] for name in names}
+
     def copy_plan(self) -> DataFrame:
-        return docs.copy_plan(self.manifests, self.cfg.source_root, self.cfg.target_root)
+        manifests = self.manifests.unionByName(self.clinical_manifests) if self.takes_clinical_images else self.manifests
+        return docs.copy_plan(manifests, self.cfg.source_root, self.cfg.target_root)
 
     # -- whole run -----------------------------------------------------------
 
     def run(self) -> None:
         """Take every step in dependency order."""
-        for step in ("titles", "company_load", "contacts", "patients", "primary_contacts", "descriptions", "appointments", "surgeries",
+        for step in ("titles", "company_load", "contacts", "patients", "patient_contacts", "descriptions", "appointments", "surgeries",
                      "manifests", "letter_categories", "scan_categories", "letters", "scans", "insurance_plans", "hospitals",
                      "contact_types", "procedures"):
             getattr(self, step)
+        if self.takes_clinical_images:
+            self.clinical_images

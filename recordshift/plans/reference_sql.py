@@ -616,3 +616,53 @@ GROUP BY a.t, a.c, b.t, b.c
 
 
 DISCOVERED_REFERENCES_SQL = _references_sql()
+
+# New letters and scans of clinical images, after those of attached documents.
+LOADED_IMAGES_SQL = MIGRATION_CTES + f"""
+, images AS ({CLINICAL_IMAGES_SQL}),
+named AS (
+    SELECT i.*, p.id AS patient_id,
+           coalesce(nullif(CASE WHEN trim(i.filename) = '' OR i.filename IS NULL THEN ''
+                                ELSE lower(regexp_extract(i.filename, '(?s)[^.].*(\\.[^.]*)$', 1)) END, ''), '.png') AS ext
+    FROM images i JOIN patients p ON i.src_patient_id = p.src_patient_id
+    WHERE i.hash IN (SELECT base_name FROM listing)
+),
+kinds AS (
+    SELECT *, CASE WHEN ext IN ('.pdf', '.jpg', '.jp2', '.jpeg', '.png', '.tif', '.tiff', '.html', '.htm', '.dcm') THEN 'scan' ELSE 'letter' END AS kind
+    FROM named
+),
+fresh AS (
+    SELECT * FROM kinds k WHERE NOT EXISTS (
+        SELECT 1 FROM manifests m WHERE m.kind = k.kind AND m.attached_file_id = k.attached_file_id AND m.hash = k.hash)
+),
+types AS (
+    SELECT kind, source_table, (SELECT count(*) FROM categories c WHERE c.kind = f.kind) + row_number() OVER (PARTITION BY kind ORDER BY source_table) AS category_id
+    FROM (SELECT DISTINCT kind, source_table FROM fresh) f
+),
+numbered AS (
+    SELECT f.*, (SELECT count(*) FROM manifests m WHERE m.kind = f.kind) + row_number() OVER (
+        PARTITION BY kind ORDER BY attached_file_id, patient_id, source_table, document_date NULLS FIRST, filename NULLS FIRST) AS id
+    FROM fresh f
+)
+SELECT kind, id, patient_id, filename AS description, category_id, document_date, attached_file_id AS src_file_id, hash AS src_hash,
+       id || ext AS target_file
+FROM numbered JOIN types USING (kind, source_table)
+"""
+
+
+def _settings_sql() -> str:
+    from recordshift.plans import documents
+    from recordshift.plans.config import DEFAULT_CONFIG
+
+    tables = {"letters": ("letter", documents.letter_settings), "scan_documents": ("scan", documents.scan_settings)}
+    rows = [f"('{table}', '{column}', '{value}', '{kind}')"
+            for table, (kind, settings) in tables.items() for column, value in settings(DEFAULT_CONFIG).items()]
+    return MIGRATION_CTES + f"""
+SELECT table_name, column_name, expected, n AS "rows", n AS matching
+FROM (VALUES {", ".join(rows)}) s(table_name, column_name, expected, kind)
+JOIN (SELECT k AS kind, (SELECT count(*) FROM manifests m WHERE m.kind = k) AS n FROM (VALUES ('letter'), ('scan')) t(k)) c USING (kind)
+"""
+
+
+# Every fixed setting of letters and scans, held by all of their rows.
+DOCUMENT_SETTINGS_SQL = _settings_sql()

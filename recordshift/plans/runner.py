@@ -10,12 +10,14 @@ these, so running again adds only what is new in the source.
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordshift.operators.profile import schema_matches
+from recordshift.operators.profile import Reference, reference_report, schema_matches
 from recordshift.plans import documents as docs
 from recordshift.plans.config import MigrationConfig
 from recordshift.plans.migration import MIGRATED_TABLES, Migration
@@ -50,6 +52,7 @@ def run_migration(
     cfg: MigrationConfig,
     on_write=None,
     copy: bool = True,
+    source: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Run (or resume) the migration under ``target_root``; report rows added and totals per table.
 
@@ -57,6 +60,7 @@ def run_migration(
     patient contacts and their quarantine, primary flags, appointments,
     surgeries, manifests (stored and as CSV files), categories, letters, scans
     and file copies with their status table. ``target_tables`` reads the result.
+    ``source`` gives the source tables where they are not just those in ``source_dir``.
     """
     check_schemas(spark, source_dir)
     root, tables = TargetStore(spark, target_root), target_tables(spark, target_root)
@@ -66,7 +70,7 @@ def run_migration(
     store = TargetStore(spark, f"{root.root}/{runs[-1]}")
     before = _rows_before(store, tables)
 
-    m = Migration(spark, source_dir, cfg, target=tables, store=store, on_write=on_write)
+    m = Migration(spark, source_dir, cfg, target=tables, store=store, source=source, on_write=on_write)
     m.run()
     m.keep("05_patient_contacts", ["unresolved_patient_links"], lambda: {"unresolved_patient_links": m.unresolved_links})
     for kind in KINDS:
@@ -77,10 +81,10 @@ def run_migration(
         m.keep("13_copy", ["copy_status"], lambda: {"copy_status": _copied_in_chunks(store, m, cfg)})
 
     for table in TARGET_SCHEMAS:
-        if (whole := _last_step(store, table)) is not None:
-            tables.replace(table, spark.read.parquet(whole))
-        elif (added := _last_step(store, f"{table}__added")) is not None:
-            tables.put(table, spark.read.parquet(added))
+        if whole := _steps(store, table):
+            tables.replace(table, spark.read.parquet(whole[-1]))
+        elif added := _steps(store, f"{table}__added"):
+            tables.put(table, spark.read.parquet(*added))
     if on_write is not None:
         on_write("14_final", FINAL_MARKER)
     after = {table: tables[table].count() for table in MIGRATED_TABLES}
@@ -94,6 +98,43 @@ def target_tables(spark: SparkSession, target_root: str) -> StoredTables:
     return StoredTables(spark, f"{target_root.rstrip('/')}/tables")
 
 
+# Columns of target tables that hold ids of other target tables.
+TARGET_REFERENCES = {
+    "contacts": {"title_id": "titles", "contact_type_id": "contact_types"},
+    "patients": {"title_id": "titles", "primary_insurance_company_id": "insurance_companies"},
+    **{name: {"patient_id": "patients"} for name in ("medical_histories", "personal_histories", "episodes", "surgeries")},
+    "patient_contact_details": {"patient_id": "patients", "contact_id": "contacts", "contact_type_id": "contact_types"},
+    "appointments": {"patient_id": "patients", "appointment_description_id": "appointment_descriptions"},
+    "procedures": {"appointment_description_id": "appointment_descriptions"},
+    "appointment_description_procedures": {"appointment_description_id": "appointment_descriptions", "procedure_id": "procedures"},
+    "letters": {"patient_id": "patients", "letter_category_id": "letter_categories"},
+    "scan_documents": {"patient_id": "patients", "scan_category_id": "scan_categories"},
+}
+
+
+class BrokenReference(RuntimeError):
+    """A target row refers to a row that does not exist."""
+
+
+def key_report(tables: StoredTables) -> DataFrame:
+    """Rows, nulls and distinct values of every id and reference in the target.
+
+    Raises ``BrokenReference`` if a reference names no row of its table.
+    """
+    references = [Reference(f"{name}.{column}", name, column, to, "id") for name, columns in TARGET_REFERENCES.items() for column, to in columns.items()]
+    stored = {name: tables[name] for name in TARGET_SCHEMAS}
+    broken = [row.reference for row in reference_report(tables.spark, stored, references).where("dangling > 0").collect()]
+    if broken:
+        raise BrokenReference(", ".join(broken))
+    reports = []
+    for name, rows in stored.items():
+        columns = ["id", *TARGET_REFERENCES.get(name, {})]
+        counts = F.array(*[F.struct(F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("rows"), F.count_if(F.col(c).isNull()).alias("nulls"),
+                                    F.count_distinct(F.col(c)).alias("distinct_values")) for c in columns])
+        reports.append(rows.agg(counts.alias("counts")).select(F.lit(name).alias("table_name"), F.inline("counts")))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def _rows_before(store: TargetStore, tables: StoredTables) -> dict[str, int]:
     """Rows per table when the run began; a new target first gets the rows that every target holds."""
     text = store.get_text(START_MARKER)
@@ -119,7 +160,6 @@ def _copied_in_chunks(store: TargetStore, m: Migration, cfg: MigrationConfig) ->
         literal_table(m.spark, [], T.StructType.fromDDL(COPY_SCHEMA)))
 
 
-def _last_step(store: TargetStore, table: str) -> str | None:
-    """What the run's last step stored for ``table``."""
-    steps = [path for step in store.list_folders(f"{store.root}/{table}") if (path := store.committed(table, step)) is not None]
-    return steps[-1] if steps else None
+def _steps(store: TargetStore, table: str) -> list[str]:
+    """What the run's steps stored for ``table``, in their order."""
+    return [path for step in store.list_folders(f"{store.root}/{table}") if (path := store.committed(table, step)) is not None]

@@ -24,6 +24,24 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
 
 _AUDIT = (("created_user_id", _L), ("updated_user_id", _L), ("created_at", _TS), ("updated_at", _TS))
 
+# Fixed settings of migrated letters and scans that the target application expects.
+LETTER_SETTINGS = {
+    "verified": 1, "completed": 1, "active": 1, "visible": 1, "available_editor_id": 2, "patient_communication": "", "from_where": "",
+    "mail_flag": 0, "sms_flag": 0, "fax_flag": 0, "letter_flag": 0, "is_word_close": 0, "new": 0, "printed": 0, "removed": 0,
+    "external_id": 0, "workflow_state_id": 0, "clinic_workflow_id": 0, "ngupload": 0, "add_from_letter": 0, "temp_status": 0,
+    "dictate_it_key": 0, "followup": 0, "dictate_it_followup": 0, "from_dictate_it": 0, "skip_printtray": 0, "emailed": 0,
+    "deleted_user_id": 0, "finalize": 0,
+}
+SCAN_SETTINGS = {
+    "visible": 1, "file_path": "", "patient_communication": "", "mail_flag": 0, "sms_flag": 0, "fax_flag": 0, "letter_flag": 0,
+    "is_imported": 0, "ngupload": 0, "deleted_user_id": 0,
+}
+
+
+def _settings(settings: dict[str, int | str]) -> list[tuple[str, T.DataType]]:
+    return [(name, _S if isinstance(value, str) else _I) for name, value in settings.items()]
+
+
 # Nullable source-id columns that record where each migrated row came from.
 LINEAGE_COLUMNS: dict[str, dict[str, T.DataType]] = {
     "insurance_companies": {"src_insurance_id": _L},
@@ -108,11 +126,11 @@ BASE_SCHEMAS: dict[str, T.StructType] = {
     ),
     "letters": _schema(
         ("id", _L), ("patient_id", _L), ("description", _S), ("letter_category_id", _L), ("document_date", _D),
-        ("extension", _S), ("type", _S), ("status", _I), ("doctor_id", _L), *_AUDIT,
+        ("extension", _S), ("type", _S), ("status", _I), ("doctor_id", _L), *_settings(LETTER_SETTINGS), *_AUDIT,
     ),
     "scan_documents": _schema(
         ("id", _L), ("patient_id", _L), ("description", _S), ("scan_category_id", _L), ("document_date", _D),
-        ("file_extension", _S), ("status", _I), ("doctor_id", _L), ("visible", _I), *_AUDIT,
+        ("file_extension", _S), ("status", _I), ("doctor_id", _L), *_settings(SCAN_SETTINGS), *_AUDIT,
     ),
 }
 

@@ -56,6 +56,8 @@ CASES = {
     "load_procedures": sql.PROCEDURES_SQL,
     "link_appointment_descriptions": sql.LINKED_DESCRIPTIONS_SQL,
     "catalog_clinical_images": sql.CLINICAL_IMAGES_SQL,
+    "load_clinical_images": sql.LOADED_IMAGES_SQL,
+    "check_document_settings": sql.DOCUMENT_SETTINGS_SQL,
     "discover_references": sql.DISCOVERED_REFERENCES_SQL,
 }
 
