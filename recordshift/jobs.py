@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordshift.operators.changes import changed_rows
 from recordshift.operators.references import shared_keys
 from recordshift.operators.profile import Reference, column_profile, reference_report, schema_matches, table_summary
 from recordshift.operators.search import INTEGER_TYPES, TEXT_TYPES, find_value
@@ -384,6 +385,25 @@ def store_debris_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return docs.store_debris(list_file_store(spark, source_dir))
 
 
+# Columns that follow from the target or from other tables, not from a row's own source.
+_DERIVED_COLUMNS = {"id", "title_id", "patient_id", "contact_type_id", "appointment_description_id", "primary_insurance_company_id"}
+
+
+def changed_since_migration(loaded: Migration, now: Migration) -> DataFrame:
+    """Contacts, patients and appointments whose source has changed or vanished since they were loaded.
+
+    A later migration skips them, so they need a decision before go-live.
+    """
+    tables = {"contacts": (load_contacts, "src_referral_id"), "patients": (load_patients, "src_patient_id"),
+              "appointments": (load_appointments, "src_appointment_id")}
+    found = []
+    for name, (load, lineage) in tables.items():
+        before, after = [load(m.spark, "", m) for m in (loaded, now)]
+        columns = [c for c in before.columns if c not in _DERIVED_COLUMNS and c != lineage]
+        found.append(changed_rows(before, after, lineage, columns).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, found)
+
+
 # ---------------------------------------------------------------- search and checks
 
 

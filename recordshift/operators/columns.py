@@ -66,31 +66,40 @@ def recode(col: str | Column, mapping: Mapping[object, object], default: object
     return expr.otherwise(F.lit(default))
 
 
+def _conversions(df: DataFrame, schema: T.StructType) -> dict[str, tuple[Column, Column]]:
+    """Per column of ``schema``: its value in that type, and whether it has one but cannot be converted exactly."""
+    found = {}
+    for field in schema.fields:
+        if field.name not in df.columns:
+            found[field.name] = F.lit(None).cast(field.dataType), F.lit(False)
+            continue
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.DateType, T.TimestampType, T.TimestampNTZType)) and df.schema[field.name].dataType == T.StringType():
+            value = F.when(~F.startswith(F.ltrim(value), F.lit("0000-00-00")), value)
+        cast = value.try_cast(field.dataType)
+        bad = value.isNotNull() & cast.isNull()
+        if isinstance(field.dataType, T.DecimalType):  # further digits would be rounded away
+            bad = bad | F.coalesce(value.try_cast(T.DecimalType(38, 18)) != cast, F.lit(False))
+        found[field.name] = cast, bad
+    return found
+
+
+REJECTED = "rejected"
+
+
 def conform(df: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """Cast to ``schema`` in its column order; return (good rows, uncastable rows).
+    """Cast to ``schema`` in its column order; return (good rows, rejected rows).
 
-    A value that does not convert is not silently nulled: its row goes to the
-    second frame with the original values, so nothing is written half-typed.
+    A row with a value that does not convert exactly is not altered: it goes to the
+    second frame with its original values and ``rejected``, the (column_name, value) pairs at fault.
     Missing columns are added as NULL, and so are zero dates (``0000-00-00``).
     """
-    casts, bad = [], []
-    for field in schema.fields:
-        if field.name in df.columns:
-            src = F.col(field.name)
-            if isinstance(field.dataType, (T.DateType, T.TimestampType, T.TimestampNTZType)) and df.schema[field.name].dataType == T.StringType():
-                src = F.when(~F.startswith(F.ltrim(src), F.lit("0000-00-00")), src)
-            cast = src.try_cast(field.dataType)
-            casts.append(cast.alias(field.name))
-            bad.append(src.isNotNull() & cast.isNull())
-        else:
-            casts.append(F.lit(None).cast(field.dataType).alias(field.name))
-    any_bad = F.lit(False)
-    for b in bad:
-        any_bad = any_bad | b
-    flagged = df.withColumn("_rs_bad", any_bad)
-    good = flagged.where(~F.col("_rs_bad")).select(*casts)
-    rejected = flagged.where(F.col("_rs_bad")).drop("_rs_bad")
-    return good, rejected
+    found = _conversions(df, schema)
+    faults = F.filter(F.array(*[F.when(bad, F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value")))
+                                for c, (_, bad) in found.items() if c in df.columns]), lambda fault: fault.isNotNull())
+    flagged = df.withColumn(REJECTED, faults)
+    good = flagged.where(F.size(REJECTED) == 0).select(*[cast.alias(c) for c, (cast, _) in found.items()])
+    return good, flagged.where(F.size(REJECTED) > 0)
 
 
 def align(df: DataFrame, schema: T.StructType) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from recordshift.operators.changes import changed_rows
 from recordshift.operators.joins import new_rows
 from recordshift.operators.keys import assign_ids, flag_first, max_id
 from recordshift.operators.profile import Reference, column_profile, reference_report
@@ -176,3 +177,12 @@ def test_union_vocabulary_roles_and_reload(spark):
     other = spark.createDataFrame([(5, 70), (5, 60)], "src long, id long")
     upd = update_from(target, other, {"src": "src"}, {"name": "id"}, guard=F.col("id") > 1)
     assert {tuple(r) for r in upd.collect()} == {(1, "hand", None), (2, "60", 5), (3, "old2", 6)}
+
+
+def test_changed_rows_name_their_columns(spark):
+    schema = "k long, a string, b int"
+    loaded = spark.createDataFrame([(1, "x", 1), (2, "x", None), (3, "x", 3), (None, "own", 0), (4, None, 4)], schema)
+    now = spark.createDataFrame([(1, "x", 1), (2, "y", 2), (4, None, 5), (9, "new", 9)], schema)
+    found = changed_rows(loaded, now, "k", ["b", "a"])
+    assert {tuple(row) for row in found.collect()} == {(2, "changed", "a,b"), (3, "gone", None), (4, "changed", "b")}
+    assert changed_rows(loaded, loaded, "k", ["a", "b"]).count() == 0
