@@ -247,13 +247,13 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 1
     as a whole. All other texts, nulls included, stay as they are.
     """
     hits = benchmark_hits(docs, benchmark, window).where("size(hit_spans) > 0").select(
-        F.col("doc_id").alias("hit_doc_id"), "n_words", "hit_spans")
-    found = docs.join(hits, F.col("doc_id").cast("long") == F.col("hit_doc_id"), "left").drop("hit_doc_id")
+        F.col("doc_id").alias("_hit_doc_id"), F.col("n_words").alias("_n_words"), F.col("hit_spans").alias("_hit_spans"))
+    found = docs.join(hits, F.col("doc_id").cast("long") == F.col("_hit_doc_id"), "left").drop("_hit_doc_id")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             changed, dropped = {}, set()
-            counts, hit_spans = batch.column("n_words"), batch.column("hit_spans")
+            counts, hit_spans = batch.column("_n_words"), batch.column("_hit_spans")
             for row in np.flatnonzero(hit_spans.is_valid().to_numpy(zero_copy_only=False)).tolist():
                 spans = _united((span["first"], span["last"]) for span in hit_spans[row].as_py())
                 if sum(end - start for start, end in spans) > max_coverage * counts[row].as_py():

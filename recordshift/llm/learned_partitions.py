@@ -142,10 +142,10 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 def nearest_neighbours(vectors: DataFrame, is_query: str, count: int = 10, rule: PartitionRule = PartitionRule()) -> DataFrame:
     """The nearest found vectors of every query, by Euclidean distance.
 
-    ``vectors`` has a unique integer ``vec_id`` and an ``embedding`` (numbers, one
-    length throughout); further columns are ignored. ``is_query`` is an SQL
-    condition on ``vec_id``. Vectors that are null, zero, or hold a null or a
-    non-finite number take no part.
+    ``vectors`` has a unique integer ``vec_id`` and an ``embedding`` (numbers);
+    further columns are ignored. ``is_query`` is an SQL condition on ``vec_id``.
+    Vectors that are null, zero, hold a null or a non-finite number, or differ in
+    length from most others take no part.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the distance in double
     precision; a query's own row is left out and equal distances rank by
@@ -154,6 +154,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, count: int = 10, rule:
     """
     spark = vectors.sparkSession
     rows = _usable(vectors)
+    rows = rows.where(F.size("embedding") == (rows.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 0))
     nth = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     distinct = rows.withColumn("nth", nth).where(F.col("nth") <= count + 1).groupBy("embedding").agg(
         F.array_sort(F.collect_list("vec_id")).alias("ids"))
@@ -193,6 +194,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, count: int = 10, rule:
             for query, vector, places in zip(queries.column("vec_id").to_pylist(), wanted, near):
                 distances = np.sqrt(((known[places] - vector) ** 2).sum(axis=1))
                 hits = sorted((float(d), i) for d, place in zip(distances, places) for i in ids[place] if i != query)
+                if len(places) < len(known) and (len(hits) < count or hits[count - 1][0] >= distances.max() * (1 - 1e-9)):
+                    # Vectors beyond those looked up may be as near as the last one taken.
+                    distances = np.sqrt(((known - vector) ** 2).sum(axis=1))
+                    last = np.partition(distances, len(places) - 1)[len(places) - 1] * (1 + 1e-9)
+                    places = np.flatnonzero(distances <= last)
+                    hits = sorted((float(distances[place]), i) for place in places for i in ids[place] if i != query)
                 found += [(query, i, d) for d, i in hits[:count]]
         query_ids, vec_ids, scores = zip(*found) if found else ([], [], [])
         return pa.table({"query_id": pa.array(query_ids, pa.int64()), "vec_id": pa.array(vec_ids, pa.int64()), "score": pa.array(scores, pa.float64())})

@@ -78,7 +78,8 @@ def _slots(targets: DataFrame, rule: MixRule) -> DataFrame:
     prime = F.get(F.array(*[F.lit(p) for p in _PRIMES]), F.pmod(F.xxhash64("source", "turn"), F.lit(len(_PRIMES))).cast("int"))
     shift = F.pmod(F.xxhash64("turn", "source"), F.greatest("n_full", F.lit(1)))
     # The last block may be short and comes last in every pass.
-    block = F.when(F.col("place") < F.col("n_full"), (F.col("place") * prime + shift) % F.greatest("n_full", F.lit(1))).otherwise(F.col("place"))
+    moved = (F.col("place").cast("decimal(20,0)") * prime + shift) % F.greatest("n_full", F.lit(1))  # no long overflows here
+    block = F.when(F.col("place") < F.col("n_full"), moved.cast("long")).otherwise(F.col("place"))
     return spread.select(
         F.pmod(F.xxhash64("source", "turn", "place"), F.col("n_shards")).cast("int").alias("shard"),
         "source", "turn", block.alias("block"),
@@ -141,14 +142,15 @@ def mixed_documents(docs: DataFrame, rule: MixRule = MixRule()) -> DataFrame:
     """
     sizes = _measured(docs)
     pieces = mixed_pieces(sizes, source_targets(sizes, rule), rule).groupBy("doc_id", "turn").agg(
-        F.array_sort(F.collect_list(F.struct("first_word", "n_words"))).alias("pieces"), F.sum("n_words").alias("n_taken"))
+        F.array_sort(F.collect_list(F.struct("first_word", "n_words"))).alias("_pieces"), F.sum("n_words").alias("_n_taken")).select(
+        F.col("doc_id").alias("_taken_id"), "_pieces", "_n_taken")
     words = F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     # White space before the first word makes an element of its own.
     lead = F.when(F.col("text").rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
-    cut = F.array_join(F.flatten(F.transform("pieces", lambda piece: F.slice(
+    cut = F.array_join(F.flatten(F.transform("_pieces", lambda piece: F.slice(
         words, (piece["first_word"] + 1 + lead).cast("int"), piece["n_words"].cast("int")))), "")
-    whole = F.col("n_taken") == word_count("text")
-    taken = docs.join(pieces.withColumnRenamed("doc_id", "taken_id"), F.col("doc_id") == F.col("taken_id"))
+    whole = F.col("_n_taken") == word_count("text")
+    taken = docs.join(pieces, F.col("doc_id") == F.col("_taken_id"))
     return taken.withColumn("text", F.when(whole, F.col("text")).otherwise(cut)).select(*docs.columns)
 
 

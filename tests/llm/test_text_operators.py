@@ -302,3 +302,38 @@ def test_subsequence_kernel_matches_all_subsequences():
                     if [a[k] for k in i] == [b[k] for k in j])
         rows = [np.array([[ord(c) for c in word]], np.uint8) for word in (a, b)]
         assert toxicity.subsequence_kernel(*rows)[0] == pytest.approx(plain, rel=1e-4)
+
+
+def test_equally_near_vectors_rank_by_id(spark):
+    # Vector 0 in the middle, 60 others around it at distance 1, and some that take no part.
+    rows = [(0, [5.0] * 60)] + [(i, [5.0 + (k == i - 1) for k in range(60)]) for i in range(60, 0, -1)]
+    odd = [(100, [1.0]), (101, None), (102, [0.0] * 60), (103, [float("nan")] * 60), (104, [None] * 60)]
+    vectors = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
+    found = learned_partitions.nearest_neighbours(vectors, "vec_id in (0, 100)").orderBy("query_id", "rank").collect()
+    assert [(row.query_id, row.vec_id, row.score) for row in found] == [(0, i, 1.0) for i in range(1, 11)]
+
+
+def test_columns_of_any_name_pass_through(spark):
+    text = " ".join(words(9, 40))
+    names = ["n_words", "hit_spans", "items", "turn", "pieces", "n_taken", "size", "target"]
+    docs = spark.createDataFrame([(1, text + " end", "a", *names), (2, "other words here", "a", *names)],
+                                 "doc_id long, text string, source string, " + ", ".join(f"{name} string" for name in names))
+    benchmark = spark.createDataFrame([("q", " ".join(text.split()[:12]))], "item_id string, text string")
+    cleaned = decontamination.remove_benchmark_text(docs, benchmark)
+    assert {row.doc_id: row.n_words for row in cleaned.collect()} == {1: "n_words", 2: "n_words"}
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns and {row.turn for row in mixed.collect()} == {"turn"}
+
+
+def test_the_whole_pipeline_runs(spark, tmp_path):
+    # Made-up corpus: copies, a benchmark passage, an insult known from labels, and odd rows.
+    passage = " ".join(words(70, 15))
+    rows = [(i, " ".join(words(i, 40)) + (" zorgblat" if i % 5 == 0 else "") + (f" {passage}" if i == 7 else ""), "en", f"s{i % 3}", 1) for i in range(200)]
+    rows += [(300, rows[1][1], "en", "s1", 1), (301, None, None, None, None), (302, "", "en", "s1", 0)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(150)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([("q1", passage)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    kept = {row.doc_id for row in found}
+    assert not any("zorgblat" in (row.text or "") or passage in (row.text or "") for row in found)
+    assert 300 not in kept and len(kept - {301, 302}) > 100 and all(row.shard is not None for row in found)
