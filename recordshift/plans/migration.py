@@ -219,17 +219,25 @@ class Migration:
         return self.keep("07_appointments", ["current_appointments"], lambda: {
             "current_appointments": schedule.current_appointments(self.src, schedule.SCHEDULE_COLUMNS)})["current_appointments"]
 
+    @cached_property
+    def appointment_keys(self) -> DataFrame:
+        """Id, patient and type of the current appointments, without reducing whole rows a second time."""
+        columns = ("appointment_id", "patient_id", "appointment_type_id")
+        if self.store is None:
+            return schedule.current_appointments(self.src, columns)
+        return self.current_appointments.select(*columns)
+
     @cached_property
     def appointments(self) -> DataFrame:
         """All appointments; new ones take the descriptions that the target had or this run loaded before them."""
         descriptions = self.__dict__.get("descriptions", self.initial["appointment_descriptions"])
         return self._next("07_appointments", "appointments", lambda: schedule.load_appointments(
-            self.current_appointments, self.initial["appointments"], self.patient_ids, descriptions, self.cfg))
+            self.current_appointments, self.initial["appointments"], self.patient_ids, descriptions, self.cfg, self.appointment_keys))
 
     @cached_property
     def surgeries(self) -> DataFrame:
         return self._next("08_surgeries", "surgeries", lambda: schedule.load_surgeries(
-            self.current_appointments, self.initial["surgeries"], self.patient_ids, self.cfg))
+            self.current_appointments, self.initial["surgeries"], self.patient_ids, self.cfg, self.appointment_keys))
 
     # -- documents -----------------------------------------------------------
 

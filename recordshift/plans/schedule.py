@@ -64,9 +64,26 @@ def _translate_patient(appts: DataFrame, patients: DataFrame) -> DataFrame:
     return appts.join(pw, appts["patient_id"] == pw["_rs_p"], "left").drop("_rs_p")
 
 
-def schedule_rows(current: DataFrame, patients: DataFrame, descriptions: DataFrame, cfg: MigrationConfig) -> DataFrame:
-    """Target appointment rows (without id) for current appointment versions."""
-    a = _translate_patient(current, patients)
+def _with_patient(current: DataFrame, keys: DataFrame, patients: DataFrame) -> DataFrame:
+    """Adds ``tgt_patient_id`` to current versions, looked up for their ``keys`` (appointment_id, patient_id).
+
+    Only the keys are dealt out by patient; the rows with their notes stay
+    where their appointment id puts them.
+    """
+    found = _translate_patient(keys.where(F.col("patient_id").isNotNull()), patients).where(F.col("tgt_patient_id").isNotNull())
+    found = found.select(F.col("appointment_id").alias("_rs_a"), "tgt_patient_id")
+    return current.join(found, current["appointment_id"] == found["_rs_a"], "left").drop("_rs_a")
+
+
+def schedule_rows(
+    current: DataFrame, patients: DataFrame, descriptions: DataFrame, cfg: MigrationConfig, keys: DataFrame | None = None
+) -> DataFrame:
+    """Target appointment rows (without id) for current appointment versions.
+
+    ``keys`` has the appointment_id and patient_id of the same versions, where
+    these can be had without the whole rows.
+    """
+    a = _with_patient(current, current if keys is None else keys, patients)
     dw = crosswalk(descriptions, "src_appointment_type_id").select(
         F.col("src_id").alias("_rs_t"), F.col("id").alias("appointment_description_id")
     )
@@ -88,11 +105,13 @@ def schedule_rows(current: DataFrame, patients: DataFrame, descriptions: DataFra
 
 
 def load_appointments(
-    current: DataFrame, appointments: DataFrame, patients: DataFrame, descriptions: DataFrame, cfg: MigrationConfig
+    current: DataFrame, appointments: DataFrame, patients: DataFrame, descriptions: DataFrame, cfg: MigrationConfig,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """New appointments (surgeries included), numbered after the target in source id order."""
-    rows = schedule_rows(current, patients, descriptions, cfg)
-    ids = new_ids(current.select(F.col("appointment_id").alias("src_appointment_id")), appointments, "src_appointment_id")
+    keys = current if keys is None else keys
+    rows = schedule_rows(current, patients, descriptions, cfg, keys)
+    ids = new_ids(keys.select(F.col("appointment_id").alias("src_appointment_id")), appointments, "src_appointment_id")
     return align(rows.join(ids, "src_appointment_id"), TARGET_SCHEMAS["appointments"])
 
 
@@ -131,10 +150,12 @@ def surgery_rows(current: DataFrame, patients: DataFrame, cfg: MigrationConfig)
     ).withColumns(_audit(cfg))
 
 
-def load_surgeries(current: DataFrame, surgeries: DataFrame, patients: DataFrame, cfg: MigrationConfig) -> DataFrame:
+def load_surgeries(
+    current: DataFrame, surgeries: DataFrame, patients: DataFrame, cfg: MigrationConfig, keys: DataFrame | None = None
+) -> DataFrame:
     """New surgeries, numbered after the target in source id order."""
     rows = surgery_rows(current, patients, cfg)
-    keys = current.where(F.col("appointment_type_id") == cfg.surgery_type_id).select(F.col("appointment_id").alias("src_appointment_id"))
+    keys = (current if keys is None else keys).where(F.col("appointment_type_id") == cfg.surgery_type_id).select(F.col("appointment_id").alias("src_appointment_id"))
     return align(rows.join(new_ids(keys, surgeries, "src_appointment_id"), "src_appointment_id"), TARGET_SCHEMAS["surgeries"])
 
 

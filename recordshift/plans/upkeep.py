@@ -18,8 +18,8 @@ from recordshift.sources.stored_tables import StoredTables
 
 def refresh_statuses(tables: StoredTables, as_of: dt.date, cfg: MigrationConfig) -> None:
     """Restate the status of every appointment and surgery against ``as_of``; repair missing surgery dates."""
-    tables.update("appointments", schedule.refresh_appointments(tables["appointments"], as_of, cfg), ["appointment_status_id"])
-    tables.update("surgeries", schedule.refresh_surgeries(tables["surgeries"], as_of, cfg), ["surgery_date", "surgery_status_id"])
+    tables.restate("appointments", lambda rows: schedule.refresh_appointments(rows, as_of, cfg), ["appointment_status_id"])
+    tables.restate("surgeries", lambda rows: schedule.refresh_surgeries(rows, as_of, cfg), ["surgery_date", "surgery_status_id"])
 
 
 def complete_contacts(tables: StoredTables, src: Mapping[str, DataFrame], contact_types: DataFrame, cfg: MigrationConfig) -> None:

@@ -9,7 +9,7 @@ can be repeated after a stop, since it leaves a row that is already right alone.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,6 +89,22 @@ class StoredTables:
             self._write(name, touched.withColumns(values).select(*stored.columns), "dynamic")
         return len(blocks)
 
+    def restate(self, name: str, change: Callable[[DataFrame], DataFrame], columns: Iterable[str]) -> int:
+        """Store new values of ``columns`` that depend on a row's own values only; returns how many blocks were rewritten.
+
+        ``change`` gives rows their new values one by one, so no row has to meet
+        another: changed blocks are read and written where they are.
+        """
+        columns = list(columns)
+        stored = self._blocks(name)
+        changed = change(stored.withColumn("_old", F.struct(*columns)))
+        # One number per rewritten block, so their count is bounded by the table's folders.
+        blocks = [row[0] for row in changed.where(~F.col("_old").eqNullSafe(F.struct(*columns))).select(BLOCK).distinct().collect()]
+        if blocks:
+            rows = changed.where(F.col(BLOCK).isin(blocks)).select(*stored.columns)
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BLOCK).parquet(self.path(name))
+        return len(blocks)
+
     def add_columns(self, name: str, columns: Mapping[str, T.DataType]) -> T.StructType:
         """Give the table nullable columns that it lacks; stored rows read as NULL there and no file is rewritten."""
         schema = self.schema(name)

@@ -45,6 +45,15 @@ def test_a_later_date_changes_statuses_in_their_blocks_only(tables):
     assert files(tables, "appointments") == after
 
 
+def test_statuses_are_restated_without_joining_rows(tables, monkeypatch):
+    def join(*_args, **_kwargs):
+        raise AssertionError("a status depends on its own row only")
+
+    monkeypatch.setattr(type(tables["appointments"]), "join", join)
+    upkeep.refresh_statuses(tables, dt.date(2026, 1, 15), DEFAULT_CONFIG)
+    assert tables["appointments"].where("appointment_status_id = 4").count() == 13
+
+
 def test_new_rows_keep_the_files_of_full_blocks(spark, tables):
     before = files(tables, "appointments")
     new = appointments(spark, [(40, None, 3), (41, None, None)])
