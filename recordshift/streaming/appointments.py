@@ -22,7 +22,7 @@ from recordshift.operators.columns import align
 from recordshift.operators.keys import assign_ids
 from recordshift.operators.tables import latest_version
 from recordshift.plans.config import MigrationConfig
-from recordshift.plans.schedule import schedule_rows
+from recordshift.plans.schedule import SCHEDULE_COLUMNS, schedule_rows
 from recordshift.sources.target import TARGET_SCHEMAS, TargetStore
 
 VERSION_COL = "src_last_updated"
@@ -125,26 +125,24 @@ def upsert_batch(
     """Append one micro-batch's new appointments and later versions to the log."""
     if log.has(batch_id):
         return
-    current = latest_version(batch, "appointment_id", "last_updated")
-    rows = schedule_rows(current, patients, descriptions, cfg).join(
-        current.select(F.col("appointment_id").alias("src_appointment_id"), F.col("last_updated").alias(VERSION_COL)),
-        "src_appointment_id",
-    ).withColumn(BUCKET_COL, log.bucket("src_appointment_id"))
-    touched = [r[0] for r in rows.select(BUCKET_COL).distinct().collect()]
+    keys = latest_version(batch.select("appointment_id", "patient_id", "last_updated"), "appointment_id", "last_updated")
+    touched = [r[0] for r in batch.select(log.bucket("appointment_id")).distinct().collect()]
     stored = (
         log.read(before=batch_id, buckets=touched)
         .groupBy("src_appointment_id")
         .agg(F.max(F.struct(F.col(VERSION_COL).alias("v"), F.col("id").alias("id"))).alias("_rs_known"))
     )
-    j = rows.join(stored, "src_appointment_id", "left")
-    fresh = j.where(F.col("_rs_known").isNull()).drop("_rs_known")
-    later = j.where(F.col("_rs_known").isNotNull() & (F.col(VERSION_COL) > F.col("_rs_known.v")))
-    changed = later.withColumn("id", F.col("_rs_known.id")).drop("_rs_known")
+    # Which versions to store, and under which id, is settled on keys; the rows themselves are reduced once.
+    versions = keys.select(F.col("appointment_id").alias("src_appointment_id"), F.col("last_updated").alias(VERSION_COL))
+    j = versions.where(F.col("src_appointment_id").isNotNull()).join(stored, "src_appointment_id", "left")
+    later = j.where(F.col(VERSION_COL) > F.col("_rs_known.v")).withColumn("id", F.col("_rs_known.id")).drop("_rs_known")
     start = log.highest_id(batch_id)
-    numbered = assign_ids(fresh, ["src_appointment_id"], start=start)
-    cols = [f.name for f in TARGET_SCHEMAS["appointments"].fields] + [VERSION_COL, BUCKET_COL]
-    out = changed.select(*cols).unionByName(numbered.select(*cols))
+    numbered = assign_ids(j.where(F.col("_rs_known").isNull()).drop("_rs_known"), ["src_appointment_id"], start=start)
     top = numbered.agg(F.max("id")).first()[0]
+    current = latest_version(batch.select(*SCHEDULE_COLUMNS), "appointment_id", "last_updated")
+    rows = schedule_rows(current, patients, descriptions, cfg, keys).join(later.unionByName(numbered), "src_appointment_id")
+    cols = [f.name for f in TARGET_SCHEMAS["appointments"].fields] + [VERSION_COL, BUCKET_COL]
+    out = rows.withColumn(BUCKET_COL, log.bucket("src_appointment_id")).select(*cols)
     log.append(batch_id, out, max(start, int(top or 0)))
 
 

@@ -7,10 +7,12 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from recordshift.operators import keys
 from recordshift.plans.config import DEFAULT_CONFIG
 from recordshift.plans.documents import attachment_catalog, reconcile
 from recordshift.sources.extract import SOURCE_SCHEMAS, Extract
 from recordshift.sources.target import empty_table, initial_target
+from recordshift.streaming import appointments
 from recordshift.streaming.appointments import read_appointments, start_appointment_stream
 from recordshift.streaming.catalog import read_catalog, read_source_stream, start_catalog_stream
 from recordshift.streaming.reconcile import read_reconciliation, start_store_reconcile
@@ -52,6 +54,22 @@ def test_appointment_stream_applies_latest_version_whatever_the_order(spark):
     assert len({r.id for r in got.values()}) == 3
 
 
+def test_appointment_stream_numbers_keys_not_whole_rows(spark, monkeypatch):
+    base = tempfile.mkdtemp(prefix="appt-keys-")
+    numbered = []
+
+    def assign_ids(df, *args, **kwargs):
+        numbered.append(set(df.columns))
+        return keys.assign_ids(df, *args, **kwargs)
+
+    monkeypatch.setattr(appointments, "assign_ids", assign_ids)
+    batch = spark.createDataFrame([_appt(1, 5, 2, 1, "one"), _appt(1, 5, 2, 2, "two")], SOURCE_SCHEMAS["appointment"])
+    appointments.upsert_batch(appointments.AppointmentLog(spark, f"{base}/target"), 0, batch, initial_target(spark)["patients"],
+                              empty_table(spark, "appointment_descriptions"), DEFAULT_CONFIG)
+    assert [(r.id, r.appointment_notes) for r in read_appointments(spark, f"{base}/target").collect()] == [(1, "two")]
+    assert numbered == [{"src_appointment_id", "src_last_updated"}]
+
+
 def test_catalog_and_reconcile_streams_equal_batch(spark, data_root):
     source = f"{data_root}/odd"
     src = Extract(spark, source)
