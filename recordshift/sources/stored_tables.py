@@ -58,10 +58,20 @@ class StoredTables:
         rows.hint("rebalance", F.col(BLOCK)).write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(BLOCK).parquet(self.path(name))
 
     def put(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows``; a stored row with the id of a new one is replaced."""
+        """Add ``rows``; a stored row with the id of a new one is replaced.
+
+        Rows whose ids all lie above the stored ones, as those of a load do, are
+        added as files of their own, and no stored row is read or written again.
+        """
         rows = rows.withColumn(BLOCK, self._block())
         if not self.has(name):
             return self._write(name, rows, "dynamic")
+        count, lowest = rows.agg(F.count(F.lit(1)), F.min("id")).first()
+        if not count:
+            return None
+        highest = self[name].agg(F.max("id")).first()[0]
+        if lowest is not None and (highest is None or lowest > highest):
+            return rows.hint("rebalance", F.col(BLOCK)).write.mode("append").partitionBy(BLOCK).parquet(self.path(name))
         blocks = rows.select(BLOCK).distinct()
         kept = self._blocks(name).join(blocks, BLOCK, "left_semi").join(rows.select("id"), "id", "left_anti")
         self._write(name, kept.unionByName(rows, allowMissingColumns=True), "dynamic")

@@ -64,6 +64,16 @@ def test_new_rows_keep_the_files_of_full_blocks(spark, tables):
     assert [before[f"id_block={k}"] == files(tables, "appointments")[f"id_block={k}"] for k in range(4)] == [True, True, True, False]
 
 
+def test_rows_with_higher_ids_leave_every_stored_file_in_place(spark, tables):
+    tables.put("appointments", appointments(spark, [(41, None, 1)]))
+    before = files(tables, "appointments")
+    for new in ([(42, None, 3), (43, None, 1)], []):
+        tables.put("appointments", appointments(spark, new))
+    after = files(tables, "appointments")
+    assert all(before[block] <= after[block] for block in before) and before != after
+    assert sorted(row.id for row in tables["appointments"].collect()) == list(range(1, 44))
+
+
 def test_added_columns_read_as_null(spark, tables):
     before = files(tables, "appointments")
     for _ in range(2):
