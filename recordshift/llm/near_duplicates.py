@@ -25,11 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordshift.llm.components import connected_components
-from recordshift.llm.set_join import pairs_between_groups, shingle_order
+from recordshift.llm.set_join import pairs_between_groups, parity_sketch, shingle_order
 from recordshift.llm.words import SPACED, Texts, mix, slices, texts_of, word_runs, words_of
 from recordshift.session import work_dir
 
 SLOTS = 256
+SKETCH_BITS = 1024
+ID_SLOTS = (1 << 26) - 5  # a prime, so that regular ids spread
 
 
 @dataclass(frozen=True)
@@ -81,26 +83,28 @@ def signature(shingles: np.ndarray) -> bytes:
 
 
 def _describe(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
-    """doc_id, number of shingles, digest and prefix of the shingle set and signature of every document."""
+    """doc_id, number of shingles, digest, prefix and sketch of the shingle set and signature of every document."""
     length, percent = rule.shingle_words, rule.percent
     order = docs.sparkSession.sparkContext.broadcast(shingle_order(docs, length))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, digests, signatures, prefixes = [], [], [], []
+            counts, digests, signatures, prefixes, sketches = [], [], [], [], []
             for _, part in slices(texts_of(batch.column("text"))):
                 for shingles in shingle_sets(part, length):
                     counts.append(len(shingles))
                     digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
                     signatures.append(signature(shingles) if len(shingles) else None)
                     prefixes.append(order.value.prefix(shingles, percent).view(np.int64))
+                    sketches.append(parity_sketch(shingles, SKETCH_BITS) if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), pa.array(counts, pa.int64()),
-                 pa.array(digests, pa.binary()), pa.array(signatures, pa.binary()), pa.array(prefixes, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set_digest", "signature", "prefix"])
+                 pa.array(digests, pa.binary()), pa.array(signatures, pa.binary()), pa.array(prefixes, pa.list_(pa.int64())),
+                 pa.array(sketches, pa.binary())],
+                names=["doc_id", "n_shingles", "set_digest", "signature", "prefix", "sketch"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, set_digest binary, signature binary, prefix array<long>")
+        describe, "doc_id long, n_shingles long, set_digest binary, signature binary, prefix array<long>, sketch binary")
 
 
 def _orders(rule: NearDuplicateRule) -> np.ndarray:
@@ -164,32 +168,34 @@ def forest_candidates(classes: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     )
 
 
-def _maybe_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without most of those whose ``doc_id`` is not in ``ids``, so that fewer texts are shuffled.
-
-    One bit for each hash value tells which ids may be there: eight megabytes,
-    however many ids there are.
-    """
-    bits = 1 << 26
-
-    def slot(column: str):
-        return F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(bits))
-
-    pages = ids.select((slot("id") + 1).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("page")).agg(
+def id_bits(ids: DataFrame) -> np.ndarray:
+    """One bit for each remainder of an id, set for those in ``ids``: eight megabytes, however many ids there are."""
+    slots = ids.select((F.pmod("id", F.lit(ID_SLOTS)) + 1).alias("slot"))
+    pages = slots.groupBy(F.bitmap_bucket_number("slot").alias("page")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bitmap")).toLocalIterator()
-    known = np.zeros(bits // 8 + 4096, np.uint8)
+    known = np.zeros(ID_SLOTS // 8 + 4096, np.uint8)
     for page in pages:
+        # Bit 0 of page 1 stands for the value 1, as Spark numbers them.
         start = (page["page"] - 1) * 4096
         known[start:start + 4096] = np.frombuffer(page["bitmap"], np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(known)
+    return known
+
+
+def maybe_in(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which ids may be among those that ``bits`` was made from; all that are, and few others."""
+    slots = ids % ID_SLOTS
+    return bits[slots >> 3] >> (slots & 7) & 1 == 1
+
+
+def _maybe_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without most of those whose ``doc_id`` is not in ``ids``, so that fewer texts are shuffled."""
+    shared = docs.sparkSession.sparkContext.broadcast(id_bits(ids))
 
     @F.pandas_udf("boolean")
-    def present(slots: pd.Series) -> pd.Series:
-        # Bit 0 of page 1 stands for the value 1, as Spark numbers them.
-        place = slots.to_numpy() - 1
-        return pd.Series(shared.value[place >> 3] >> (place & 7) & 1 == 1)
+    def present(doc_ids: pd.Series) -> pd.Series:
+        return pd.Series(maybe_in(shared.value, doc_ids.to_numpy()))
 
-    return docs.where(present(slot("doc_id") + 1))
+    return docs.where(present("doc_id"))
 
 
 def _sets_of(docs: DataFrame, ids: DataFrame, rule: NearDuplicateRule) -> DataFrame:
@@ -257,7 +263,7 @@ def near_duplicate_groups(docs: DataFrame, rule: NearDuplicateRule = NearDuplica
     classes = (
         described.where("set_digest is not null").groupBy("set_digest")
         .agg(F.min("doc_id").alias("id"), F.any_value("signature").alias("signature"),
-             F.any_value("n_shingles").alias("n"), F.any_value("prefix").alias("prefix"))
+             F.any_value("n_shingles").alias("n"), F.any_value("prefix").alias("prefix"), F.any_value("sketch").alias("sketch"))
     )
 
     def links(pairs: DataFrame, name: str) -> DataFrame:

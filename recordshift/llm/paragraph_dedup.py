@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 
 from recordshift.llm.components import connected_components
 from recordshift.llm.near_duplicates import NearDuplicateRule, confirmed_links
-from recordshift.llm.set_join import pairs_between_groups, shingle_order
+from recordshift.llm.set_join import pairs_between_groups, parity_sketch, shingle_order
 from recordshift.llm.words import SPACED, Texts, slices, texts_of, word_runs, words_of
 from recordshift.session import work_dir
 
 _NEWLINE = 10
 # A paragraph's id is its document's id and, in the last 24 bits, its line number.
 _LINE_BITS = 24
+_SKETCH_BITS = 256
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,7 @@ def _paragraphs(part: Texts) -> Iterator[tuple[int, int, np.ndarray]]:
 
 
 def _described(docs: DataFrame, rule: ParagraphRule) -> DataFrame:
-    """id, number of words, digest of the words, number of shingles and prefix of every paragraph."""
+    """id, number of words, digest of the words, number of shingles, prefix and sketch of every paragraph."""
     order = docs.sparkSession.sparkContext.broadcast(shingle_order(docs, rule.shingle_words))
     nothing = np.empty(0, np.uint64)
 
@@ -60,7 +61,7 @@ def _described(docs: DataFrame, rule: ParagraphRule) -> DataFrame:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for first, part in slices(texts_of(batch.column("text"))):
-                keys, sizes, digests, counts, prefixes = [], [], [], [], []
+                keys, sizes, digests, counts, prefixes, sketches = [], [], [], [], [], []
                 for text, line, words in _paragraphs(part):
                     shingles = np.unique(word_runs(words, rule.shingle_words)) if len(words) >= rule.min_words else nothing
                     keys.append((int(ids[first + text]) << _LINE_BITS) | line)
@@ -68,13 +69,14 @@ def _described(docs: DataFrame, rule: ParagraphRule) -> DataFrame:
                     digests.append(hashlib.blake2b(words.tobytes(), digest_size=16).digest())
                     counts.append(len(shingles))
                     prefixes.append(order.value.prefix(shingles, rule.percent).view(np.int64))
+                    sketches.append(parity_sketch(shingles, _SKETCH_BITS) if len(shingles) else None)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                     pa.array(counts, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))],
-                    names=["id", "n_words", "digest", "n_shingles", "prefix"])
+                     pa.array(counts, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
+                    names=["id", "n_words", "digest", "n_shingles", "prefix", "sketch"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        describe, "id long, n_words long, digest binary, n_shingles long, prefix array<long>")
+        describe, "id long, n_words long, digest binary, n_shingles long, prefix array<long>, sketch binary")
 
 
 def _neighbours(classes: DataFrame) -> DataFrame:
@@ -134,7 +136,8 @@ def repeated_paragraphs(docs: DataFrame, rule: ParagraphRule = ParagraphRule())
 
     described = stored(_described(docs, rule), "described")
     classes = stored(described.groupBy("digest").agg(
-        F.min("id").alias("id"), F.any_value("n_shingles").alias("n"), F.any_value("prefix").alias("prefix"), F.count("*").alias("copies")), "classes")
+        F.min("id").alias("id"), F.any_value("n_shingles").alias("n"), F.any_value("prefix").alias("prefix"),
+        F.any_value("sketch").alias("sketch"), F.count("*").alias("copies")), "classes")
     alike = NearDuplicateRule(percent=rule.percent)
 
     def links(pairs: DataFrame, name: str) -> DataFrame:

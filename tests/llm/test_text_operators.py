@@ -10,8 +10,9 @@ import pytest
 import corpus_pipeline
 from recordshift.llm import (
     chat_format, decontamination, kd_sharding, learned_partitions, license_scan, mixing, near_duplicates, paragraph_dedup,
-    suffix_dedup, toxicity,
+    set_join, suffix_dedup, toxicity,
 )
+from recordshift.llm.words import mix
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string"
 
@@ -80,6 +81,17 @@ def test_near_duplicates_are_found_among_many_variants(spark):
     assert {row.doc_id: row.component_id for row in found} == dict(enumerate(group))
 
 
+def test_sets_of_a_loose_group_leave_few_pairs(spark):
+    # Invented sets around one common core: any two share 69 percent, but the last two 90 percent.
+    core, rng = np.arange(1, 181), np.random.default_rng(1)
+    own = [rng.integers(1 << 40, 1 << 62, 40) for _ in range(200)]
+    own[-1] = np.concatenate([own[-2][:28], own[-1][:12]])
+    sets = [mix(np.concatenate([core, extra]).astype(np.uint64)) for extra in own]
+    rows = [(i, i, len(shingles), list(range(34)), set_join.parity_sketch(shingles, 1024)) for i, shingles in enumerate(sets)]
+    classes = spark.createDataFrame(rows, "id long, component long, n long, prefix array<long>, sketch binary")
+    assert [tuple(row) for row in set_join.pairs_between_groups(classes, 85).collect()] == [(198, 199)]
+
+
 def test_corpus_keeps_one_of_texts_that_are_80_percent_alike(spark):
     text = words(9, 60)
     docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join([*text[:55], *words(10, 5)]))], "doc_id long, text string")
