@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordshift.llm.components import connected_components
-from recordshift.llm.near_duplicates import NearDuplicateRule, confirmed_links
+from recordshift.llm.near_duplicates import NearDuplicateRule, confirmed_links, id_bits, maybe_in
 from recordshift.llm.set_join import pairs_between_groups, parity_sketch, shingle_order
 from recordshift.llm.words import SPACED, Texts, slices, texts_of, word_runs, words_of
 from recordshift.session import work_dir
@@ -101,21 +101,21 @@ def _neighbours(classes: DataFrame) -> DataFrame:
 
 
 def _shingles_of(docs: DataFrame, ids: DataFrame, rule: ParagraphRule) -> DataFrame:
-    """The distinct shingles (``id``, ``shingles``) of the paragraphs in ``ids``."""
+    """The distinct shingles (``id``, ``shingles``) of the paragraphs in ``ids``; no text is shuffled."""
+    wanted = docs.sparkSession.sparkContext.broadcast(id_bits(ids))
+
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, wanted = batch.column("doc_id").to_numpy(), batch.column("lines").to_pylist()
+            doc_ids = batch.column("doc_id").to_numpy()
             for first, part in slices(texts_of(batch.column("text"))):
-                found = [((int(keys[first + text]) << _LINE_BITS) | line, np.unique(word_runs(words, rule.shingle_words)).tobytes())
-                         for text, line, words in _paragraphs(part) if line in wanted[first + text]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([key for key, _ in found], pa.int64()), pa.array([raw for _, raw in found], pa.binary())],
-                    names=["id", "shingles"])
+                paragraphs = [((int(doc_ids[first + text]) << _LINE_BITS) | line, words) for text, line, words in _paragraphs(part)]
+                keys = np.array([key for key, _ in paragraphs], np.int64)
+                chosen = np.flatnonzero(maybe_in(wanted.value, keys))
+                found = [np.unique(word_runs(paragraphs[k][1], rule.shingle_words)).tobytes() for k in chosen]
+                yield pa.RecordBatch.from_arrays([pa.array(keys[chosen]), pa.array(found, pa.binary())], names=["id", "shingles"])
 
-    lines = ids.groupBy(F.shiftright("id", _LINE_BITS).alias("doc_id")).agg(
-        F.collect_set(F.col("id").bitwiseAND((1 << _LINE_BITS) - 1)).alias("lines"))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(lines, "doc_id").mapInArrow(
-        shingles, "id long, shingles binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        shingles, "id long, shingles binary").join(ids, "id", "left_semi")
 
 
 def repeated_paragraphs(docs: DataFrame, rule: ParagraphRule = ParagraphRule()) -> DataFrame:
