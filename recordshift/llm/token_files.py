@@ -48,8 +48,9 @@ class TextEncoder:
     """Ids of texts as little-endian bytes; words met before are not encoded again.
 
     A byte-level tokenizer ends a token wherever white space follows other
-    characters. Texts are therefore cut there, which changes no id, and the ids of
-    each piece are remembered. Other tokenizers get whole texts.
+    characters, and between a letter and a punctuation mark. Texts are therefore cut
+    there, which changes no id, and the ids of each piece are remembered. Other
+    tokenizers get whole texts.
     """
 
     def __init__(self, description: str) -> None:
@@ -60,12 +61,30 @@ class TextEncoder:
         self.by_word = (
             parts.get("normalizer") is None and splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
             and not splitter.get("add_prefix_space")
-            and not any(re.search(r"\s", token["content"]) or token["lstrip"] or token["rstrip"] for token in parts["added_tokens"]))
+            and not any(re.search(r"\s|\w[,.;:!?]", token["content"]) or token["lstrip"] or token["rstrip"] for token in parts["added_tokens"]))
         self.known: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
+        if self.by_word:
+            self.marks = dict(zip(_MARKS, self._encode(list(_MARKS))))
+            vocabulary = self.tokenizer.get_vocab()
+            self.after_space = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+            self.after_space[[number for token, number in vocabulary.items() if token.startswith(_SPACE)]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Every word with its ids after a space. Many are encoded as one text, which is faster, and told apart by their spaces."""
+        plain = [word for word in words if " " not in word]
+        alone = [word for word in words if " " in word]
+        groups = [plain[i:i + _WORDS_AT_ONCE] for i in range(0, len(plain), _WORDS_AT_ONCE)]
+        for group, ids in zip(groups, self._encode([" " + " ".join(group) for group in groups])):
+            starts = (np.flatnonzero(self.after_space[np.frombuffer(ids, np.uint32)]) * 4).tolist()
+            if len(starts) == len(group):
+                yield from zip(group, map(ids.__getitem__, map(slice, starts, [*starts[1:], len(ids)])))
+            else:
+                alone += group
+        yield from zip(alone, self._encode([" " + word for word in alone]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text."""
@@ -77,10 +96,12 @@ class TextEncoder:
             self.known, self.earlier = {}, self.known
         known, earlier = self.known, self.earlier
         unknown = set().union(*[text[1:] for text in words]).difference(known)
+        marked = [word for word in unknown if word[-1:] in self.marks and word[-2:-1].isalnum() and word[-2] < _LATIN_END]
+        unknown = unknown.difference(marked).union({word[:-1] for word in marked}.difference(known))
         again = unknown.intersection(earlier)
         known.update(zip(again, map(earlier.__getitem__, again)))
-        new = list(unknown - again)
-        known.update(zip(new, self._encode([" " + word for word in new])))
+        known.update(self._encode_words(list(unknown - again)))
+        known.update([(word, known[word[:-1]] + self.marks[word[-1]]) for word in marked])
         firsts = self._encode([text[0] for text in words])
         return [first + b"".join(map(known.__getitem__, text[1:])) for first, text in zip(firsts, words)]
 
@@ -96,6 +117,12 @@ class TextEncoder:
         yield text[start:]
 
 
+_MARKS = ",.;:!?"
+# Letters and digits before this character are the same in every version of Unicode.
+_LATIN_END = "\u0250"
+# How byte-level vocabularies write a space.
+_SPACE = "\u0120"
+_WORDS_AT_ONCE = 32
 _WORD_END = re.compile(r"(?<=\S) ")
 _WIDE_BLANKS = [chr(code) + " " for code in range(0x3001) if chr(code).isspace()]
 

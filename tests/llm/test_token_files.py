@@ -30,6 +30,17 @@ def test_files_hold_the_ids_of_every_text(spark, tmp_path):
     assert sorted(map(tuple, token_files.read_token_files(spark, str(tmp_path / "ids")).collect())) == expected
 
 
+def test_a_known_word_is_not_encoded_again_before_a_mark(monkeypatch):
+    with open(TOKENIZER, encoding="utf-8") as source:
+        encoder = token_files.TextEncoder(source.read())
+    encoder.encode(["a lamp"])
+    asked, encode = [], encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: asked.extend(texts) or encode(texts))
+    text = "a lamp, lamp. lamp! lamp"
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids
+    assert asked == ["a"]
+
+
 def test_no_documents(spark, tmp_path):
     token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), str(tmp_path / "none"), TOKENIZER)
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
