@@ -10,7 +10,9 @@ binary search, which tells each shard what stands in an earlier one.
 Most text repeats nowhere. Before any sorting, shards therefore exchange
 anchors: of all short strings within a window, the one with the smallest hash.
 Equal windows have equal anchors, so a window whose anchor occurs in a single
-document needs no further look.
+document needs no further look. Neighbouring windows with one anchor form a run,
+and a hash of the run's text goes with the anchor. Inside a long repeat, whole runs
+are equal, so shards exchange single strings only where texts around an anchor differ.
 """
 
 from __future__ import annotations
@@ -132,68 +134,87 @@ class Shard:
         n = max(0, len(self.data) - self.length + 1)
         self.document = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(self.offsets))
         # Windows that lie within one document.
-        self.inside = self.document[:n] == self.document[self.length - 1:] if n else np.empty(0, bool)
+        inside = self.document[:n] == self.document[self.length - 1:] if n else np.empty(0, bool)
         self.short = string_hashes(self.data, ANCHOR)
         smallest = _sliding_minimum(self.short, self.length - ANCHOR + 1) if n else np.empty(0, np.uint64)
         # Neighbouring windows mostly share their anchor, so runs of them are handled as one.
         change = np.ones(n, bool)
-        change[1:] = (smallest[1:] != smallest[:-1]) | (self.inside[1:] != self.inside[:-1]) | (self.document[1:n] != self.document[:max(n - 1, 0)])
-        self.runs = np.flatnonzero(change)
-        self.run_inside = self.inside[self.runs]
+        change[1:] = (smallest[1:] != smallest[:-1]) | (inside[1:] != inside[:-1]) | (self.document[1:n] != self.document[:max(n - 1, 0)])
+        starts = np.flatnonzero(change)
+        lengths = np.diff(np.r_[starts, n])[inside[starts]]
+        # No run has more windows than a window has bytes, so its first and its last window hold all of its text.
+        pieces = -(-lengths // self.length)
+        skipped = (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * self.length
+        self.runs = np.repeat(starts[inside[starts]], pieces) + skipped
+        self.lengths = np.minimum(np.repeat(lengths, pieces) - skipped, self.length)
         # Smallest hashes are all small; mixed again, they spread evenly over the buckets that compare them.
-        self.anchors, self.run_anchor = np.unique(mix(smallest[self.runs]), return_inverse=True)
-
-    def anchors_repeated_within(self) -> np.ndarray:
-        """Which anchors occur in several documents of this shard."""
-        documents = self.document[self.runs][self.run_inside].astype(np.int64)
-        anchors = self.run_anchor[self.run_inside]
-        first = np.full(len(self.anchors), np.iinfo(np.int64).max)
-        last = np.full(len(self.anchors), -1)
-        np.minimum.at(first, anchors, documents)
-        np.maximum.at(last, anchors, documents)
-        return first < last
-
-    def repeats(self, elsewhere: np.ndarray) -> Repeats:
-        """The windows whose anchor occurs in several documents, grouped by equal strings."""
-        wanted = (self.anchors_repeated_within() | elsewhere)[self.run_anchor] & self.run_inside
-        lengths = np.diff(np.r_[self.runs, len(self.inside)])
-        windows = np.flatnonzero(np.repeat(wanted, lengths))
+        anchors = mix(smallest[self.runs])
+        texts = mix(self.windows(self.runs) * np.uint64(_BASE) + self.windows(self.runs + self.lengths - 1) + self.lengths.astype(np.uint64))
+        order = np.lexsort((texts, anchors))
+        new_anchor, new_text = (np.r_[True, x[order[1:]] != x[order[:-1]]][:len(order)] for x in (anchors, texts))
+        first = order[new_anchor | new_text]
+        # The distinct runs, by anchor, and which of them (and which anchor) each run is.
+        self.anchors, self.texts = anchors[first], texts[first]
+        self.run_text, self.run_anchor = np.empty((2, len(order)), np.int64)
+        self.run_text[order] = np.cumsum(new_anchor | new_text) - 1
+        self.run_anchor[order] = np.cumsum(new_anchor) - 1
+
+    def windows(self, positions: np.ndarray) -> np.ndarray:
+        """Hashes of the windows that start at ``positions``."""
+        return mix(self.short[positions] * np.uint64(_BASE) + self.short[positions + self.length - ANCHOR])
+
+    def repeated_within(self) -> np.ndarray:
+        """Which runs have an anchor that occurs in several documents of this shard."""
+        documents = self.document[self.runs].astype(np.int64)
+        first = np.full(len(self.runs), np.iinfo(np.int64).max)
+        last = np.full(len(self.runs), -1)
+        np.minimum.at(first, self.run_anchor, documents)
+        np.maximum.at(last, self.run_anchor, documents)
+        return (first < last)[self.run_anchor]
+
+    def repeats(self, wanted: np.ndarray, earlier: np.ndarray, asking: np.ndarray) -> Repeats:
+        """The windows of the wanted runs, grouped by equal strings.
+
+        An earlier shard has the whole text of the runs in ``earlier``; of those in ``asking`` it may have some windows.
+        """
+        runs, lengths = self.runs[wanted], self.lengths[wanted]
         # The text of those windows, region by region.
         change = np.zeros(len(self.data) + 1, np.int32)
-        np.add.at(change, self.runs[wanted], 1)
-        np.add.at(change, (self.runs + lengths + self.length - 1)[wanted], -1)
+        np.add.at(change, runs, 1)
+        np.add.at(change, runs + lengths + self.length - 1, -1)
         region = np.flatnonzero(np.cumsum(change[:-1]) > 0)
         text = self.data[region]
         order, fresh = suffix_order(text, self.length)
         shared = common_prefixes(text, order, fresh, self.length)
         # Only suffixes that are windows count; others within a group of equal strings cannot split it.
-        is_window = np.zeros(len(self.data), bool)
-        is_window[windows] = True
+        run_of = np.full(len(self.data), -1, np.int32)
+        run_of[np.repeat(runs - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())] = np.repeat(np.flatnonzero(wanted), lengths)
         group = np.cumsum(shared < self.length)
-        keep = is_window[region[order]]
+        keep = run_of[region[order]] >= 0
         positions, group = region[order[keep]], group[keep]
-        starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]]) if len(group) else np.empty(0, np.int64)
-        run = np.searchsorted(self.runs, positions[starts], side="right") - 1
-        return Repeats(self, positions, starts, np.flatnonzero(elsewhere[self.run_anchor[run]]))
+        if not len(group):
+            return Repeats(self, positions, *np.empty((2, 0), np.int64), np.empty(0, bool))
+        starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
+        known, asked = (np.logical_or.reduceat(flags[run_of[positions]], starts) for flags in (earlier, asking))
+        return Repeats(self, positions, starts, np.flatnonzero(asked), known)
 
 
 @dataclass
 class Repeats:
     """Windows of a shard sorted by their strings; equal strings form the groups that begin at ``starts``.
 
-    ``shared`` are the groups that other shards may have too: their anchors occur there.
+    ``shared`` are the groups that earlier shards may have too, ``known`` tells which they are known to have.
     """
 
     shard: Shard
     positions: np.ndarray
     starts: np.ndarray
     shared: np.ndarray
+    known: np.ndarray
 
     def strings(self) -> tuple[np.ndarray, np.ndarray]:
         """A hash of each shared group's string, sorted, and the groups in that order."""
-        first = self.positions[self.starts[self.shared]]
-        last = first + self.shard.length - ANCHOR
-        hashes = mix(self.shard.short[first] * np.uint64(_BASE) + self.shard.short[last])
+        hashes = self.shard.windows(self.positions[self.starts[self.shared]])
         order = np.argsort(hashes)
         return hashes[order], self.shared[order]
 
@@ -208,7 +229,7 @@ class Repeats:
         documents = self.shard.document[self.positions]
         sizes = np.diff(np.r_[self.starts, len(self.positions)])
         first = np.repeat(np.minimum.reduceat(documents, self.starts), sizes)
-        hit = self.positions[(first < documents) | np.repeat(earlier, sizes)]
+        hit = self.positions[(first < documents) | np.repeat(earlier | self.known, sizes)]
         change = np.zeros(n + 1, np.int32)
         change[hit] += 1
         change[hit + self.shard.length] -= 1
@@ -223,14 +244,24 @@ def _dealt(hashes: np.ndarray, buckets: int) -> np.ndarray:
 
 _SENT = "bucket int, shard int, hashes binary"
 _TOLD = "shard int, bucket int, flags binary"
+# Bytes sent of each anchor and of each run's text, which only tells apart runs of one anchor.
+_ANCHOR_BYTES, _TEXT_BYTES = 5, 6
+
+
+def _packed(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The last ``width`` bytes of every hash. Within a bucket the leading bits are (nearly) equal."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
+
 
+def _unpacked(packed: np.ndarray) -> np.ndarray:
+    full = np.zeros((len(packed), 8), np.uint8)
+    full[:, :packed.shape[1]] = packed
+    return full.view("<u8").ravel()
 
-def _send(hashes: np.ndarray, buckets: int, shard: int, width: int) -> pa.Table:
-    """Sorted hashes, one row per bucket, with the ``width`` bytes that tell them apart."""
+
+def _send(hashes: np.ndarray, packed: np.ndarray, buckets: int, shard: int) -> pa.Table:
+    """One row per bucket with what is ``packed`` for each of the sorted hashes."""
     edges = _dealt(hashes, buckets)
-    shift = np.uint64(8 * (8 - width))
-    # Within a bucket the leading bits are (nearly) equal; the trailing ones carry the difference.
-    packed = (hashes << shift >> shift).view(np.uint8).reshape(-1, 8)[:, :width]
     rows = [packed[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])]
     return pa.table({"bucket": pa.array(range(buckets), pa.int32()), "shard": pa.array([shard] * buckets, pa.int32()),
                      "hashes": pa.array(rows, pa.binary())})
@@ -246,32 +277,59 @@ def _flags(table: pa.Table) -> np.ndarray:
     return np.concatenate(parts) if parts else np.empty(0, bool)
 
 
-def _merge(width: int, earlier_only: bool):
-    """Tells each shard which of its hashes other (or only earlier) shards have as well."""
-    def unpack(raw: bytes) -> np.ndarray:
-        full = np.zeros((len(raw) // width, 8), np.uint8)
-        full[:, :width] = np.frombuffer(raw, np.uint8).reshape(-1, width)
-        return full.view(np.uint64).ravel()
-
-    def merge(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        table = table.sort_by("shard")
-        lists = [np.sort(unpack(raw)) for raw in table.column("hashes").to_pylist()]
-        everything = np.concatenate(lists)
-        shards = np.repeat(np.arange(len(lists), dtype=np.int32), [len(x) for x in lists])
-        order = np.argsort(everything, kind="stable")
-        everything, shards = everything[order], shards[order]
-        starts = np.flatnonzero(np.r_[True, everything[1:] != everything[:-1]]) if len(everything) else np.empty(0, np.int64)
-        distinct = everything[starts]
-        first = shards[starts]
-        several = np.diff(np.r_[starts, len(everything)]) > 1
-        flags = []
-        for number, raw in enumerate(table.column("hashes").to_pylist()):
-            at = np.searchsorted(distinct, unpack(raw))
-            found = first[at] < number if earlier_only else several[at]
-            flags.append(len(found).to_bytes(8, "little") + np.packbits(found).tobytes())
-        return pa.table({"shard": table.column("shard"), "bucket": table.column("bucket"), "flags": pa.array(flags, pa.binary())})
-
-    return merge
+def sent_runs(shard: Shard, buckets: int, number: int) -> pa.Table:
+    """The anchor and the text of every distinct run, for the buckets that compare them."""
+    packed = np.hstack([_packed(shard.anchors, _ANCHOR_BYTES), _packed(shard.texts, _TEXT_BYTES)])
+    return _send(shard.anchors, packed, buckets, number)
+
+
+def told_of_runs(shard: Shard, told: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Of which runs an earlier shard has all of the text, and of which it may have a part."""
+    earlier, asking = _flags(told).reshape(-1, 2).T
+    return earlier[shard.run_text], asking[shard.run_text]
+
+
+def _received(table: pa.Table, width: int) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """The rows by shard, all that they hold, and the number of the row that each item came with."""
+    table = table.sort_by("shard")
+    rows = [np.frombuffer(raw, np.uint8).reshape(-1, width) for raw in table.column("hashes").to_pylist()]
+    return table, np.concatenate(rows), np.repeat(np.arange(len(rows), dtype=np.int32), [len(x) for x in rows])
+
+
+def _answer(table: pa.Table, shards: np.ndarray, flags: np.ndarray) -> pa.Table:
+    parts = np.split(flags, np.searchsorted(shards, np.arange(1, table.num_rows)))
+    return pa.table({"shard": table.column("shard"), "bucket": table.column("bucket"), "flags": pa.array(
+        [part.size.to_bytes(8, "little") + np.packbits(part).tobytes() for part in parts], pa.binary())})
+
+
+def _merge_runs(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+    """Tells each shard two things of each run: an earlier shard has all of its text; or it may have a part of it."""
+    table, packed, shards = _received(table, _ANCHOR_BYTES + _TEXT_BYTES)
+    flags = np.zeros((len(packed), 2), bool)
+    if len(packed):
+        anchors, texts = _unpacked(packed[:, :_ANCHOR_BYTES]), _unpacked(packed[:, _ANCHOR_BYTES:])
+        order = np.lexsort((texts, anchors))
+        anchors, texts, ordered = anchors[order], texts[order], shards[order]
+        new_anchor = np.r_[True, anchors[1:] != anchors[:-1]]
+        # Equal runs follow each other by shard, and a shard sends each run once.
+        new_text = new_anchor | np.r_[True, texts[1:] != texts[:-1]]
+        starts = np.flatnonzero(new_anchor)
+        differ = np.add.reduceat(new_text, starts, dtype=np.int64) > 1
+        differ &= np.minimum.reduceat(ordered, starts) < np.maximum.reduceat(ordered, starts)
+        flags[order, 0] = ~new_text
+        # The first shard that has a run speaks for all later ones.
+        flags[order, 1] = new_text & differ[np.cumsum(new_anchor) - 1]
+    return _answer(table, shards, flags)
+
+
+def _merge_strings(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+    """Tells each shard which of its strings earlier shards have as well."""
+    table, packed, shards = _received(table, 8)
+    hashes = _unpacked(packed)
+    order = np.argsort(hashes, kind="stable")
+    flags = np.zeros(len(hashes), bool)
+    flags[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
+    return _answer(table, shards, flags)
 
 
 def _in_shards(docs: DataFrame, n_shards: int, usual_bytes: int) -> DataFrame:
@@ -311,21 +369,24 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     shards = _in_shards(docs, max(1, round(total / SHARD_BYTES)), 1 + total // max(1, n_docs)).groupBy("shard")
     buckets = max(1, round(total / (8 * SHARD_BYTES)))
 
-    def anchors(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        return _send(Shard(table.select(["doc_id", "text"]), length).anchors, buckets, key[0].as_py(), 5)
+    def runs(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        return sent_runs(Shard(table.select(["doc_id", "text"]), length), buckets, key[0].as_py())
 
-    def strings(key: tuple[pa.Scalar, ...], table: pa.Table, elsewhere: pa.Table) -> pa.Table:
-        repeats = Shard(table.select(["doc_id", "text"]), length).repeats(_flags(elsewhere))
-        return _send(repeats.strings()[0], buckets, key[0].as_py(), 8)
+    def strings(key: tuple[pa.Scalar, ...], table: pa.Table, told: pa.Table) -> pa.Table:
+        shard = Shard(table.select(["doc_id", "text"]), length)
+        earlier, asking = told_of_runs(shard, told)
+        hashes, _ = shard.repeats(asking, earlier, asking).strings()
+        return _send(hashes, _packed(hashes, 8), buckets, key[0].as_py())
 
     def cut(key: tuple[pa.Scalar, ...], table: pa.Table, told: pa.Table) -> pa.Table:
         shard = Shard(table.select(["doc_id", "text"]), length)
         phase = np.array(told.column("phase").to_pylist())
-        repeats = shard.repeats(_flags(told.filter(pa.array(phase == 1))))
+        earlier, asking = told_of_runs(shard, told.filter(pa.array(phase == 1)))
+        repeats = shard.repeats(shard.repeated_within() | earlier | asking, earlier, asking)
         _, order = repeats.strings()
-        earlier = np.zeros(len(repeats.starts), bool)
-        earlier[order] = _flags(told.filter(pa.array(phase == 2)))
-        return pa.Table.from_batches(_results(shard, repeats.removed(earlier)))
+        found = np.zeros(len(repeats.starts), bool)
+        found[order] = _flags(told.filter(pa.array(phase == 2)))
+        return pa.Table.from_batches(_results(shard, repeats.removed(found)))
 
     def _results(shard: Shard, removed: np.ndarray) -> Iterator[pa.RecordBatch]:
         counts, spans, kept = [], [], []
@@ -338,9 +399,9 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             [shard.table.column("doc_id").combine_chunks(), pa.array(np.diff(shard.offsets)), pa.array(counts, pa.int64()),
              pa.array(spans, pa.int64()), pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    elsewhere = shards.applyInArrow(anchors, _SENT).groupBy("bucket").applyInArrow(_merge(5, False), _TOLD)
-    earlier = shards.cogroup(elsewhere.groupBy("shard")).applyInArrow(strings, _SENT).groupBy("bucket").applyInArrow(_merge(8, True), _TOLD)
-    told = elsewhere.withColumn("phase", F.lit(1)).union(earlier.withColumn("phase", F.lit(2)))
+    whole = shards.applyInArrow(runs, _SENT).groupBy("bucket").applyInArrow(_merge_runs, _TOLD)
+    parts = shards.cogroup(whole.groupBy("shard")).applyInArrow(strings, _SENT).groupBy("bucket").applyInArrow(_merge_strings, _TOLD)
+    told = whole.withColumn("phase", F.lit(1)).union(parts.withColumn("phase", F.lit(2)))
     return shards.cogroup(told.groupBy("shard")).applyInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -114,6 +115,20 @@ def test_repeated_bytes_match_a_plain_search(docs, texts, nothing, monkeypatch):
     assert suffix_dedup.without_repeats(nothing).count() == 0
 
 
+def test_single_strings_are_exchanged_only_where_copies_differ():
+    # Made-up texts: a copy with one changed word, and an exact one, each in a shard of its own.
+    text = " ".join(words(3, 4000))
+    middle = len(text) // 2
+    shards = [suffix_dedup.Shard(pa.table({"doc_id": [i], "text": [copy]}), 50) for i, copy in enumerate(
+        [text, text[:middle] + "#" + text[middle + 1:], text])]
+    sent = pa.concat_tables([suffix_dedup.sent_runs(shard, 1, k) for k, shard in enumerate(shards)])
+    told = suffix_dedup._merge_runs((), sent)
+    for k, shard in enumerate(shards):
+        earlier, asking = suffix_dedup.told_of_runs(shard, told.slice(k, 1))
+        assert shard.lengths[asking].sum() < 200
+        assert k == 0 or shard.lengths[earlier].sum() > len(text) - 200
+
+
 def test_suffixes_are_sorted_and_prefixes_measured():
     data = np.frombuffer(("abcab" * 40 + "xyz" + "abcab" * 12).encode(), np.uint8)
     order, fresh = suffix_dedup.suffix_order(data, 50)
