@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordshift.llm.words import mix, texts_of
+from recordshift.llm.words import mix, sliding_minimum, texts_of
 
 SHARD_BYTES = 2 << 20
 ANCHOR = 32
@@ -44,15 +44,6 @@ def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
     return mix(hashes) if len(data) >= length else np.empty(0, np.uint64)
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    step = 1
-    while step * 2 <= width:
-        values = np.minimum(values[:-step], values[step:])
-        step *= 2
-    rest = width - step
-    return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values
-
-
 def _eight_bytes(data: np.ndarray) -> np.ndarray:
     """The eight bytes from every position as one number, with zeros beyond the end."""
     padded = np.r_[data, np.zeros(8, np.uint8)].astype(np.uint64)
@@ -136,7 +127,7 @@ class Shard:
         # Windows that lie within one document.
         inside = self.document[:n] == self.document[self.length - 1:] if n else np.empty(0, bool)
         self.short = string_hashes(self.data, ANCHOR)
-        smallest = _sliding_minimum(self.short, self.length - ANCHOR + 1) if n else np.empty(0, np.uint64)
+        smallest = sliding_minimum(self.short, self.length - ANCHOR + 1) if n else np.empty(0, np.uint64)
         # Neighbouring windows mostly share their anchor, so runs of them are handled as one.
         change = np.ones(n, bool)
         change[1:] = (smallest[1:] != smallest[:-1]) | (inside[1:] != inside[:-1]) | (self.document[1:n] != self.document[:max(n - 1, 0)])

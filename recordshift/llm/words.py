@@ -145,3 +145,13 @@ def word_runs(hashes: np.ndarray, length: int) -> np.ndarray:
     for k in range(1, length):
         runs = mix(runs * np.uint64(_BASE) + hashes[k:k + n])
     return runs
+
+
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` consecutive values."""
+    step = 1
+    while step * 2 <= width:
+        values = np.minimum(values[:-step], values[step:])
+        step *= 2
+    rest = width - step
+    return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values

@@ -171,6 +171,24 @@ def test_repeated_paragraphs_are_found_among_many_variants(spark):
     assert {row.doc_id: row.kept_doc_id for row in found} == {i: g for i, g in enumerate(group) if i != g}
 
 
+def test_passages_within_longer_paragraphs_are_found(spark, tmp_path):
+    passage, pick = words(20, 50), random.Random(3)
+    rows = [(0, " ".join([*words(21, 30), *passage, *words(22, 30)]))]
+    for k in range(1, 60):
+        # Invented copies of one passage, at any place, of any line breaks, in texts that otherwise differ.
+        copied = "".join(word.upper() + pick.choice("     \n") for word in passage) if k % 2 else " ".join(passage) + " "
+        rows.append((k, " ".join(words(100 + k, k)) + " " + copied + " ".join(words(200 + k, 70 - k))))
+    rows += [(60, " ".join([*words(300, 40), *passage[:24], *words(301, 40)])), (61, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = paragraph_dedup.document_paragraph_repeats(spark, str(tmp_path)).collect()
+    assert {row.doc_id for row in found} == set(range(1, 60))
+    texts = dict(rows)
+    for row in found:
+        lines = texts[row.doc_id].split("\n")
+        left = " ".join(lines[row.line:]).lower().split()[row.first_word:row.first_word + row.n_words]
+        assert len(left) == row.n_words and " ".join(left) in " ".join(passage) and row.kept_doc_id < row.doc_id
+
+
 def test_benchmark_passages_are_found_and_cut(spark, docs, texts, nothing):
     item = " ".join(texts[4].split()[10:25])
     items = spark.createDataFrame([("a", item), ("b", "Word"), ("c", None), ("a", item)], "item_id string, text string")
