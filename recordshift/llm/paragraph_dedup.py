@@ -35,6 +35,7 @@ _BASE = 0x9E3779B97F4A7C15
 # A paragraph's id is its document's id and, in the last 24 bits, its line number.
 _LINE_BITS = 24
 _SKETCH_BITS = 256
+_NEIGHBOURS = 3
 
 
 @dataclass(frozen=True)
@@ -145,7 +146,7 @@ def _described(docs: DataFrame, rule: ParagraphRule) -> DataFrame:
 
 
 def _neighbours(classes: DataFrame) -> DataFrame:
-    """Pairs of classes that share a prefix shingle, each class with the one before it.
+    """Pairs of classes that share a prefix shingle, each class with the few before it.
 
     These few links join most of a large group, so that its other pairs need no
     comparison. Every shingle has an order of its own, so that a class meets another
@@ -155,11 +156,15 @@ def _neighbours(classes: DataFrame) -> DataFrame:
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingle = key = np.empty(0, np.int64)
         for batch in batches:
-            shingle = np.concatenate([shingle[-1:], batch.column("shingle").to_numpy()])
-            key = np.concatenate([key[-1:], batch.column("id").to_numpy()])
-            same = np.flatnonzero(shingle[1:] == shingle[:-1])
-            pairs = np.sort(np.stack([key[same], key[same + 1]]), axis=0)
+            # The last rows before this batch were already paired with each other.
+            carried = len(key)
+            shingle = np.concatenate([shingle, batch.column("shingle").to_numpy()])
+            key = np.concatenate([key, batch.column("id").to_numpy()])
+            right = [np.flatnonzero(shingle[gap:] == shingle[:-gap]) + gap for gap in range(1, _NEIGHBOURS + 1)]
+            pairs = np.concatenate([np.stack([key[at - gap], key[at]])[:, at >= carried] for gap, at in enumerate(right, 1)], axis=1)
+            pairs.sort(axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+            shingle, key = shingle[-_NEIGHBOURS:], key[-_NEIGHBOURS:]
 
     place = F.xxhash64("shingle", "id")
     return (
